@@ -11,8 +11,9 @@ from venuelens.functions.hours import covers_same_day, covers_spillover
 from venuelens.functions.joins import broadcast_if_small, relabel_codes
 from venuelens.functions.ranking import rank_all, top_ranked
 
-# Most popular first, NULL scores last, then id by code point.
-POPULARITY_ORDER = [F.col("popularity_score").desc_nulls_last(), F.col("id").asc()]
+def popularity_order() -> list[Column]:
+    """Most popular first, NULL scores last, then id by code point."""
+    return [F.col("popularity_score").desc_nulls_last(), F.col("id").asc()]
 
 RESULT_COLUMNS = [
     "id", "name", "city", "category_titles", "transactions", "price", "rating",
@@ -82,7 +83,7 @@ def search_listings(
     hits = filter_transactions(filter_categories(filter_cities(dim, cities), categories), transactions)
     if open_day is not None:
         hits = listings_open_at(hits, hours, open_day, open_time, spillover)
-    order = POPULARITY_ORDER + [F.col("city").asc_nulls_first(), F.col("ingestion_timestamp").asc_nulls_first()]
+    order = popularity_order() + [F.col("city").asc_nulls_first(), F.col("ingestion_timestamp").asc_nulls_first()]
     ranked = rank_all(hits.select(*RESULT_COLUMNS, "latitude", "longitude", "address1", "ingestion_timestamp"), order)
     return ranked
 
@@ -189,6 +190,6 @@ def lookup_listing(dim: DataFrame, listing_id: str) -> DataFrame:
 
 def top_listings(dim: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most popular distinct listings, ranked from 1."""
-    return top_ranked(distinct_listings(dim), POPULARITY_ORDER, k).select(
+    return top_ranked(distinct_listings(dim), popularity_order(), k).select(
         "rank", "id", "name", "city", "popularity_score", "rating", "review_count"
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from venuelens.functions.cities import clean_city
 from venuelens.schemas import STAGE_COLUMNS
 
-# Newest first: greatest stamp (NULL stamps last), then greatest load order.
-NEWEST_FIRST = [F.col("ingestion_timestamp").desc_nulls_last(), F.col("ingest_seq").desc()]
+def newest_first() -> list[Column]:
+    """Greatest stamp first (NULL stamps last), then greatest load order."""
+    return [F.col("ingestion_timestamp").desc_nulls_last(), F.col("ingest_seq").desc()]
 
 
 def drop_null_keys(raw: DataFrame, key: str = "id") -> DataFrame:
@@ -24,7 +25,7 @@ def latest_per_key(df: DataFrame, key: str = "id", order: list[Column] | None =
     before the shuffle on ``key`` and a final one after it, so a listing seen
     millions of times ships at most one row per input partition.
     """
-    w = Window.partitionBy(key).orderBy(*(order or NEWEST_FIRST))
+    w = Window.partitionBy(key).orderBy(*(order or newest_first()))
     return df.withColumn("__newest", F.row_number().over(w)).where(F.col("__newest") == 1).drop("__newest")
 
 

@@ -1,21 +1,23 @@
 """Reference SQL (DuckDB dialect) for the reports whose result SQL can state.
 
-Each statement sits in a ``.sql`` file beside the code that computes the same
-report, named after the report; tests run it over the stored tables
-(registered as views by table name) and compare with the Spark job.
+The statements live beside the operators they describe (``*_sql.py``
+modules); tests run them over the stored tables, registered as views by table
+name, and compare the rows with the Spark jobs.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+import importlib
+
+_MODULES = [
+    "venuelens.operators.marts_sql",
+    "venuelens.operators.search_sql",
+]
 
 
 def all_sql() -> dict[str, str]:
-    """Report name -> DuckDB SQL, for every ``.sql`` file in the package."""
+    """Report name -> DuckDB SQL."""
     out: dict[str, str] = {}
-    root = resources.files("venuelens")
-    for pkg in ("operators", "sources", "plans", "streaming"):
-        for entry in (root / pkg).iterdir():
-            if entry.name.endswith(".sql"):
-                out[entry.name[: -len(".sql")]] = entry.read_text()
+    for name in _MODULES:
+        out.update(importlib.import_module(name).SQL)
     return out
