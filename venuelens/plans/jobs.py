@@ -8,14 +8,16 @@ stored table behind write it under the session's shared workspace (see
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import marts, search, staging
+from venuelens.operators import history, ingest, marts, search, staging
+from venuelens.plans import loading
 from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS
-from venuelens.sources import sinks
+from venuelens.sources import responses, sinks
 from venuelens.sources.tables import read_table
 
 # The flagship search: Korean or Thai places in Port Ellery or West Halloway
@@ -174,3 +176,146 @@ def lookup_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 100 most popular listings."""
     return search.top_listings(dimension(spark, base_dir), 100)
+
+
+# --- landed pages and the fetch log ---------------------------------------
+
+def _pages(spark, base_dir):
+    return read_table(spark, base_dir, "response_pages")
+
+
+def unnest_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per listing payload of the usable landed pages."""
+    return responses.unnest_responses(_pages(spark, base_dir))
+
+
+def flatten_listing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed payload in the raw column layout, nothing rejected."""
+    return responses.flatten_listing(_pages(spark, base_dir))
+
+
+def ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load landed runs into a raw history whose snapshot is ``base_dir``'s
+    raw table; returns the accepted rows with their new ``ingest_seq``."""
+    run = sinks.new_run_dir(spark, "ingest")
+    result = loading.load_landed_runs(
+        spark, _pages(spark, base_dir), [os.path.join(base_dir, "raw_listings.parquet")],
+        os.path.join(run, "raw_appended"), os.path.join(run, "batch"),
+    )
+    return result.batch
+
+
+def ingest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings fetched against distinct listings, per fetch run."""
+    return ingest.ingest_stats(_pages(spark, base_dir))
+
+
+def fetch_status_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request log per run and status, with retry use."""
+    return ingest.fetch_status_summary(_pages(spark, base_dir))
+
+
+def cell_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yield of each cell walk of each run, with truncation flags."""
+    return ingest.cell_yield(_pages(spark, base_dir))
+
+
+def payload_key_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payload keys the raw layout does not map."""
+    return ingest.payload_key_drift(_pages(spark, base_dir))
+
+
+def invalid_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine unloadable or unmappable payloads apart from loadable ones;
+    returns the quarantined rows with their reasons."""
+    flagged = ingest.invalid_reasons(responses.flatten_listing(_pages(spark, base_dir)))
+    run = sinks.new_run_dir(spark, "quarantine")
+    stored = sinks.replace_table(flagged, os.path.join(run, "flagged"))
+    sinks.replace_table(stored.where(F.size("reasons") == 0).drop("reasons"), os.path.join(run, "loadable"))
+    quarantined = sinks.replace_table(stored.where(F.size("reasons") > 0), os.path.join(run, "quarantine"))
+    return quarantined.select("run_id", "cell_seq", "page_offset", "pos", "id", "reasons")
+
+
+def offset_cap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Usable offset limit learned per fetch run."""
+    return ingest.offset_cap(_pages(spark, base_dir))
+
+
+def resume_fetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next page to request for every unfinished cell walk."""
+    return ingest.resume_fetch_plan(_pages(spark, base_dir))
+
+
+def approx_distinct_listings_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based distinct listing count per run, beside the payload count."""
+    return ingest.approx_distinct_per_run(responses.unnest_responses(_pages(spark, base_dir)))
+
+
+def status_changes_in_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings whose open/closed flag in the landed runs differs from the raw history."""
+    landed = ingest.accepted_rows(ingest.landed_rows(_pages(spark, base_dir)))
+    return history.status_changes(staged(spark, base_dir), landed)
+
+
+# --- the raw history --------------------------------------------------------
+
+def listing_sightings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sighting count and span of every listing."""
+    return history.listing_sightings(_raw(spark, base_dir))
+
+
+def closed_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings that dropped out because their newest sighting is closed."""
+    raw = _raw(spark, base_dir)
+    return history.closed_listings(raw, staging.stage_listings(raw))
+
+
+def stale_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension listings not seen for over a year."""
+    return history.stale_listings(dimension(spark, base_dir), _raw(spark, base_dir), 365)
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sightings loaded after a later-stamped sighting of the same listing."""
+    return history.late_arrivals(_raw(spark, base_dir))
+
+
+def exact_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows stored more than once."""
+    return history.exact_duplicate_rows(_raw(spark, base_dir))
+
+
+def listing_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validity intervals of each listing's tracked attributes."""
+    return history.listing_versions(_raw(spark, base_dir))
+
+
+def rating_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating movement between each listing's first and last rated sighting."""
+    return history.rating_changes(_raw(spark, base_dir))
+
+
+AS_OF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
+QUARTERS = history.quarter_starts(dt.datetime(2024, 4, 1), dt.datetime(2026, 10, 1))
+
+
+def dimension_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dimension as it stood on 2025-07-01 00:00 UTC."""
+    return history.dimension_as_of(_raw(spark, base_dir), _aliases(spark, base_dir), AS_OF).select(*DIM_COLUMNS)
+
+
+def dimension_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension size, entries and departures after each quarterly refresh."""
+    return history.dimension_by_quarter(_raw(spark, base_dir), _aliases(spark, base_dir), QUARTERS)
+
+
+def raw_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL and empty counts of every raw column."""
+    return history.raw_null_profile(_raw(spark, base_dir))
+
+
+def city_cleaning_map(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaning and canonicalisation of every raw city spelling."""
+    return history.city_cleaning_map(
+        _raw(spark, base_dir), _aliases(spark, base_dir), read_table(spark, base_dir, "known_cities")
+    )
