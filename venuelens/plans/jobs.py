@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import history, ingest, marts, search, staging
+from venuelens.operators import geo, history, ingest, marts, profiles, search, staging
 from venuelens.plans import loading
 from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS
 from venuelens.sources import responses, sinks
@@ -319,3 +319,83 @@ def city_cleaning_map(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.city_cleaning_map(
         _raw(spark, base_dir), _aliases(spark, base_dir), read_table(spark, base_dir, "known_cities")
     )
+
+
+# --- cells and proximity ----------------------------------------------------
+
+def _anchors(spark, base_dir):
+    return read_table(spark, base_dir, "search_anchors")
+
+
+def _located(spark, base_dir):
+    """Distinct dimension listings with both coordinates."""
+    d = search.distinct_listings(dimension(spark, base_dir))
+    return d.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+
+
+def subdivide_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four fetch cells of every search anchor."""
+    return geo.subdivide_cells(_anchors(spark, base_dir))
+
+
+def cell_spacing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Great-circle spacing between the cell centres of each anchor."""
+    return geo.cell_spacing(geo.subdivide_cells(_anchors(spark, base_dir)))
+
+
+def nearest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest listings of every search anchor."""
+    return geo.nearest_listings(_anchors(spark, base_dir), _located(spark, base_dir), 10)
+
+
+def listings_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings inside each planned fetch cell."""
+    return geo.listings_per_cell(geo.subdivide_cells(_anchors(spark, base_dir)), _located(spark, base_dir))
+
+
+def uncovered_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings outside every planned fetch cell."""
+    return geo.uncovered_listings(geo.subdivide_cells(_anchors(spark, base_dir)), _located(spark, base_dir))
+
+
+def geo_grid_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listing density on a 0.01-degree grid."""
+    return geo.geo_grid_density(_located(spark, base_dir))
+
+
+def overlapping_cell_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of overlapping fetch cells."""
+    return geo.overlapping_cell_groups(geo.subdivide_cells(_anchors(spark, base_dir)))
+
+
+# --- profiles ---------------------------------------------------------------
+
+def city_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings, rating and popularity per city and category."""
+    return profiles.city_category_summary(dimension(spark, base_dir))
+
+
+def price_tier_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings and rating per city and price tier."""
+    return profiles.price_tier_summary(dimension(spark, base_dir))
+
+
+def transaction_mix_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each city's listings offering each transaction."""
+    return profiles.transaction_mix_by_city(dimension(spark, base_dir))
+
+
+def category_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Co-occurrence counts of category titles."""
+    return profiles.category_pairs(dimension(spark, base_dir))
+
+
+def hours_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Open days and weekly minutes of every listing with hours."""
+    return profiles.hours_coverage(hours(spark, base_dir))
+
+
+def open_listings_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings open at the top of every hour of the week."""
+    dim = dimension(spark, base_dir)
+    return profiles.open_listings_by_hour(dim, marts.fct_hours(dim))
