@@ -36,7 +36,12 @@ def stage_listings(raw: DataFrame, state_code: str = "ca") -> DataFrame:
     rows.  ``city_raw`` keeps the original text.  Cleaning runs after the
     deduplication, on surviving rows only.
     """
-    newest = latest_per_key(drop_null_keys(raw))
+    return clean_newest(latest_per_key(drop_null_keys(raw)), state_code)
+
+
+def clean_newest(newest: DataFrame, state_code: str = "ca") -> DataFrame:
+    """Staged columns of rows that are already the newest per id: the city is
+    cleaned and the original kept as ``city_raw``."""
     return newest.withColumn("city_raw", F.col("city")).withColumn(
         "city", clean_city(F.col("city_raw"), state_code)
     ).select(*STAGE_COLUMNS)

@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import geo, history, ingest, marts, profiles, search, staging
-from venuelens.plans import loading
+from venuelens.operators import geo, history, ingest, marts, profiles, quality, search, staging
+from venuelens.plans import loading, refresh
 from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS
 from venuelens.sources import responses, sinks
 from venuelens.sources.tables import read_table
@@ -399,3 +399,84 @@ def open_listings_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings open at the top of every hour of the week."""
     dim = dimension(spark, base_dir)
     return profiles.open_listings_by_hour(dim, marts.fct_hours(dim))
+
+
+# --- quality gates ----------------------------------------------------------
+
+def _accepted_landed(spark, base_dir):
+    return ingest.accepted_rows(ingest.landed_rows(_pages(spark, base_dir)))
+
+
+def check_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw history plus the accepted landed rows is not empty."""
+    rows = _raw(spark, base_dir).select("id").unionByName(_accepted_landed(spark, base_dir).select("id"))
+    return quality.row_count(rows)
+
+
+def check_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyless rows in the raw history and in every landed payload."""
+    return quality.check_missing_report(_raw(spark, base_dir), responses.flatten_listing(_pages(spark, base_dir)))
+
+
+def check_valid_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings outside 0 to 5 in the raw history and the accepted landed rows."""
+    return quality.valid_range_rows(_raw(spark, base_dir), _accepted_landed(spark, base_dir))
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension ids held by more than one row."""
+    return quality.duplicates(dimension(spark, base_dir), "id")
+
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NULL counts of the required mart columns."""
+    dim = dimension(spark, base_dir)
+    return quality.mart_not_null(dim, marts.fct_hours(dim))
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekday values of the hours fact outside 0 to 6."""
+    return quality.not_accepted(hours(spark, base_dir), "day_of_week", quality.WEEKDAYS)
+
+
+def check_relationship(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours rows whose listing is absent from the dimension."""
+    dim = dimension(spark, base_dir)
+    return quality.orphans(marts.fct_hours(dim), "restaurant_id", dim, "id")
+
+
+def unknown_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dimension rows whose canonical city is not an accepted city (warn)."""
+    known = read_table(spark, base_dir, "known_cities")
+    return quality.unknown_values(dimension(spark, base_dir), "city", known, "city").select("id", "city", "city_raw")
+
+
+def check_alias_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Crosswalk spellings listed more than once."""
+    return quality.alias_duplicates(_aliases(spark, base_dir))
+
+
+# --- refreshes --------------------------------------------------------------
+
+def gated_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One full, gated refresh in a fresh warehouse whose raw snapshot is
+    ``base_dir``'s raw table; returns the check report."""
+    warehouse = sinks.new_run_dir(spark, "refresh")
+    return refresh.gated_refresh(
+        spark, _pages(spark, base_dir), [os.path.join(base_dir, "raw_listings.parquet")],
+        os.path.join(warehouse, "raw_appended"), _aliases(spark, base_dir),
+        read_table(spark, base_dir, "known_cities"), warehouse,
+    )
+
+
+def upsert_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the marts from the raw snapshot, then merge the accepted landed
+    runs incrementally; returns the merged dimension with its change flag."""
+    store = sinks.new_run_dir(spark, "upsert")
+    aliases = _aliases(spark, base_dir)
+    refresh.initial_build(spark, store, _raw(spark, base_dir), aliases)
+    load = loading.load_landed_runs(
+        spark, _pages(spark, base_dir), [os.path.join(base_dir, "raw_listings.parquet")],
+        os.path.join(store, "raw_appended"), os.path.join(store, "batch"),
+    )
+    return refresh.upsert(spark, store, load.batch, aliases)
