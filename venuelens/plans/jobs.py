@@ -14,11 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import geo, history, ingest, marts, profiles, quality, search, staging
+from venuelens.operators import closure, geo, history, ingest, marts, profiles, quality, saved, search, sketches, staging
 from venuelens.plans import loading, refresh
 from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS
 from venuelens.sources import responses, sinks
 from venuelens.sources.tables import read_table
+from venuelens.streaming import jobs as streaming_jobs
 
 # The flagship search: Korean or Thai places in Port Ellery or West Halloway
 # that deliver and are open on Monday at 19:00, most popular first.
@@ -480,3 +481,57 @@ def upsert_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
         os.path.join(store, "raw_appended"), os.path.join(store, "batch"),
     )
     return refresh.upsert(spark, store, load.batch, aliases)
+
+
+# --- saved searches ---------------------------------------------------------
+
+def batch_saved_searches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top-ranked listings of every saved search."""
+    dim = dimension(spark, base_dir)
+    return saved.batch_saved_searches(read_table(spark, base_dir, "saved_searches"), dim, marts.fct_hours(dim))
+
+
+def saved_search_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match counts and summary figures of every saved search."""
+    dim = dimension(spark, base_dir)
+    return saved.saved_search_counts(read_table(spark, base_dir, "saved_searches"), dim, marts.fct_hours(dim))
+
+
+# --- estimates and models ---------------------------------------------------
+
+def approx_popularity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of popularity per city."""
+    return sketches.popularity_quantiles(dimension(spark, base_dir))
+
+
+def closure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Out-of-fold closure probability of every labelled staged listing."""
+    raw = _raw(spark, base_dir)
+    return closure.closure_risk(raw, staging.stage_listings(raw))
+
+
+# --- streaming --------------------------------------------------------------
+
+def stream_ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream ``base_dir``'s landed pages into a fresh raw append store."""
+    run = sinks.new_run_dir(spark, "stream-ingest")
+    return streaming_jobs.stream_ingest_pages(
+        spark, base_dir, "response_pages.parquet", [os.path.join(base_dir, "raw_listings.parquet")],
+        os.path.join(run, "store"), os.path.join(run, "checkpoint"),
+    )
+
+
+def stream_latest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream ``base_dir``'s raw sightings into a keyed table of current listings."""
+    run = sinks.new_run_dir(spark, "stream-latest")
+    return streaming_jobs.stream_latest_listings(
+        spark, base_dir, "raw_listings.parquet", os.path.join(run, "current"), os.path.join(run, "checkpoint")
+    )
+
+
+def stream_fetch_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monitor ``base_dir``'s request log as a stream."""
+    run = sinks.new_run_dir(spark, "stream-status")
+    return streaming_jobs.stream_fetch_status(
+        spark, base_dir, "response_pages.parquet", os.path.join(run, "status"), os.path.join(run, "checkpoint")
+    )

@@ -12,6 +12,7 @@ import importlib
 _MODULES = [
     "venuelens.operators.marts_sql",
     "venuelens.operators.search_sql",
+    "venuelens.operators.saved_sql",
 ]
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelens import schemas
+from venuelens.session import prepare
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -15,13 +16,16 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one of the known tables from ``base_dir`` with its declared schema."""
+    """Read one of the known tables from ``base_dir`` with its declared schema
+    (and apply the session settings the operators rely on)."""
+    prepare(spark)
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
 def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
     """Read the raw sighting history, which may span several Parquet locations
     (for example an archived snapshot plus the live append folder)."""
+    prepare(spark)
     return spark.read.schema(schemas.RAW).parquet(*paths)
 
 
