@@ -13,6 +13,7 @@ from venuelens.functions.joins import broadcast_if_small
 from venuelens.functions.scans import previous_row, prior_max, quantile_bucket, running_sum
 from venuelens.operators import marts, staging
 from venuelens.schemas import RAW_COLUMNS, RAW_FIELDS
+from venuelens.sources.sinks import cut_lineage
 from pyspark.sql.types import ArrayType, StringType
 
 TRACKED = ["name", "rating", "review_count", "price", "is_closed", "city", "business_hours"]
@@ -72,14 +73,14 @@ def listing_versions(raw: DataFrame, buckets: int = 64) -> DataFrame:
     spread over many tasks.
     """
     rows = sightings(raw).select("id", "ingest_seq", "ingestion_timestamp", *TRACKED)
-    rows = quantile_bucket(rows, F.unix_micros("ingestion_timestamp"), buckets, "__b")
+    rows = cut_lineage(quantile_bucket(rows, F.unix_micros("ingestion_timestamp"), buckets, "__b"))
     order = [F.col("ingestion_timestamp").asc_nulls_first(), F.col("ingest_seq").asc()]
     key = F.struct(F.col("ingestion_timestamp").isNotNull(), F.col("ingestion_timestamp"), F.col("ingest_seq"))
     with_prev = previous_row(rows, "id", order, key, "__b", TRACKED)
     same = F.lit(True)
     for c in TRACKED:
         same = same & F.col(c).eqNullSafe(F.col("prev_" + c))
-    flagged = with_prev.withColumn("__starts", F.when(F.col("__first") | ~same, 1).otherwise(0))
+    flagged = cut_lineage(with_prev.withColumn("__starts", F.when(F.col("__first") | ~same, 1).otherwise(0)))
     numbered = running_sum(flagged, "id", order, "__b", "__starts", "version")
     versions = numbered.groupBy("id", "version").agg(
         F.min_by(F.struct("ingestion_timestamp", *TRACKED), key).alias("first"),
