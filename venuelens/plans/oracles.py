@@ -13,6 +13,7 @@ _MODULES = [
     "venuelens.operators.marts_sql",
     "venuelens.operators.search_sql",
     "venuelens.operators.saved_sql",
+    "venuelens.operators.history_sql",
 ]
 
 
