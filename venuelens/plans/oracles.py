@@ -14,6 +14,7 @@ _MODULES = [
     "venuelens.operators.search_sql",
     "venuelens.operators.saved_sql",
     "venuelens.operators.history_sql",
+    "venuelens.operators.ingest_sql",
 ]
 
 
