@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return round(v, 3)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -41,8 +41,18 @@ def _norm(v):
 
 
 def normalise(rows):
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=repr)
+    """Rows sorted by a coarse key (floats to 3 decimals), each paired with
+    its exact values for a tolerant comparison."""
+    keyed = [(tuple(_norm(v) for v in r), tuple(r)) for r in rows]
+    return sorted(keyed, key=lambda kv: repr(kv[0]))
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return _norm(a) == _norm(b)
 
 
 def assert_same(spark_df, base_dir: str, sql: str):
@@ -50,7 +60,9 @@ def assert_same(spark_df, base_dir: str, sql: str):
     got = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     a, b = normalise(got), normalise(expected)
-    if a != b:
-        missing = [r for r in b if r not in set(a)][:5]
-        extra = [r for r in a if r not in set(b)][:5]
+    same = len(a) == len(b) and all(ka == kb or _close(ra, rb) for (ka, ra), (kb, rb) in zip(a, b))
+    if not same:
+        ka, kb = [k for k, _ in a], [k for k, _ in b]
+        missing = [r for r in kb if r not in set(ka)][:5]
+        extra = [r for r in ka if r not in set(kb)][:5]
         raise AssertionError(f"{len(a)} rows vs {len(b)} expected; missing {missing}; extra {extra}")

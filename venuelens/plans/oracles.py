@@ -15,6 +15,7 @@ _MODULES = [
     "venuelens.operators.saved_sql",
     "venuelens.operators.history_sql",
     "venuelens.operators.ingest_sql",
+    "venuelens.operators.profiles_sql",
 ]
 
 
