@@ -2,7 +2,8 @@
 log; compared with :mod:`venuelens.operators.history` and
 :mod:`venuelens.operators.ingest`."""
 
-from venuelens.operators.marts_sql import STAGE_LISTINGS
+from venuelens.operators.ingest_sql import _ACCEPTED, _USABLE
+from venuelens.operators.marts_sql import DIM_LISTINGS, STAGE_LISTINGS
 
 _SIGHTINGS = "(SELECT DISTINCT ON (ingest_seq) * FROM raw_listings WHERE id IS NOT NULL)"
 
@@ -59,3 +60,79 @@ SQL = {
     "offset_cap": OFFSET_CAP,
     "check_alias_unique": CHECK_ALIAS_UNIQUE,
 }
+
+
+DIMENSION_AS_OF = DIM_LISTINGS.replace(
+    "FROM raw_listings WHERE id IS NOT NULL",
+    "FROM raw_listings WHERE id IS NOT NULL AND ingestion_timestamp <= TIMESTAMPTZ '2025-07-01 00:00:00+00'",
+)
+
+RAW_NULL_PROFILE = """
+WITH n AS (SELECT count(*) AS rows FROM raw_listings),
+c AS (
+  SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS nulls, count(*) FILTER (WHERE id = '') AS empties FROM raw_listings
+  UNION ALL SELECT 'name', count(*) FILTER (WHERE name IS NULL), count(*) FILTER (WHERE name = '') FROM raw_listings
+  UNION ALL SELECT 'rating', count(*) FILTER (WHERE rating IS NULL), count(*) FILTER (WHERE rating = 0) FROM raw_listings
+  UNION ALL SELECT 'review_count', count(*) FILTER (WHERE review_count IS NULL), count(*) FILTER (WHERE review_count = 0) FROM raw_listings
+  UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL), count(*) FILTER (WHERE price = '') FROM raw_listings
+  UNION ALL SELECT 'categories', count(*) FILTER (WHERE categories IS NULL), count(*) FILTER (WHERE categories = '') FROM raw_listings
+  UNION ALL SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL), count(*) FILTER (WHERE latitude = 0) FROM raw_listings
+  UNION ALL SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL), count(*) FILTER (WHERE longitude = 0) FROM raw_listings
+  UNION ALL SELECT 'ingestion_timestamp', count(*) FILTER (WHERE ingestion_timestamp IS NULL), count(*) FILTER (WHERE epoch_us(ingestion_timestamp) = 0) FROM raw_listings
+  UNION ALL SELECT 'is_closed', count(*) FILTER (WHERE is_closed IS NULL), count(*) FILTER (WHERE NOT is_closed) FROM raw_listings
+  UNION ALL SELECT 'address1', count(*) FILTER (WHERE address1 IS NULL), count(*) FILTER (WHERE address1 = '') FROM raw_listings
+  UNION ALL SELECT 'address2', count(*) FILTER (WHERE address2 IS NULL), count(*) FILTER (WHERE address2 = '') FROM raw_listings
+  UNION ALL SELECT 'address3', count(*) FILTER (WHERE address3 IS NULL), count(*) FILTER (WHERE address3 = '') FROM raw_listings
+  UNION ALL SELECT 'city', count(*) FILTER (WHERE city IS NULL), count(*) FILTER (WHERE city = '') FROM raw_listings
+  UNION ALL SELECT 'zip_code', count(*) FILTER (WHERE zip_code IS NULL), count(*) FILTER (WHERE zip_code = '') FROM raw_listings
+  UNION ALL SELECT 'state', count(*) FILTER (WHERE state IS NULL), count(*) FILTER (WHERE state = '') FROM raw_listings
+  UNION ALL SELECT 'country', count(*) FILTER (WHERE country IS NULL), count(*) FILTER (WHERE country = '') FROM raw_listings
+  UNION ALL SELECT 'transactions', count(*) FILTER (WHERE transactions IS NULL), count(*) FILTER (WHERE len(transactions) = 0) FROM raw_listings
+  UNION ALL SELECT 'business_hours', count(*) FILTER (WHERE business_hours IS NULL), count(*) FILTER (WHERE business_hours = '') FROM raw_listings
+  UNION ALL SELECT 'ingest_seq', count(*) FILTER (WHERE ingest_seq IS NULL), count(*) FILTER (WHERE ingest_seq = 0) FROM raw_listings)
+SELECT column_name, nulls, empties, CASE WHEN n.rows > 0 THEN nulls / n.rows END AS share FROM c, n
+"""
+
+LATE_ARRIVALS = """
+WITH s AS (SELECT DISTINCT ON (ingest_seq) id, ingest_seq, ingestion_timestamp FROM raw_listings WHERE id IS NOT NULL),
+p AS (SELECT *, max(ingestion_timestamp) OVER (PARTITION BY id ORDER BY ingest_seq
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_stamp FROM s)
+SELECT ingest_seq, id, ingestion_timestamp, newer_stamp FROM p
+WHERE ingestion_timestamp IS NOT NULL AND newer_stamp > ingestion_timestamp
+"""
+
+STATUS_CHANGES_IN_RUNS = f"""
+WITH {_ACCEPTED},
+landed AS (SELECT id, is_closed FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC NULLS LAST, run_id DESC,
+                               cell_seq DESC, page_offset DESC, pos DESC) AS rn FROM accepted) WHERE rn = 1),
+newest AS (SELECT id, is_closed FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY ingestion_timestamp DESC NULLS LAST, ingest_seq DESC) AS rn
+  FROM raw_listings WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT n.id, n.is_closed AS raw_closed, l.is_closed AS landed_closed
+FROM newest n JOIN landed l ON n.id = l.id WHERE n.is_closed IS DISTINCT FROM l.is_closed
+"""
+
+RESUME_FETCH_PLAN = f"""
+WITH log AS (SELECT DISTINCT * FROM response_pages),
+{_USABLE.replace("FROM response_pages WHERE", "FROM log WHERE")},
+pages AS (SELECT run_id, cell_seq, page_offset,
+                 coalesce(json_array_length(body, '$.businesses'), 0) AS n FROM usable),
+cells AS (SELECT run_id, cell_seq, bool_or(status = 400) AS had_400 FROM log GROUP BY ALL),
+walk AS (SELECT run_id, cell_seq, max(page_offset) FILTER (WHERE n >= 50) AS deepest_full,
+                arg_max(n, page_offset) < 50 AS short_end FROM pages GROUP BY ALL),
+lim AS (SELECT run_id, min(page_offset) - 50 AS lim FROM log WHERE status = 400 GROUP BY run_id),
+st AS (SELECT c.run_id, c.cell_seq, c.had_400, w.deepest_full, coalesce(w.short_end, false) AS short_end, l.lim,
+              CAST(coalesce(w.deepest_full + 50, 0) AS INTEGER) AS next_offset
+       FROM cells c LEFT JOIN walk w USING (run_id, cell_seq) LEFT JOIN lim l USING (run_id))
+SELECT run_id, cell_seq, next_offset FROM st
+WHERE NOT (short_end OR coalesce(deepest_full >= 950, false) OR had_400 OR coalesce(next_offset > lim, false))
+"""
+
+SQL.update({
+    "dimension_as_of": DIMENSION_AS_OF,
+    "raw_null_profile": RAW_NULL_PROFILE,
+    "late_arrivals": LATE_ARRIVALS,
+    "status_changes_in_runs": STATUS_CHANGES_IN_RUNS,
+    "resume_fetch_plan": RESUME_FETCH_PLAN,
+})
