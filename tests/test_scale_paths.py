@@ -19,9 +19,10 @@ def odd_dir(data_root):
     return path if os.path.isdir(path) else os.path.join(data_root, "sf0.01")
 
 
-def test_rank_all_is_a_dense_total_order(spark):
+@pytest.mark.parametrize("single_task_max_rows", [0, 1_000_000])
+def test_rank_all_is_a_dense_total_order(spark, single_task_max_rows):
     df = spark.range(5000).select((F.col("id") % 7).alias("g"), F.col("id").cast("string").alias("k"))
-    ranked = rank_all(df, [F.col("g").desc(), F.col("k").asc()], partitions=5).toPandas()
+    ranked = rank_all(df, [F.col("g").desc(), F.col("k").asc()], partitions=5, single_task_max_rows=single_task_max_rows).toPandas()
     expected = ranked.sort_values(["g", "k"], ascending=[False, True])["rank"].tolist()
     assert expected == list(range(1, 5001))
 

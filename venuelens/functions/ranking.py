@@ -23,20 +23,31 @@ def top_ranked(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank
     return df.withColumn(rank_col, F.row_number().over(w).cast("long")).where(F.col(rank_col) <= k)
 
 
-def rank_all(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
+def rank_all(
+    df: DataFrame,
+    order: list[Column],
+    rank_col: str = "rank",
+    partitions: int | None = None,
+    single_task_max_rows: int = 1_000_000,
+) -> DataFrame:
     """Number every row of ``df`` from 1 in ``order`` (which must be a total
     order for a deterministic result), at any size.
 
-    The rows are range-partitioned on the full sort key (so even a value shared
-    by a third of the rows spreads over several tasks), sorted inside each
-    partition and checkpointed so that partition boundaries stay fixed.  Each
-    row's rank is its position inside its partition plus the number of rows in
-    earlier partitions; that offset table has one row per partition and is
-    broadcast.
+    The input is checkpointed once, so it is computed a single time and its
+    size is known cheaply.  Up to ``single_task_max_rows`` rows the numbering
+    is one ordered window (a bounded single task).  Beyond that the rows are
+    range-partitioned on the full sort key (so even a value shared by a third
+    of the rows spreads over several tasks), sorted inside each partition and
+    checkpointed so that partition boundaries stay fixed; each row's rank is
+    its position inside its partition plus the number of rows in earlier
+    partitions, from an offset table with one row per partition.
     """
     spark = df.sparkSession
+    stored = cut_lineage(df)
+    if stored.limit(single_task_max_rows + 1).count() <= single_task_max_rows:
+        return stored.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = cut_lineage(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
+    laid_out = cut_lineage(stored.repartitionByRange(n, *order).sortWithinPartitions(*order))
     tagged = laid_out.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
     sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("n"))
     offsets = sizes.select(

@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelens.sources.sinks import cut_lineage
+
 FEATURES = [
     "days_since_seen", "days_seen_span", "log_sightings", "sightings_per_quarter", "last_rating", "rating_change",
     "log_last_reviews", "review_growth", "has_hours", "has_price", "missing_rating", "share_missing_stamp",
@@ -65,7 +67,7 @@ def closure_risk(raw: DataFrame, staged: DataFrame, folds: int = 5, seed: int =
     closed flag: (id, risk)."""
     labels = staged.where(F.col("is_closed").isNotNull()).select("id", F.col("is_closed").cast("double").alias("label"))
     data = listing_features(raw).join(labels, "id")
-    data = data.withColumn("fold", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(folds)))
+    data = cut_lineage(data.withColumn("fold", F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(folds))))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)

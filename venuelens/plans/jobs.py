@@ -58,6 +58,13 @@ def hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.fct_hours(dimension(spark, base_dir))
 
 
+def marts_once(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The dimension materialised once (checkpointed) and the hours fact
+    derived from it, for jobs that use both in several branches."""
+    dim = sinks.cut_lineage(dimension(spark, base_dir))
+    return dim, marts.fct_hours(dim)
+
+
 def build_marts(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Write the dimension, then the hours fact read from the written
     dimension, as replaced tables under ``target_dir``; return both as read
@@ -87,7 +94,8 @@ def fct_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flagship_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ranked flagship search, with the extra columns the map views need."""
-    return search.search_listings(dimension(spark, base_dir), hours(spark, base_dir), **FLAGSHIP)
+    dim, fct = marts_once(spark, base_dir)
+    return search.search_listings(dim, fct, **FLAGSHIP)
 
 
 def search_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,26 +117,17 @@ def map_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean rating, mean popularity and cities of the flagship result."""
-    dim = dimension(spark, base_dir)
-    hits = search.listings_open_at(
-        search.filter_transactions(
-            search.filter_categories(search.filter_cities(dim, FLAGSHIP["cities"]), FLAGSHIP["categories"]),
-            FLAGSHIP["transactions"],
-        ),
-        hours(spark, base_dir),
-        FLAGSHIP["open_day"],
-        FLAGSHIP["open_time"],
-    )
+    hits, _ = _flagship_hits(spark, base_dir)
     return search.search_kpis(hits)
 
 
 def _flagship_hits(spark, base_dir):
-    dim = dimension(spark, base_dir)
+    dim, fct = marts_once(spark, base_dir)
     hits = search.filter_transactions(
         search.filter_categories(search.filter_cities(dim, FLAGSHIP["cities"]), FLAGSHIP["categories"]),
         FLAGSHIP["transactions"],
     )
-    return search.listings_open_at(hits, hours(spark, base_dir), FLAGSHIP["open_day"], FLAGSHIP["open_time"]), dim
+    return search.listings_open_at(hits, fct, FLAGSHIP["open_day"], FLAGSHIP["open_time"]), dim
 
 
 def match_vs_total(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -159,14 +158,14 @@ def periods_open_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listings_open_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings open Saturday 23:30 under the same-day overnight rule."""
-    dim = search.distinct_listings(dimension(spark, base_dir))
-    return search.listings_open_at(dim, hours(spark, base_dir), 5, "23:30:00").select("id")
+    dim, fct = marts_once(spark, base_dir)
+    return search.listings_open_at(search.distinct_listings(dim), fct, 5, "23:30:00").select("id")
 
 
 def listings_open_at_spillover(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings open Monday 01:00 when after-midnight hours belong to the next day."""
-    dim = search.distinct_listings(dimension(spark, base_dir))
-    return search.listings_open_at(dim, hours(spark, base_dir), 0, "01:00:00", spillover=True).select("id")
+    dim, fct = marts_once(spark, base_dir)
+    return search.listings_open_at(search.distinct_listings(dim), fct, 0, "01:00:00", spillover=True).select("id")
 
 
 def lookup_listing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -398,8 +397,8 @@ def hours_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def open_listings_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings open at the top of every hour of the week."""
-    dim = dimension(spark, base_dir)
-    return profiles.open_listings_by_hour(dim, marts.fct_hours(dim))
+    dim, fct = marts_once(spark, base_dir)
+    return profiles.open_listings_by_hour(dim, fct)
 
 
 # --- quality gates ----------------------------------------------------------
@@ -431,8 +430,8 @@ def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULL counts of the required mart columns."""
-    dim = dimension(spark, base_dir)
-    return quality.mart_not_null(dim, marts.fct_hours(dim))
+    dim, fct = marts_once(spark, base_dir)
+    return quality.mart_not_null(dim, fct)
 
 
 def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -442,8 +441,8 @@ def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours rows whose listing is absent from the dimension."""
-    dim = dimension(spark, base_dir)
-    return quality.orphans(marts.fct_hours(dim), "restaurant_id", dim, "id")
+    dim, fct = marts_once(spark, base_dir)
+    return quality.orphans(fct, "restaurant_id", dim, "id")
 
 
 def unknown_cities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -487,14 +486,14 @@ def upsert_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_saved_searches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-ranked listings of every saved search."""
-    dim = dimension(spark, base_dir)
-    return saved.batch_saved_searches(read_table(spark, base_dir, "saved_searches"), dim, marts.fct_hours(dim))
+    dim, fct = marts_once(spark, base_dir)
+    return saved.batch_saved_searches(read_table(spark, base_dir, "saved_searches"), dim, sinks.cut_lineage(fct))
 
 
 def saved_search_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Match counts and summary figures of every saved search."""
-    dim = dimension(spark, base_dir)
-    return saved.saved_search_counts(read_table(spark, base_dir, "saved_searches"), dim, marts.fct_hours(dim))
+    dim, fct = marts_once(spark, base_dir)
+    return saved.saved_search_counts(read_table(spark, base_dir, "saved_searches"), dim, sinks.cut_lineage(fct))
 
 
 # --- estimates and models ---------------------------------------------------

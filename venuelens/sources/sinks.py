@@ -11,6 +11,7 @@ import os
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,6 +56,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return it with
-    a short lineage; a lost executor then does not recompute the history."""
+    a short lineage; a lost executor then does not recompute the history.
+
+    The input is persisted while the checkpoint is written: a reliable
+    checkpoint runs one job to evaluate the data and another to write it, and
+    without the persisted copy the second job would compute everything
+    again.  The copy is released once the files are written."""
     workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
