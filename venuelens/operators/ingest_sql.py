@@ -125,7 +125,10 @@ UNION ALL
 SELECT 'landed', id, rating, ingestion_timestamp FROM accepted WHERE rating < 0 OR rating > 5
 """
 
+UNNEST_RESPONSES = f"WITH {_USABLE} SELECT run_id, cell_seq, page_offset, pos, CAST(payload AS VARCHAR) AS payload FROM elements"
+
 SQL = {
+    "unnest_responses": UNNEST_RESPONSES,
     "flatten_listing": FLATTEN_LISTING,
     "ingest_stats": INGEST_STATS,
     "cell_yield": CELL_YIELD,
