@@ -91,6 +91,25 @@ def test_upsert_equals_full_rebuild(spark, sf_medium):
     assert _rows(merged, cols) == _rows(full, cols)
 
 
+def test_upsert_is_idempotent_and_touches_only_batch_ids(spark, sf_medium):
+    store = sinks.new_run_dir(spark, "test-upsert")
+    aliases = read_table(spark, sf_medium, "city_aliases")
+    refresh.initial_build(spark, store, read_table(spark, sf_medium, "raw_listings"), aliases, buckets=16)
+    before = {r.id: r for r in refresh.read_store(spark, store, "dim_listings").collect()}
+    batch = jobs.ingest_pages(spark, sf_medium)
+    ids = {r.id for r in batch.select("id").distinct().collect()}
+    once = refresh.upsert(spark, store, batch, aliases, buckets=16).collect()
+    first = sorted(tuple(r)[:-1] for r in once)
+    assert {r.id for r in once if r.changed} <= ids
+    for r in once:
+        if not r.changed:
+            assert tuple(before[r.id]) == tuple(r)[:-1]
+    twice = refresh.upsert(spark, store, batch, aliases, buckets=16).collect()
+    assert sorted(tuple(r)[:-1] for r in twice) == first
+    hours_ids = {r.restaurant_id for r in refresh.read_store(spark, store, "fct_hours").select("restaurant_id").distinct().collect()}
+    assert hours_ids <= {r.id for r in once}
+
+
 def test_closure_risk_out_of_fold_auc(spark, sf_medium):
     risk = jobs.closure_risk(spark, sf_medium).toPandas()
     labels = jobs.stage_listings(spark, sf_medium).where("is_closed is not null").select("id", "is_closed").toPandas()

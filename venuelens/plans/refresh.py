@@ -158,6 +158,16 @@ def gated_refresh(
     return spark.createDataFrame(lines, REPORT_SCHEMA)
 
 
+# Incremental store: state, dimension and hours are partitioned by a hash
+# bucket of the listing id, so a merge rewrites only the buckets its batch
+# touches.
+DEFAULT_BUCKETS = 64
+
+
+def _bucket(col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
 def current_state(raw: DataFrame) -> DataFrame:
     """The newest raw row of every listing, closed ones included, in the raw
     layout: the state an incremental merge starts from."""
@@ -187,29 +197,55 @@ def merge_batch(
     return state, new_dim.select(*DIM_COLUMNS, "changed"), new_hours.select(*HOURS_COLUMNS)
 
 
-def upsert(
-    spark: SparkSession, store: str, batch: DataFrame, aliases: DataFrame
-) -> DataFrame:
-    """Merge ``batch`` into the published state, dimension and hours fact
-    under ``store`` and publish the result as a new version; returns the
-    merged dimension with its ``changed`` flag."""
-    loc = published_location(spark, store)
-    current = spark.read.parquet(os.path.join(loc, "state"))
-    dim = spark.read.parquet(os.path.join(loc, "dim_listings")).select(*DIM_COLUMNS)
-    hours = spark.read.parquet(os.path.join(loc, "fct_hours"))
-    state, new_dim, new_hours = merge_batch(current, dim, hours, batch, aliases)
-    version = os.path.join(store, "versions", uuid.uuid4().hex)
-    sinks.replace_table(state, os.path.join(version, "state"))
-    merged = sinks.replace_table(new_dim, os.path.join(version, "dim_listings"))
-    sinks.replace_table(new_hours, os.path.join(version, "fct_hours"))
-    publish(spark, store, version)
-    return merged
-
-
-def initial_build(spark: SparkSession, store: str, raw: DataFrame, aliases: DataFrame) -> None:
-    """Full build of state, dimension and hours under ``store``, published."""
-    version = os.path.join(store, "versions", uuid.uuid4().hex)
-    state = sinks.replace_table(current_state(raw), os.path.join(version, "state"))
-    dim = sinks.replace_table(marts.dim_listings(staging.clean_newest(state), aliases), os.path.join(version, "dim_listings"))
-    sinks.replace_table(marts.fct_hours(dim), os.path.join(version, "fct_hours"))
-    publish(spark, store, version)
+def _write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    (
+        df.withColumn("bucket", _bucket(key, buckets))
+        .repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def initial_build(spark: SparkSession, store: str, raw: DataFrame, aliases: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Full build of state, dimension and hours under ``store``, each
+    partitioned by id bucket; the dimension is written before the hours
+    fact is derived from it."""
+    state = sinks.cut_lineage(current_state(raw))
+    _write_buckets(state, os.path.join(store, "state"), "id", buckets)
+    dim = sinks.cut_lineage(marts.dim_listings(staging.clean_newest(state), aliases))
+    _write_buckets(dim, os.path.join(store, "dim_listings"), "id", buckets)
+    _write_buckets(marts.fct_hours(dim), os.path.join(store, "fct_hours"), "restaurant_id", buckets)
+
+
+def read_store(spark: SparkSession, store: str, table: str) -> DataFrame:
+    """A table of the incremental store without its bucket column."""
+    return spark.read.parquet(os.path.join(store, table)).drop("bucket")
+
+
+def upsert(spark: SparkSession, store: str, batch: DataFrame, aliases: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge ``batch`` into the stored state, dimension and hours fact.
+
+    Only the buckets holding ids of the batch are read (partition pruning),
+    merged, materialised and written back in place with dynamic partition
+    overwrite; all other buckets are untouched.  Returns the whole merged
+    dimension with ``changed`` true for rows whose id is in the batch.
+    """
+    rows = sinks.cut_lineage(batch.select(*RAW_COLUMNS).where(F.col("id").isNotNull()))
+    touched = [r[0] for r in rows.select(_bucket("id", buckets).alias("b")).distinct().collect()]
+
+    def part(table: str) -> DataFrame:
+        df = spark.read.parquet(os.path.join(store, table))
+        return df.where(F.col("bucket").isin(touched)).drop("bucket")
+
+    state, new_dim, new_hours = merge_batch(part("state"), part("dim_listings").select(*DIM_COLUMNS), part("fct_hours"), rows, aliases)
+    state = sinks.cut_lineage(state)
+    new_dim = sinks.cut_lineage(new_dim)
+    new_hours = sinks.cut_lineage(new_hours)
+    _write_buckets(state, os.path.join(store, "state"), "id", buckets)
+    _write_buckets(new_dim.drop("changed"), os.path.join(store, "dim_listings"), "id", buckets)
+    _write_buckets(new_hours, os.path.join(store, "fct_hours"), "restaurant_id", buckets)
+    ids = rows.select("id").distinct().withColumn("changed", F.lit(True))
+    merged = read_store(spark, store, "dim_listings").select(*DIM_COLUMNS)
+    return merged.join(ids, "id", "left").withColumn("changed", F.coalesce("changed", F.lit(False))).select(*DIM_COLUMNS, "changed")
