@@ -28,9 +28,10 @@ STATE_BUCKETS = 64
 
 
 def stream_files(spark: SparkSession, folder: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
-    """Files matching ``file_glob`` in ``folder`` as a stream."""
+    """Files matching ``file_glob`` anywhere under ``folder`` (arrivals may
+    land in sub-folders) as a stream."""
     prepare(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
