@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from venuelens.plans import jobs, layers
-from venuelens.schemas import RAW_COLUMNS
 from venuelens.sources import rawstore, sinks
 from venuelens.sources.tables import read_raw, read_seed_csv, read_table
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from venuelens.operators import ingest, staging
 from venuelens.plans import loading
-from venuelens.schemas import RAW_COLUMNS
 from venuelens.sources import rawstore, sinks
 from venuelens.sources.tables import read_table
 from venuelens.streaming import jobs as streaming
