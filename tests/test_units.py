@@ -136,3 +136,24 @@ def test_hours_typing(spark):
         ("a", 0, "Monday", "09:00:00", "10:00:00", None),
         ("a", 3, "Thursday", "17:30:00", "02:00:00", True),
     ]
+
+
+def test_hours_anomalies(spark):
+    from venuelens.operators.profiles import hours_anomalies
+
+    h = _hours(spark, [
+        ("a", 0, "Monday", "09:00:00", "12:00:00", False),
+        ("a", 0, "Monday", "11:00:00", "14:00:00", False),
+        ("a", 0, "Monday", "15:00:00", "15:00:00", None),
+        ("a", 1, "Tuesday", "20:00:00", "01:00:00", None),
+        ("a", 2, "Wednesday", "08:00:00", "10:00:00", True),
+        ("a", 3, "Thursday", "00:00:00", "00:00:00", True),
+        ("a", 3, "Thursday", "00:00:00", "00:00:00", True),
+    ])
+    got = {(r.day_of_week, r.start_time): r.reasons for r in hours_anomalies(h).collect()}
+    assert got == {
+        (0, "11:00:00"): ["overlap"],
+        (0, "15:00:00"): ["zero_length"],
+        (1, "20:00:00"): ["reversed_without_overnight"],
+        (2, "08:00:00"): ["overnight_not_crossing"],
+    }

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.hours import covers_same_day, minutes_of
@@ -108,3 +108,37 @@ def open_listings_by_hour(dim: DataFrame, hours: DataFrame) -> DataFrame:
     return spine.join(counts, ["day_of_week", "hour_of_day"], "left").select(
         "day_of_week", "hour_of_day", F.coalesce("open_listings", F.lit(0)).cast("long").alias("open_listings")
     )
+
+
+def hours_anomalies(hours: DataFrame) -> DataFrame:
+    """Opening periods that look wrong, with the reasons, over distinct
+    periods of the hours fact:
+
+    * ``zero_length``: start equals end and the period is not overnight;
+    * ``reversed_without_overnight``: end before start without the overnight
+      flag (such a period covers nothing);
+    * ``overnight_not_crossing``: flagged overnight although end is after
+      start;
+    * ``overlap``: an ordinary period starting before an earlier-starting
+      ordinary period of the same listing and day has ended.
+
+    Overlaps come from a running maximum of end times per (listing, day) in
+    start order, so no pairs of periods are formed.
+    """
+    p = hours.distinct()
+    over = F.coalesce(F.col("is_overnight"), F.lit(False))
+    ordinary = ~over & (F.col("end_time") > F.col("start_time"))
+    w = Window.partitionBy("restaurant_id", "day_of_week").orderBy(
+        "start_time", "end_time", F.col("is_overnight").asc_nulls_first()
+    ).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    p = p.withColumn("__prev_end", F.max(F.when(ordinary, F.col("end_time"))).over(w))
+    reasons = F.array_compact(F.array(
+        F.when(~over & (F.col("start_time") == F.col("end_time")), F.lit("zero_length")),
+        F.when(~over & (F.col("end_time") < F.col("start_time")), F.lit("reversed_without_overnight")),
+        F.when(over & (F.col("end_time") > F.col("start_time")), F.lit("overnight_not_crossing")),
+        F.when(ordinary & (F.col("start_time") < F.col("__prev_end")), F.lit("overlap")),
+    ))
+    flagged = p.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+    return flagged.select("restaurant_id", "day_of_week", "start_time", "end_time", "is_overnight", "reasons")

@@ -205,7 +205,23 @@ FROM s LEFT JOIN cleaned c ON c.cleaned_of = s.city
 LEFT JOIN (SELECT DISTINCT raw_city, canonical_city FROM city_aliases) a ON a.raw_city = c.cleaned
 """
 
+HOURS_ANOMALIES = f"""
+WITH {_MARTS}, p AS (SELECT DISTINCT * FROM hours),
+w AS (SELECT *, coalesce(is_overnight, false) AS ov,
+             max(CASE WHEN NOT coalesce(is_overnight, false) AND end_time > start_time THEN end_time END)
+               OVER (PARTITION BY restaurant_id, day_of_week ORDER BY start_time, end_time, is_overnight NULLS FIRST
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_end FROM p),
+r AS (SELECT restaurant_id, day_of_week, start_time, end_time, is_overnight,
+             list_filter([CASE WHEN NOT ov AND start_time = end_time THEN 'zero_length' END,
+                          CASE WHEN NOT ov AND end_time < start_time THEN 'reversed_without_overnight' END,
+                          CASE WHEN ov AND end_time > start_time THEN 'overnight_not_crossing' END,
+                          CASE WHEN NOT ov AND end_time > start_time AND start_time < prev_end THEN 'overlap' END],
+                         lambda x: x IS NOT NULL) AS reasons FROM w)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
+
 SQL = {
+    "hours_anomalies": HOURS_ANOMALIES,
     "result_table": RESULT_TABLE,
     "search_kpis": SEARCH_KPIS,
     "match_vs_total": MATCH_VS_TOTAL,

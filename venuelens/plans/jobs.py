@@ -534,3 +534,8 @@ def stream_fetch_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return streaming_jobs.stream_fetch_status(
         spark, base_dir, "response_pages.parquet", os.path.join(run, "status"), os.path.join(run, "checkpoint")
     )
+
+
+def hours_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Opening periods that contradict their overnight flag or overlap."""
+    return profiles.hours_anomalies(hours(spark, base_dir))
