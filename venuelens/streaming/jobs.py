@@ -59,26 +59,43 @@ def stream_seq(base: int) -> F.Column:
     ).cast("long")
 
 
+PAGE = ["run_id", "cell_seq", "page_offset"]
+INDEX_SCHEMA = "run_id bigint, cell_seq bigint, page_offset int, fetched_at timestamp"
+
+
 def ingest_batch(spark: SparkSession, batch: DataFrame, store: str, base_seq: int, append_dir: str) -> None:
     """Apply one micro-batch of landed pages.
 
-    Pages are kept per run; for each run the batch touches, the run is
-    re-flattened from all its pages, judged, and its output partition
-    replaced.  Accepted runs are (re)appended to the raw history; a run that
-    a later row rejects is withdrawn from it.
+    A page index keeps, per (run, cell, offset), the fetch time of the row
+    that currently counts (keys and times only, no bodies).  Only pages the
+    batch newly wins are parsed; their rows replace the page's earlier rows
+    in the run's output partition.  Each touched run is then judged from its
+    stored ids alone: accepted runs are (re)appended to the raw history, and
+    a run a later row rejects is withdrawn from it.  Applying a batch twice
+    gives the same tables.
     """
-    pages_path = os.path.join(store, "pages")
-    out_path = os.path.join(store, "rows")
-    runs = batch.select("run_id").distinct()
-    old = _read_or_empty(spark, pages_path, RESPONSE_PAGES).join(runs, "run_id", "left_semi")
-    merged = sinks.cut_lineage(old.unionByName(batch.select(*RESPONSE_PAGES.fieldNames())).distinct())
-    _overwrite_partitions(merged, pages_path, "run_id")
-    rows = flatten_payloads(unnest_pages(usable_pages(merged, require_listings=True)))
-    verdict = ingest.run_verdicts(rows).select("run_id", "accepted")
-    judged = rows.join(verdict, "run_id").withColumn("ingest_seq", stream_seq(base_seq))
-    judged = sinks.cut_lineage(judged.select(*PAGE_KEY, *FLAT_COLUMNS, "ingest_seq", "accepted"))
-    _overwrite_partitions(judged, out_path, "run_id")
-    accepted = judged.where(F.col("accepted"))
+    index_path = os.path.join(store, "page_index")
+    rows_path = os.path.join(store, "rows")
+    fresh = usable_pages(batch.select(*RESPONSE_PAGES.fieldNames()), require_listings=True)
+    runs = [r[0] for r in fresh.select("run_id").distinct().collect()]
+    if not runs:
+        return
+    index = _read_or_empty(spark, index_path, INDEX_SCHEMA).where(F.col("run_id").isin(runs))
+    known = index.select(*PAGE, F.col("fetched_at").alias("__known_at"))
+    winners = sinks.cut_lineage(
+        fresh.join(known, PAGE, "left").where(F.col("__known_at").isNull() | (F.col("fetched_at") > F.col("__known_at"))).drop("__known_at")
+    )
+    new_rows = flatten_payloads(unnest_pages(winners)).withColumn("ingest_seq", stream_seq(base_seq)).select(
+        *PAGE_KEY, *FLAT_COLUMNS, "ingest_seq"
+    )
+    won = winners.select(*PAGE)
+    old_rows = _read_or_empty(spark, rows_path, ROWS_SCHEMA).where(F.col("run_id").isin(runs))
+    rows = sinks.cut_lineage(old_rows.join(won, PAGE, "left_anti").unionByName(new_rows))
+    new_index = sinks.cut_lineage(index.join(won, PAGE, "left_anti").unionByName(winners.select(*PAGE, "fetched_at")))
+    _overwrite_partitions(rows, rows_path, "run_id")
+    _overwrite_partitions(new_index, index_path, "run_id")
+    verdict = ingest.run_verdicts(rows.select("run_id", "id"))
+    accepted = rows.join(verdict.where(F.col("accepted")).select("run_id"), "run_id", "left_semi")
     if accepted.limit(1).count() > 0:
         rawstore.append_runs(accepted, append_dir)
     withdrawn = verdict.where(~F.col("accepted")).select("run_id")
@@ -86,6 +103,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, store: str, base_seq: in
         rawstore.withdraw_runs(withdrawn, append_dir)
 
 
+def accepted_output(spark: SparkSession, store: str) -> DataFrame:
+    """Stored rows of the runs without a keyless payload."""
+    rows = spark.read.schema(ROWS_SCHEMA).parquet(os.path.join(store, "rows"))
+    bad = rows.where(F.col("id").isNull()).select("run_id").distinct()
+    return rows.join(bad, "run_id", "left_anti").select(*PAGE_KEY, *FLAT_COLUMNS, "ingest_seq")
+
+
 def stream_ingest_pages(
     spark: SparkSession, pages_folder: str, pages_glob: str, raw_paths: list[str], store: str, checkpoint: str,
     max_files: int | None = None,
@@ -102,13 +126,18 @@ def stream_ingest_pages(
         .start()
     )
     query.awaitTermination()
-    out = spark.read.parquet(os.path.join(store, "rows"))
-    return out.where(F.col("accepted")).select(*PAGE_KEY, *FLAT_COLUMNS, "ingest_seq")
+    return accepted_output(spark, store)
 
 
 # --- newest listing per id --------------------------------------------------
 
 STATE_COLUMNS = RAW_COLUMNS + ["bucket"]
+ROWS_SCHEMA = StructType(
+    [RESPONSE_PAGES[c] for c in ("run_id", "cell_seq", "page_offset")]
+    + [StructField("pos", IntegerType())]
+    + [RAW[c] for c in FLAT_COLUMNS]
+    + [RAW["ingest_seq"]]
+)
 STATE_SCHEMA = StructType(RAW.fields + [StructField("bucket", IntegerType())])
 
 
