@@ -49,19 +49,28 @@ def test_listing_versions_match_brute_force(spark, odd_dir):
     raw = read_table(spark, odd_dir, "raw_listings")
     got = history.listing_versions(raw, buckets=8).toPandas()
     pdf = raw.where("id is not null").dropDuplicates(["ingest_seq"]).toPandas()
-    pdf["null_ts"] = pdf.ingestion_timestamp.notna()
-    counts = {}
+    pdf["has_ts"] = pdf.ingestion_timestamp.notna()
+    expected = []
     for lid, g in pdf.groupby("id"):
-        g = g.sort_values(["null_ts", "ingestion_timestamp", "ingest_seq"], na_position="first")
-        prev, n = None, 0
+        g = g.sort_values(["has_ts", "ingestion_timestamp", "ingest_seq"])
+        versions, prev = [], None
         for _, r in g.iterrows():
             cur = tuple(None if pd.isna(r[c]) else r[c] for c in history.TRACKED)
             if prev is None or cur != prev:
-                n += 1
+                versions.append([lid, len(versions) + 1, r.ingestion_timestamp, 0, cur])
+            versions[-1][3] += 1
             prev = cur
-        counts[lid] = n
-    assert got.groupby("id").version.max().to_dict() == counts
-    assert int(got.n_rows.sum()) == len(pdf)
+        for k, v in enumerate(versions):
+            valid_to = versions[k + 1][2] if k + 1 < len(versions) else None
+            expected.append((v[0], v[1], _ts(v[2]), _ts(valid_to), v[3]) + v[4])
+    cols = ["id", "version", "valid_from", "valid_to", "n_rows"] + history.TRACKED
+    got_rows = [tuple(None if (not isinstance(x, str) and pd.isna(x)) else x for x in row) for row in got[cols].itertuples(index=False)]
+    got_rows = [r[:2] + (_ts(r[2]), _ts(r[3])) + r[4:] for r in got_rows]
+    assert sorted(got_rows, key=repr) == sorted(expected, key=repr)
+
+
+def _ts(v):
+    return None if v is None or pd.isna(v) else pd.Timestamp(v)
 
 
 def test_dimension_by_quarter_matches_rebuilds(spark, sf_small):

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.cities import clean_city
 from venuelens.functions.joins import broadcast_if_small
-from venuelens.functions.scans import previous_row, prior_max, quantile_bucket, running_sum
+from venuelens.functions.scans import prior_max, quantile_bucket
 from venuelens.operators import marts, staging
 from venuelens.schemas import RAW_COLUMNS, RAW_FIELDS
 from venuelens.sources.sinks import cut_lineage
@@ -54,7 +54,7 @@ def late_arrivals(raw: DataFrame, buckets: int = 64) -> DataFrame:
     """Sightings loaded after an earlier-loaded sighting of the same listing
     with a later stamp; ``newer_stamp`` is the greatest such stamp.  Such rows
     never win the newest-row selection over those stamps."""
-    rows = sightings(raw).select("id", "ingest_seq", "ingestion_timestamp")
+    rows = cut_lineage(sightings(raw).select("id", "ingest_seq", "ingestion_timestamp"))
     rows = quantile_bucket(rows, F.col("ingest_seq"), buckets, "__b")
     scanned = prior_max(rows, "id", [F.col("ingest_seq")], "__b", "ingestion_timestamp", "newer_stamp")
     late = scanned.where(
@@ -68,20 +68,37 @@ def listing_versions(raw: DataFrame, buckets: int = 64) -> DataFrame:
 
     History order is stamp ascending (NULL stamps first), then load order.  A
     row whose tracked values differ from the previous row's (NULL equal to
-    NULL) starts a new version.  Both scans run per (listing, stamp bucket),
-    with state carried across buckets, so a very frequent listing stays
-    spread over many tasks.
+    NULL) starts a new version.
+
+    Rows are cut into stamp buckets (quantiles, so a very frequent listing is
+    spread over many tasks).  One window per (listing, bucket) finds each
+    row's predecessor inside the bucket and counts version starts so far; one
+    summary row per (listing, bucket) (first row, last row, inner starts) and
+    a small scan over those summaries per listing carry the chain across
+    bucket edges.
     """
-    rows = sightings(raw).select("id", "ingest_seq", "ingestion_timestamp", *TRACKED)
-    rows = cut_lineage(quantile_bucket(rows, F.unix_micros("ingestion_timestamp"), buckets, "__b"))
+    rows = cut_lineage(sightings(raw).select("id", "ingest_seq", "ingestion_timestamp", *TRACKED))
+    rows = quantile_bucket(rows, F.unix_micros("ingestion_timestamp"), buckets, "__b")
     order = [F.col("ingestion_timestamp").asc_nulls_first(), F.col("ingest_seq").asc()]
     key = F.struct(F.col("ingestion_timestamp").isNotNull(), F.col("ingestion_timestamp"), F.col("ingest_seq"))
-    with_prev = previous_row(rows, "id", order, key, "__b", TRACKED)
-    same = F.lit(True)
-    for c in TRACKED:
-        same = same & F.col(c).eqNullSafe(F.col("prev_" + c))
-    flagged = cut_lineage(with_prev.withColumn("__starts", F.when(F.col("__first") | ~same, 1).otherwise(0)))
-    numbered = running_sum(flagged, "id", order, "__b", "__starts", "version")
+    tracked = F.struct(*TRACKED)
+    w = Window.partitionBy("id", "__b").orderBy(*order)
+    x = rows.withColumn("__t", tracked).withColumn("__prev", F.lag("__t").over(w))
+    x = x.withColumn("__chg", F.when(F.col("__prev").isNotNull() & ~F.col("__t").eqNullSafe(F.col("__prev")), 1).otherwise(0))
+    x = x.withColumn("__inner", F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    chunks = x.groupBy("id", "__b").agg(
+        F.min_by("__t", key).alias("__first"), F.max_by("__t", key).alias("__last"), F.sum("__chg").alias("__n_inner")
+    )
+    cw = Window.partitionBy("id").orderBy("__b")
+    chunks = chunks.withColumn("__prev_last", F.lag("__last").over(cw)).withColumn(
+        "__opens", F.when(F.col("__prev_last").isNull() | ~F.col("__first").eqNullSafe(F.col("__prev_last")), 1).otherwise(0)
+    )
+    chunks = chunks.withColumn(
+        "__before", F.coalesce(F.sum(F.col("__opens") + F.col("__n_inner")).over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("id", "__b", "__opens", "__before")
+    numbered = x.join(chunks, ["id", "__b"]).withColumn(
+        "version", (F.col("__before") + F.col("__opens") + F.col("__inner")).cast("long")
+    )
     versions = numbered.groupBy("id", "version").agg(
         F.min_by(F.struct("ingestion_timestamp", *TRACKED), key).alias("first"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -90,7 +107,7 @@ def listing_versions(raw: DataFrame, buckets: int = 64) -> DataFrame:
     starts = versions.select("id", (F.col("version") - 1).alias("version"), F.col("first.ingestion_timestamp").alias("valid_to"))
     out = versions.join(starts, ["id", "version"], "left")
     return out.select(
-        "id", F.col("version").cast("long"), F.col("first.ingestion_timestamp").alias("valid_from"), "valid_to",
+        "id", "version", F.col("first.ingestion_timestamp").alias("valid_from"), "valid_to",
         "n_rows", *[F.col("first." + c).alias(c) for c in TRACKED],
     )
 
