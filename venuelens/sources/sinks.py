@@ -62,7 +62,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     checkpoint runs one job to evaluate the data and another to write it, and
     without the persisted copy the second job would compute everything
     again.  The copy is released once the files are written."""
-    workspace(df.sparkSession)
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(workspace(spark), "checkpoints"))
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return held.checkpoint(eager=True)
