@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def workspace(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; jobs write there."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the checkpoint
+    folder registered with the context); jobs write there."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
