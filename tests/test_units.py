@@ -157,3 +157,22 @@ def test_hours_anomalies(spark):
         (1, "20:00:00"): ["reversed_without_overnight"],
         (2, "08:00:00"): ["overnight_not_crossing"],
     }
+
+
+def test_unknown_city_suggestions(spark):
+    from venuelens.operators.history import unknown_city_suggestions
+
+    cmap = spark.createDataFrame([
+        ("port ellery, ca", "Port Ellery,", "Port Ellery,", False, 5),
+        ("PT ELLERY", "Pt Ellery", "Port Ellery", True, 3),
+        ("Kestrel Hls", "Kestrel Hls", "Kestrel Hls", False, 2),
+        ("Zzyzx", "Zzyzx", "Zzyzx", False, 1),
+        ("", "", "", False, 4),
+    ], "city string, cleaned string, canonical string, known boolean, n_rows long")
+    known = spark.createDataFrame([("Port Ellery",), ("Kestrel Hills",), ("East Kestrel",)], "city string")
+    got = {r.city: (r.n_rows, r.suggestion, r.distance) for r in unknown_city_suggestions(cmap, known).collect()}
+    assert got == {
+        "Port Ellery,": (5, "Port Ellery", 0),
+        "Kestrel Hls": (2, "Kestrel Hills", 2),
+        "Zzyzx": (1, None, None),
+    }

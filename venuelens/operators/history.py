@@ -276,3 +276,36 @@ def status_changes(staged: DataFrame, landed: DataFrame) -> DataFrame:
     old = staged.select("id", F.col("is_closed").alias("raw_closed"))
     both = old.join(new, "id")
     return both.where(~F.col("raw_closed").eqNullSafe(F.col("landed_closed"))).select("id", "raw_closed", "landed_closed")
+
+
+def _words(c: Column) -> Column:
+    """Lower-cased words of a name, punctuation dropped."""
+    norm = F.trim(F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}\s]", ""))
+    return F.filter(F.split(norm, r"\s+"), lambda w: w != "")
+
+
+def unknown_city_suggestions(cleaning_map: DataFrame, known: DataFrame) -> DataFrame:
+    """For every canonical city value that is not an accepted city, the
+    closest accepted city as a crosswalk suggestion.
+
+    Candidates are accepted cities sharing the value's first or last word
+    (case and punctuation ignored), found by an equi-join on that word, so
+    no value is compared with every accepted city.  The suggestion has the
+    least edit distance between the lower-cased, punctuation-free names,
+    ties by name; NULL when no accepted city shares a word.
+    """
+    unknown = cleaning_map.where(F.col("known") == F.lit(False)).groupBy("canonical").agg(
+        F.sum("n_rows").cast("long").alias("n_rows")
+    ).where(F.size(_words(F.col("canonical"))) > 0)
+    u = unknown.withColumn("__w", _words(F.col("canonical")))
+    u_words = u.select("canonical", F.explode(F.array_distinct(F.array(F.element_at("__w", 1), F.element_at("__w", -1)))).alias("word"))
+    k = known.select(F.col("city").alias("suggestion")).distinct().withColumn("__w", _words(F.col("suggestion")))
+    k_words = k.select("suggestion", F.explode(F.array_distinct(F.array(F.element_at("__w", 1), F.element_at("__w", -1)))).alias("word"))
+    cand = u_words.join(broadcast_if_small(k_words), "word").select("canonical", "suggestion").distinct()
+    scored = cand.withColumn(
+        "distance", F.levenshtein(F.array_join(_words(F.col("canonical")), " "), F.array_join(_words(F.col("suggestion")), " "))
+    )
+    best = scored.groupBy("canonical").agg(F.min_by(F.struct("suggestion", "distance"), F.struct("distance", "suggestion")).alias("b"))
+    return unknown.join(best, "canonical", "left").select(
+        F.col("canonical").alias("city"), "n_rows", F.col("b.suggestion").alias("suggestion"), F.col("b.distance").cast("int").alias("distance")
+    )

@@ -4,6 +4,7 @@ log; compared with :mod:`venuelens.operators.history` and
 
 from venuelens.operators.ingest_sql import _ACCEPTED, _USABLE
 from venuelens.operators.marts_sql import DIM_LISTINGS, STAGE_LISTINGS
+from venuelens.operators.profiles_sql import CITY_CLEANING_MAP
 
 _SIGHTINGS = "(SELECT DISTINCT ON (ingest_seq) * FROM raw_listings WHERE id IS NOT NULL)"
 
@@ -129,7 +130,25 @@ SELECT run_id, cell_seq, next_offset FROM st
 WHERE NOT (short_end OR coalesce(deepest_full >= 950, false) OR had_400 OR coalesce(next_offset > lim, false))
 """
 
+_WORDS = "list_filter(string_split_regex(trim(regexp_replace(lower({c}), '[^\\p{{L}}\\p{{N}}\\s]', '', 'g')), '\\s+'), lambda w: w <> '')"
+
+UNKNOWN_CITY_SUGGESTIONS = f"""
+WITH m AS ({CITY_CLEANING_MAP}),
+u AS (SELECT canonical, CAST(sum(n_rows) AS BIGINT) AS n_rows, {_WORDS.format(c="canonical")} AS w
+      FROM m WHERE known = false GROUP BY canonical),
+u2 AS (SELECT * FROM u WHERE len(w) > 0),
+k AS (SELECT DISTINCT city AS suggestion, {_WORDS.format(c="city")} AS w FROM known_cities),
+cand AS (SELECT DISTINCT u2.canonical, k.suggestion,
+                levenshtein(array_to_string(u2.w, ' '), array_to_string(k.w, ' ')) AS distance
+         FROM u2 JOIN k ON len(k.w) > 0 AND (u2.w[1] IN (k.w[1], k.w[-1]) OR u2.w[-1] IN (k.w[1], k.w[-1]))),
+best AS (SELECT canonical, arg_min(suggestion, (distance, suggestion)) AS suggestion, min(distance) AS distance
+         FROM cand GROUP BY canonical)
+SELECT u2.canonical AS city, u2.n_rows, best.suggestion, CAST(best.distance AS INTEGER) AS distance
+FROM u2 LEFT JOIN best USING (canonical)
+"""
+
 SQL.update({
+    "unknown_city_suggestions": UNKNOWN_CITY_SUGGESTIONS,
     "dimension_as_of": DIMENSION_AS_OF,
     "raw_null_profile": RAW_NULL_PROFILE,
     "late_arrivals": LATE_ARRIVALS,

@@ -539,3 +539,8 @@ def stream_fetch_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def hours_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Opening periods that contradict their overnight flag or overlap."""
     return profiles.hours_anomalies(hours(spark, base_dir))
+
+
+def unknown_city_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Closest accepted city for every unknown canonical city value."""
+    return history.unknown_city_suggestions(city_cleaning_map(spark, base_dir), read_table(spark, base_dir, "known_cities"))
