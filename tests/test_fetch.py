@@ -22,8 +22,8 @@ def _cells(*seqs):
 def test_offset_limit_is_learned_and_shared():
     calls = []
 
-    def page(cell, lat, lng, r, offset):
-        calls.append((cell, offset))
+    def page(cell, offset):
+        calls.append((cell["cell_seq"], offset))
         return (400, '{"error": {}}') if offset >= 200 else (200, _body(50))
 
     log = fetch.walk_cells(_cells(1, 2), page, run_id=1, sleep=lambda s: None)
@@ -33,14 +33,14 @@ def test_offset_limit_is_learned_and_shared():
 
 
 def test_max_offset_bounds_the_walk():
-    log = fetch.walk_cells(_cells(1), lambda *a: (200, _body(50)), run_id=1, max_offset=150, sleep=lambda s: None)
+    log = fetch.walk_cells(_cells(1), lambda cell, offset: (200, _body(50)), run_id=1, max_offset=150, sleep=lambda s: None)
     assert list(log.page_offset) == [0, 50, 100, 150]
 
 
 def test_rate_limit_is_retried():
     state = {"n": 0}
 
-    def page(cell, lat, lng, r, offset):
+    def page(cell, offset):
         state["n"] += 1
         return (429, None) if state["n"] == 1 else (200, _body(1))
 
@@ -51,14 +51,14 @@ def test_rate_limit_is_retried():
 
 def test_first_page_rejected_fails():
     with pytest.raises(RuntimeError):
-        fetch.walk_cells(_cells(1), lambda *a: (400, None), run_id=1, sleep=lambda s: None)
+        fetch.walk_cells(_cells(1), lambda cell, offset: (400, None), run_id=1, sleep=lambda s: None)
 
 
 def test_distributed_fetch_covers_every_cell(spark):
     anchors = spark.createDataFrame([(i, f"a{i}", 34.0 + i / 100, -118.0, 3000) for i in range(10)],
                                     "anchor_id bigint, name string, latitude double, longitude double, radius_m int")
     cells = geo.subdivide_cells(anchors)
-    log = fetch.fetch_cells(cells, lambda c, la, ln, r, o: (200, _body(3)), run_id=7, tasks=4, pause_s=0.0)
+    log = fetch.fetch_cells(cells, lambda cell, offset: (200, _body(3)), run_id=7, tasks=4, pause_s=0.0)
     assert log.select("cell_seq").distinct().count() == 40
     stats = ingest.ingest_stats(log).collect()
     assert stats[0].listings == 120 and stats[0].distinct_ids == 3

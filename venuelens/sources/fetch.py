@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import time
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from venuelens.schemas import RESPONSE_PAGES
@@ -25,8 +27,10 @@ PAGE_SIZE = 50
 MAX_OFFSET = 950
 RETRY_WAITS = (2.0, 4.0)
 
-# page(cell_seq, latitude, longitude, radius_m, offset) -> (status, body text)
-PageFunction = Callable[[int, float, float, int, int], "tuple[int, str | None]"]
+# page(cell, offset) -> (status, body text); ``cell`` maps the columns of the
+# cell row (cell_seq, latitude, longitude, radius_m and any extra columns the
+# caller attached, such as credentials or recorded responses) to values.
+PageFunction = Callable[[dict, int], "tuple[int, str | None]"]
 
 
 def _listing_count(body: str | None) -> int:
@@ -49,23 +53,23 @@ def walk_cells(
     """Walk the cells of one task in ``cell_seq`` order; returns its log rows."""
     rows = []
     cap = max_offset
-    for cell in cells.sort_values("cell_seq").itertuples(index=False):
+    for cell in cells.sort_values("cell_seq").to_dict("records"):
         offset = 0
         while offset <= min(cap, max_offset):
             attempts = 0
             while True:
                 attempts += 1
-                status, body = page(int(cell.cell_seq), float(cell.latitude), float(cell.longitude), int(cell.radius_m), offset)
+                status, body = page(cell, offset)
                 if status == 429 and attempts <= len(retry_waits):
                     sleep(retry_waits[attempts - 1])
                     continue
                 break
-            rows.append((run_id, int(cell.cell_seq), offset, int(status), attempts, dt.datetime.now(dt.timezone.utc), body))
+            rows.append((run_id, int(cell["cell_seq"]), offset, int(status), attempts, dt.datetime.now(dt.timezone.utc), body))
             if pause_s:
                 sleep(pause_s)
             if status == 400:
                 if offset == 0:
-                    raise RuntimeError(f"offset limit rejected the first page of cell {cell.cell_seq}")
+                    raise RuntimeError(f"offset limit rejected the first page of cell {cell['cell_seq']}")
                 cap = min(cap, offset - page_size)
                 break
             if status != 200 or _listing_count(body) < page_size:
@@ -84,14 +88,21 @@ def fetch_cells(
     pause_s: float = 0.2,
 ) -> DataFrame:
     """The request log of one fetch run over ``cells`` (cell_seq, latitude,
-    longitude, radius_m).  ``tasks`` bounds the number of concurrent walkers,
-    so the service sees at most that many callers, each paced by ``pause_s``.
+    longitude, radius_m, plus any columns the page function reads).
+    ``tasks`` bounds the number of concurrent walkers, so the service sees at
+    most that many callers, each paced by ``pause_s``.
     """
 
+    # Ship the walker and the page function by value, so executors need
+    # neither module installed to run the walk.
+    for module_name in {__name__, getattr(page, "__module__", None)} - {None, "__main__"}:
+        module = sys.modules.get(module_name)
+        if module is not None:
+            cloudpickle.register_pickle_by_value(module)
+    walk = walk_cells
+
     def run(batches):
         for batch in batches:
-            yield walk_cells(batch, page, run_id, max_offset, page_size, pause_s=pause_s)
+            yield walk(batch, page, run_id, max_offset, page_size, pause_s=pause_s)
 
-    return cells.select("cell_seq", "latitude", "longitude", "radius_m").repartition(tasks, "cell_seq").mapInPandas(
-        run, RESPONSE_PAGES
-    )
+    return cells.repartition(tasks, "cell_seq").mapInPandas(run, RESPONSE_PAGES)
