@@ -139,3 +139,53 @@ SQL = {
     "check_row_count": CHECK_ROW_COUNT,
     "check_valid_range": CHECK_VALID_RANGE,
 }
+
+
+def _gated_refresh_sql() -> str:
+    from venuelens.operators.marts_sql import DIM_LISTINGS, FCT_HOURS
+
+    def over_history(sql: str) -> str:
+        return sql.replace("FROM raw_listings WHERE id IS NOT NULL", "FROM history WHERE id IS NOT NULL")
+
+    return f"""
+WITH {_ACCEPTED},
+history AS (SELECT * FROM raw_listings UNION ALL SELECT * EXCLUDE (run_id, cell_seq, page_offset, pos), 0 AS ingest_seq FROM accepted),
+dim AS ({over_history(DIM_LISTINGS)}),
+hours AS ({over_history(FCT_HOURS)}),
+rejected AS (SELECT count(DISTINCT run_id) AS n FROM flat WHERE id IS NULL),
+raw_checks AS (
+  SELECT 'raw' AS stage, 'row_count' AS check_name, 'raw_listings' AS table_name, '' AS column_name, 'error' AS severity,
+         CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS failures FROM history
+  UNION ALL SELECT 'raw', 'missing', 'raw_listings', 'id', 'error', count(*) FILTER (WHERE id IS NULL) FROM history
+  UNION ALL SELECT 'raw', 'valid_range', 'raw_listings', 'rating', 'error', count(*) FILTER (WHERE rating < 0 OR rating > 5) FROM history),
+raw_failed AS (SELECT bool_or(failures > 0) AS f FROM raw_checks),
+mart_checks AS (
+  SELECT 'mart' AS stage, 'unique' AS check_name, 'dim_listings' AS table_name, 'id' AS column_name, 'error' AS severity,
+         (SELECT count(*) FROM (SELECT id FROM dim WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS failures
+  UNION ALL SELECT 'mart', 'not_null', 'dim_listings', 'id', 'error', (SELECT count(*) FILTER (WHERE id IS NULL) FROM dim)
+  UNION ALL SELECT 'mart', 'not_null', 'dim_listings', 'rating', 'error', (SELECT count(*) FILTER (WHERE rating IS NULL) FROM dim)
+  UNION ALL SELECT 'mart', 'not_null', 'dim_listings', 'popularity_score', 'error', (SELECT count(*) FILTER (WHERE popularity_score IS NULL) FROM dim)
+  UNION ALL SELECT 'mart', 'not_null', 'dim_listings', 'is_closed', 'error', (SELECT count(*) FILTER (WHERE is_closed IS NULL) FROM dim)
+  UNION ALL SELECT 'mart', 'not_null', 'dim_listings', 'city', 'error', (SELECT count(*) FILTER (WHERE city IS NULL) FROM dim)
+  UNION ALL SELECT 'mart', 'known_city', 'dim_listings', 'city', 'warn',
+                   (SELECT count(*) FROM dim WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM known_cities))
+  UNION ALL SELECT 'mart', 'not_null', 'fct_hours', 'restaurant_id', 'error', (SELECT count(*) FILTER (WHERE restaurant_id IS NULL) FROM hours)
+  UNION ALL SELECT 'mart', 'not_null', 'fct_hours', 'day_of_week', 'error', (SELECT count(*) FILTER (WHERE day_of_week IS NULL) FROM hours)
+  UNION ALL SELECT 'mart', 'accepted_values', 'fct_hours', 'day_of_week', 'error',
+                   (SELECT count(DISTINCT day_of_week) FROM hours WHERE day_of_week NOT IN (0, 1, 2, 3, 4, 5, 6))
+  UNION ALL SELECT 'mart', 'relationship', 'fct_hours', 'restaurant_id', 'error',
+                   (SELECT count(*) FROM hours WHERE restaurant_id IS NOT NULL AND restaurant_id NOT IN (SELECT id FROM dim))),
+lines AS (
+  SELECT 'append' AS stage, 'rejected_runs' AS check_name, 'response_pages' AS table_name, '' AS column_name,
+         'warn' AS severity, n AS failures FROM rejected
+  UNION ALL SELECT * FROM raw_checks
+  UNION ALL SELECT stage, check_name, table_name, column_name, severity,
+                   CASE WHEN (SELECT f FROM raw_failed) THEN NULL ELSE failures END FROM mart_checks)
+SELECT stage, check_name, table_name, column_name, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures IS NULL THEN 'skipped' WHEN failures = 0 THEN 'pass'
+            WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM lines
+"""
+
+
+SQL["gated_refresh"] = _gated_refresh_sql()
