@@ -147,7 +147,29 @@ SELECT u2.canonical AS city, u2.n_rows, best.suggestion, CAST(best.distance AS I
 FROM u2 LEFT JOIN best USING (canonical)
 """
 
+_QUARTERS = ", ".join(
+    f"TIMESTAMPTZ '{y}-{m:02d}-01 00:00:00+00'"
+    for y, m in [(2024, 4), (2024, 7), (2024, 10), (2025, 1), (2025, 4), (2025, 7), (2025, 10), (2026, 1), (2026, 4), (2026, 7), (2026, 10)]
+)
+
+DIMENSION_BY_QUARTER = f"""
+WITH cuts AS (SELECT unnest([{_QUARTERS}]) AS cutoff),
+r AS (SELECT c.cutoff, x.id, x.is_closed,
+             row_number() OVER (PARTITION BY c.cutoff, x.id ORDER BY x.ingestion_timestamp DESC, x.ingest_seq DESC) AS rn
+      FROM cuts c JOIN raw_listings x ON x.ingestion_timestamp < c.cutoff WHERE x.id IS NOT NULL),
+a AS (SELECT cutoff, id FROM r WHERE rn = 1 AND is_closed = false),
+p AS (SELECT cutoff, lag(cutoff) OVER (ORDER BY cutoff) AS prev_cutoff FROM cuts)
+SELECT p.cutoff,
+       (SELECT count(*) FROM a WHERE a.cutoff = p.cutoff) AS active,
+       (SELECT count(*) FROM a WHERE a.cutoff = p.cutoff
+          AND a.id NOT IN (SELECT a2.id FROM a a2 WHERE a2.cutoff = p.prev_cutoff)) AS entered,
+       (SELECT count(*) FROM a a2 WHERE a2.cutoff = p.prev_cutoff
+          AND a2.id NOT IN (SELECT a3.id FROM a a3 WHERE a3.cutoff = p.cutoff)) AS departed
+FROM p
+"""
+
 SQL.update({
+    "dimension_by_quarter": DIMENSION_BY_QUARTER,
     "unknown_city_suggestions": UNKNOWN_CITY_SUGGESTIONS,
     "dimension_as_of": DIMENSION_AS_OF,
     "raw_null_profile": RAW_NULL_PROFILE,

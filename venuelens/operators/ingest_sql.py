@@ -189,3 +189,18 @@ FROM lines
 
 
 SQL["gated_refresh"] = _gated_refresh_sql()
+
+
+def _upsert_dimension_sql() -> str:
+    from venuelens.operators.marts_sql import DIM_LISTINGS
+
+    merged = DIM_LISTINGS.replace("FROM raw_listings WHERE id IS NOT NULL", "FROM history WHERE id IS NOT NULL")
+    return f"""
+WITH batch AS ({INGEST_PAGES}),
+history AS (SELECT * FROM raw_listings UNION ALL SELECT * EXCLUDE (run_id, cell_seq, page_offset, pos) FROM batch),
+merged AS ({merged})
+SELECT m.*, m.id IN (SELECT id FROM batch) AS changed FROM merged m
+"""
+
+
+SQL["upsert_dimension"] = _upsert_dimension_sql()
