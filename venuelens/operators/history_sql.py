@@ -168,7 +168,29 @@ SELECT p.cutoff,
 FROM p
 """
 
+LISTING_VERSIONS = """
+WITH s AS (SELECT DISTINCT ON (ingest_seq) id, ingest_seq, ingestion_timestamp, name, rating, review_count, price,
+                  is_closed, city, business_hours FROM raw_listings WHERE id IS NOT NULL),
+o AS (SELECT *, lag((name, rating, review_count, price, is_closed, city, business_hours))
+                  OVER (PARTITION BY id ORDER BY ingestion_timestamp ASC NULLS FIRST, ingest_seq) AS prev
+      FROM s),
+f AS (SELECT *, CASE WHEN prev IS NULL
+                          OR prev IS DISTINCT FROM (name, rating, review_count, price, is_closed, city, business_hours)
+                     THEN 1 ELSE 0 END AS starts FROM o),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY id ORDER BY ingestion_timestamp ASC NULLS FIRST, ingest_seq
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS version FROM f),
+v AS (SELECT id, version, count(*) AS n_rows,
+             arg_min((ingestion_timestamp, name, rating, review_count, price, is_closed, city, business_hours),
+                     (ingestion_timestamp IS NOT NULL, ingestion_timestamp, ingest_seq)) AS first
+      FROM n GROUP BY id, version)
+SELECT v.id, CAST(v.version AS BIGINT) AS version, v.first[1] AS valid_from, w.first[1] AS valid_to, v.n_rows,
+       v.first[2] AS name, v.first[3] AS rating, v.first[4] AS review_count, v.first[5] AS price,
+       v.first[6] AS is_closed, v.first[7] AS city, v.first[8] AS business_hours
+FROM v LEFT JOIN v w ON w.id = v.id AND w.version = v.version + 1
+"""
+
 SQL.update({
+    "listing_versions": LISTING_VERSIONS,
     "dimension_by_quarter": DIMENSION_BY_QUARTER,
     "unknown_city_suggestions": UNKNOWN_CITY_SUGGESTIONS,
     "dimension_as_of": DIMENSION_AS_OF,
