@@ -220,7 +220,21 @@ r AS (SELECT restaurant_id, day_of_week, start_time, end_time, is_overnight,
 SELECT * FROM r WHERE len(reasons) > 0
 """
 
+OVERLAPPING_CELL_GROUPS = f"""
+WITH RECURSIVE {_CELLS},
+c AS (SELECT cell_seq, latitude AS lat, longitude AS lng, radius_m FROM cells),
+links AS (SELECT a.cell_seq AS x, b.cell_seq AS y FROM c a JOIN c b
+          ON a.cell_seq <> b.cell_seq AND {_HAV.format(a='a.', b='b.')} < a.radius_m + b.radius_m),
+reach(cell, label) AS (
+  SELECT cell_seq, cell_seq FROM c
+  UNION
+  SELECT l.y, r.label FROM reach r JOIN links l ON l.x = r.cell),
+g AS (SELECT cell AS cell_seq, min(label) AS group_id FROM reach GROUP BY cell)
+SELECT cell_seq, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g
+"""
+
 SQL = {
+    "overlapping_cell_groups": OVERLAPPING_CELL_GROUPS,
     "hours_anomalies": HOURS_ANOMALIES,
     "result_table": RESULT_TABLE,
     "search_kpis": SEARCH_KPIS,
