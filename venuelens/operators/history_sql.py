@@ -189,7 +189,15 @@ SELECT v.id, CAST(v.version AS BIGINT) AS version, v.first[1] AS valid_from, w.f
 FROM v LEFT JOIN v w ON w.id = v.id AND w.version = v.version + 1
 """
 
+STREAM_FETCH_STATUS = """
+SELECT run_id, time_bucket(INTERVAL 1 HOUR, fetched_at) AS window_start, status,
+       count(*) AS requests, count(*) FILTER (WHERE attempts > 1) AS retried
+FROM (SELECT DISTINCT * FROM response_pages) GROUP BY ALL
+"""
+
 SQL.update({
+    "stream_fetch_status": STREAM_FETCH_STATUS,
+    "stream_latest_listings": STAGE_LISTINGS,
     "listing_versions": LISTING_VERSIONS,
     "dimension_by_quarter": DIMENSION_BY_QUARTER,
     "unknown_city_suggestions": UNKNOWN_CITY_SUGGESTIONS,
