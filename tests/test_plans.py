@@ -1,5 +1,6 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from venuelens.plans import jobs
@@ -31,3 +32,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf_small):
     plan = _plan(df)
     assert "PushedFilters: [IsNotNull(rating), GreaterThan(rating,4.0)]" in plan
     assert "ReadSchema: struct<id:string,rating:double>" in plan
+
+
+@pytest.mark.parametrize("name", [
+    "batch_saved_searches", "saved_search_counts", "listings_per_cell", "uncovered_listings",
+    "overlapping_cell_groups", "dimension_by_quarter", "category_pairs", "open_listings_by_hour",
+    "match_vs_total", "stale_listings",
+])
+def test_no_cross_products(spark, sf_small, name):
+    plan = _plan(getattr(jobs, name)(spark, sf_small))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
