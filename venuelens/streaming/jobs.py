@@ -69,7 +69,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, store: str, base_seq: in
     A page index keeps, per (run, cell, offset), the fetch time of the row
     that currently counts (keys and times only, no bodies).  Only pages the
     batch newly wins are parsed; their rows replace the page's earlier rows
-    in the run's output partition.  Each touched run is then judged from its
+    in the run's output partition.  Each touched run is then assessed from its
     stored ids alone: accepted runs are (re)appended to the raw history, and
     a run a later row rejects is withdrawn from it.  Applying a batch twice
     gives the same tables.
