@@ -108,7 +108,7 @@ def listings_per_cell(cells: DataFrame, listings: DataFrame, depth_limit: int =
     return out.withColumn("over_limit", F.col("listings") > depth_limit)
 
 
-def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: int, start_tile_deg: float = 0.02, max_rounds: int = 24) -> DataFrame:
+def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: int, start_tile_deg: float | None = None, max_rounds: int = 24) -> DataFrame:
     """The ``k`` nearest points of every query by haversine distance, ranked
     1..k (ties by point key); fewer points give fewer rows.  Exact.
 
@@ -118,6 +118,14 @@ def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: in
     searched block, or once the block spans the whole point set.
     """
     spark = queries.sparkSession
+    if start_tile_deg is None:
+        # Tiles sized so that, on average, about k points fall in one tile.
+        ext = points.agg(
+            F.count(F.lit(1)), F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")
+        ).first()
+        n = ext[0] or 0
+        area = ((ext[2] or 0.0) - (ext[1] or 0.0)) * ((ext[4] or 0.0) - (ext[3] or 0.0)) if n else 0.0
+        start_tile_deg = min(max(math.sqrt(area * k / n) if n and area > 0 else 0.02, 1e-3), 1.0)
     tile = start_tile_deg
     lat_max = points.agg(F.max(F.abs("latitude"))).first()[0] or 0.0
     q_lat_max = queries.agg(F.max(F.abs("latitude"))).first()[0] or 0.0
