@@ -146,7 +146,8 @@ def exact_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     )
     repeated = tables.store(prints.groupBy("print").count().where("count > 1").select("print"))
     members = tables.store(prints.join(repeated, "print").select("id", "print"))
-    parts = _text_chunks(docs.join(members, "id").select("print", "text"), chunk_bytes)
+    # The list of copies grows with the corpus, so it is never broadcast.
+    parts = _text_chunks(docs.join(members.hint("merge"), "id").select("print", "text"), chunk_bytes)
     differing = parts.groupBy("print", "chunk").agg(F.min("data").alias("low"), F.max("data").alias("high")).where("low != high")
     split = tables.store(differing.select("print").distinct().withColumn("split", F.lit(True)))
     told = prints.join(split, "print", "left").select(
