@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.components import connected_components
+from venuelens.llm.blocks import block_pairs, smallest_linked
 from venuelens.llm.words import lists
 from venuelens.session import prepare_workers
 from venuelens.sources.runtables import RunTables
@@ -91,13 +92,7 @@ def _linked(similarity: float):
             first &= ~((earlier < here) & (keys[b] == earlier[:, None]).any(1))
         a, b = a[first], b[first]
         n = np.bincount(a, minlength=len(rows)) + np.bincount(b, minlength=len(rows))
-        root = np.arange(len(rows))
-        while True:
-            least, before = np.minimum(root[a], root[b]), root.copy()
-            np.minimum.at(root, a, least)
-            np.minimum.at(root, b, least)
-            if (root == before).all():
-                break
+        root = smallest_linked(a, b, len(rows))
         ids, has = rows["id"].to_numpy(), n > 0
         return pd.DataFrame({"id": ids[has], "n": n[has], "root": ids[root[has]]})
 
@@ -130,9 +125,7 @@ def near_duplicate_vectors(
     filed = indexed.select("id", F.explode("keys").alias("key"))
     sizes = filed.groupBy("key").count().where("count > 1").select("key", F.ceil(F.col("count") / block_rows).alias("blocks"))
     member = indexed.select("*", F.explode("keys").alias("key")).join(tables.store(sizes), "key")
-    member = member.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    member = member.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    member = member.select("id", "unit", "keys", "block", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    member = block_pairs(member, "id", "blocks").drop("blocks", "count")
     kind = given.schema["id"].dataType.simpleString()
     links = tables.store(member.groupBy("key", "low", "high").applyInPandas(_linked(similarity), f"id {kind}, n long, root {kind}"))
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))

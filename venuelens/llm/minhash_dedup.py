@@ -5,8 +5,8 @@ smallest hashes of its shingle set.  Documents of the wanted similarity share
 many retained values, so each document is filed only under its rarest ones:
 enough of them that two such documents meet in at least one inverted list,
 too few for passages that many documents share to bring strangers together.
-Pairs that meet are first estimated from the sketch of their union and then
-confirmed on the full shingle sets.
+Documents that meet are estimated from the sketch of their union.  This gives
+families of similar documents, within which the full shingle sets decide.
 """
 
 from __future__ import annotations
@@ -16,17 +16,21 @@ from fractions import Fraction
 from math import comb, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.functions.components import connected_components
+from venuelens.llm.blocks import block_pairs, shared_counts, smallest_linked
 from venuelens.llm.words import WordTable, in_slices, lists
 from venuelens.session import prepare_workers
 from venuelens.sources.runtables import RunTables
 
 MISS = 1e-6
+#: Longs of the bit map that tells at a glance how much two sketches may share.
+MAP = 8
 _WORDS = WordTable(lambda new: np.array([xxhash.xxh3_64_intdigest(w) for w in new], np.uint64))
 
 
@@ -48,6 +52,13 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def bit_map(sketch: np.ndarray) -> np.ndarray:
+    """``MAP`` longs with one bit set for each value of a sketch."""
+    bits = np.zeros(MAP * 64, np.uint8)
+    bits[(sketch >> np.uint64(7)) % np.uint64(MAP * 64)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def needed_overlap(k: int, similarity: float) -> int:
     """Values that full sketches of two documents of this similarity share,
     but for one pair in a million."""
@@ -70,12 +81,13 @@ def _sketches(docs: DataFrame, width: int, k: int) -> DataFrame:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     lists(np.concatenate(low).view(np.int64), [len(s) for s in low]),
+                    lists(np.concatenate([bit_map(s) for s in low]), [MAP] * len(low)),
                 ],
-                ["id", "n", "same", "sketch"],
+                ["id", "n", "same", "sketch", "bits"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, n long, same binary, sketch array<long>")
+    return docs.mapInArrow(run, f"id {kind}, n long, same binary, sketch array<long>, bits array<long>")
 
 
 def _full_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -87,47 +99,55 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, grams array<long>")
 
 
+def _overlap(held: Column, k: int, similarity: float) -> Column:
+    """Retained values that a document with ``held`` of them shares with any similar one."""
+    return F.least(F.ceil(held * F.lit(similarity) - 1e-9), F.lit(needed_overlap(k, similarity)))
+
+
 def _inverted_lists(reps: DataFrame, k: int, similarity: float) -> DataFrame:
-    """``(value, id, n)``: each document under the rarest values of its sketch."""
-    values = reps.select("id", "n", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
+    """``(value, id)``: each document under the rarest values of its sketch."""
+    values = reps.select("id", F.size("sketch").alias("held"), F.explode("sketch").alias("value"))
     common = values.groupBy("value").count().where("count > 1")
-    known = values.join(common, "value").groupBy("id", "n", "held").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
-    overlap = F.least(F.ceil(F.col("held") * F.lit(similarity) - 1e-9), F.lit(needed_overlap(k, similarity)))
+    known = values.join(common, "value").groupBy("id", "held").agg(F.sort_array(F.collect_list(F.struct("count", "value"))).alias("shared"))
     # Values that only this document has count as filed, and need no list.
-    room = F.greatest(F.col("held") - overlap + 1 - (F.col("held") - F.size("shared")), F.lit(0)).cast("int")
-    return known.select("id", "n", F.explode(F.slice("shared", F.lit(1), room)).alias("x")).select("x.value", "id", "n")
+    room = F.greatest(F.size("shared") - _overlap(F.col("held"), k, similarity) + 1, F.lit(0)).cast("int")
+    return known.select("id", F.explode(F.slice("shared", F.lit(1), room)).alias("x")).select("x.value", "id")
+
+
+def _unsigned(value: Column) -> Column:
+    """Order-preserving shift of an unsigned 64-bit hash kept as a long."""
+    return value.bitwiseXOR(F.lit(-(2**63)))
 
 
-def _confirmed(pairs: DataFrame, reps: DataFrame, docs: DataFrame, width: int, k: int, similarity: Fraction, tables: RunTables) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    least = float(similarity) - 5 * sqrt(float(similarity * (1 - similarity)) / k)
+def _likely(pairs: DataFrame, reps: DataFrame, k: int, similarity: float) -> DataFrame:
+    """The pairs ``(a, b)`` that may be similar enough, by the sketch of their union."""
+    least = similarity - 5 * sqrt(similarity * (1 - similarity) / k)
     side = lambda x: reps.select(F.col("id").alias(x), F.col("sketch").alias(f"s{x}"))
     union = F.slice(F.array_sort(F.transform(F.array_union("sa", "sb"), _unsigned)), 1, k)
     both = F.transform(F.array_intersect("sa", "sb"), _unsigned)
-    likely = tables.store(
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(F.size(F.array_intersect(union, both)) >= F.size(union) * F.lit(least))
-        .select("a", "b")
-    )
-    wanted = likely.select(F.col("a").alias("id")).unionByName(likely.select(F.col("b").alias("id"))).distinct()
-    sets = tables.store(_full_sets(docs.join(tables.store(wanted), "id", "left_semi"), width))
-    full = lambda x: sets.select(F.col("id").alias(x), F.col("grams").alias(f"g{x}"))
-    shared = F.size(F.array_intersect("ga", "gb")).cast("long")
-    joint = F.size("ga") + F.size("gb") - shared
-    out = tables.store(
-        likely.join(full("a"), "a").join(full("b"), "b").where(shared * similarity.denominator >= joint * similarity.numerator).select("a", "b")
-    )
-    tables.drop(sets)
-    return out
+    joined = pairs.join(side("a"), "a").join(side("b"), "b")
+    return joined.where(F.size(F.array_intersect(union, both)) >= F.size(union) * F.lit(least)).select("a", "b")
 
 
-def _unsigned(value):
-    """Order-preserving shift of an unsigned 64-bit hash kept as a long."""
-    return value.bitwiseXOR(F.lit(-(2**63)))
+def _linked(similarity: Fraction):
+    """Links between the full sets of one group of documents, each to the
+    smallest id that it reaches within the group."""
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("id").sort_values("id", ignore_index=True)
+        shared = shared_counts(list(rows["grams"]))
+        sizes = np.diag(shared)
+        joint = sizes[:, None] + sizes - shared
+        a, b = np.nonzero(np.triu(shared * similarity.denominator >= joint * similarity.numerator, 1))
+        root = smallest_linked(a, b, len(rows))
+        ids, has = rows["id"].to_numpy(), root != np.arange(len(rows))
+        return pd.DataFrame({"a": ids[root[has]], "b": ids[has]})
+
+    return run
 
 
 def near_duplicates(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, similarity: float = 0.8, k: int = 32
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, similarity: float = 0.8, k: int = 32, block_rows: int = 400, block_shingles: int = 400_000
 ) -> DataFrame:
     """Groups of documents whose sets of ``width``-word shingles have a Jaccard
     similarity of ``similarity`` or more, directly or through others.
@@ -138,39 +158,60 @@ def near_duplicates(
     group.  Documents with equal sets are compared once.  Ids must be unique
     and not null; other columns are ignored, whatever their names.
 
-    Documents are first linked to one member of each list they are filed in.
-    Only lists whose members are still apart are then compared in full, so a
-    large group of copies costs a number of pairs in proportion to its size.
+    Each document is first estimated against two members of every list it is
+    filed in; those that may be similar form a family.  Families are compared
+    in full, in blocks of about ``block_rows`` documents and ``block_shingles``
+    shingles, and only the links that hold a group together leave a block.
+    Members of different families that share a list are estimated pair by pair.
     """
     spark = prepare_workers(documents.sparkSession)
     tables, exact = RunTables(spark, "near-duplicates"), Fraction(str(similarity))
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = tables.store(_sketches(docs, width, k))
-    classes = tables.store(
-        described.where("n > 0").groupBy("same").agg(F.min("id").alias("id"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"))
-    )
+    held = [F.any_value(c).alias(c) for c in ("n", "sketch", "bits")]
+    classes = tables.store(described.where("n > 0").groupBy("same").agg(F.min("id").alias("id"), *held))
     reps = classes.select("id", "n", "sketch")
     filed = tables.store(_inverted_lists(reps, k, similarity))
 
-    centres = tables.store(filed.groupBy("value").agg(F.min("id").alias("b"), F.max("id").alias("c"), F.count(F.lit(1)).alias("size")).where("size > 1"))
+    centres = tables.store(filed.groupBy("value").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x != y"))
     near = filed.join(centres, "value")
-    to = lambda x: near.where(f"id != {x}").select(F.least("id", x).alias("a"), F.greatest("id", x).alias("b"))
-    first = _confirmed(to("b").unionByName(to("c")).distinct(), reps, docs, width, k, exact, tables)
-    groups = tables.store(connected_components(first, "a", "b"))
+    to = lambda c: near.where(f"id != {c}").select(F.least("id", c).alias("a"), F.greatest("id", c).alias("b"))
+    families = tables.store(connected_components(_likely(to("x").unionByName(to("y")).distinct(), reps, k, similarity), "a", "b"))
 
-    placed = near.select("value", "id", "n").join(groups, F.col("id") == F.col("node"), "left").select("value", "id", "n", F.coalesce("component", "id").alias("component"))
-    placed = tables.store(placed)
-    apart = placed.groupBy("value").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("value")
+    placed = near.select("value", "id").join(classes.select("id", "n", "bits"), "id").join(families, F.col("id") == F.col("node"), "left")
+    placed = tables.store(placed.select("value", "id", "n", "bits", F.coalesce("component", "id").alias("family")))
+    apart = placed.groupBy("value").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x != y").select("value")
     apart = tables.store(placed.join(apart, "value"))
-    other = apart.select("value", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "component")))
+    other = apart.select("value", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "bits", "family")))
     fits = (F.col("n") >= F.col("n_b") * F.lit(similarity)) & (F.col("n_b") >= F.col("n") * F.lit(similarity))
-    rest = apart.join(other, "value").where((F.col("component") < F.col("component_b")) & fits)
-    second = _confirmed(rest.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct(), reps, docs, width, k, exact, tables)
+    common = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseAND(F.get("bits_b", F.lit(i)))) for i in range(MAP))
+    # Values can fall on the same bit, so fewer bits than shared values are asked for.
+    enough = common >= F.floor(_overlap(F.least("n", "n_b", F.lit(k)), k, similarity) * 0.6)
+    strangers = apart.join(other, (apart["value"] == other["value"]) & (F.col("family") < F.col("family_b")) & fits & enough)
+    strangers = tables.store(_likely(strangers.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct(), reps, k, similarity))
+
+    sized = families.join(classes.select("id", "n"), F.col("node") == F.col("id")).select("id", "n", F.col("component").alias("family"))
+    pairs = strangers.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    wanted = tables.store(sized.select("id").unionByName(pairs.select("id")).distinct())
+    # The list grows with the corpus, so it is never broadcast.
+    sets = tables.store(_full_sets(docs.join(wanted.hint("merge"), "id", "left_semi"), width))
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / block_rows), F.ceil(F.sum("n") / block_shingles))
+    families = tables.store(sized.groupBy("family").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("size")))
+    # Small families share a block: whatever links there is a link all the same.
+    shelves = F.lit(1 + (families.where("blocks = 1").agg(F.sum("size")).first()[0] or 0) // (block_rows // 2))
+    shelf = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), shelves)).otherwise(-1)
+    kind = docs.schema["id"].dataType.simpleString()
+    member = block_pairs(sized.join(families, "family").select("id", "blocks", "family"), "id", "blocks")
+    member = member.select("id", "low", "high", shelf.alias("shelf"), F.when(F.col("blocks") > 1, F.col("family")).alias("large"))
+    within = member.join(sets, "id").groupBy("shelf", "large", "low", "high").applyInPandas(_linked(exact), f"a {kind}, b {kind}")
+    full = lambda x: sets.select(F.col("id").alias(x), F.col("grams").alias(f"g{x}"))
+    shared = F.size(F.array_intersect("ga", "gb")).cast("long")
+    joint = F.size("ga") + F.size("gb") - shared
+    between = strangers.join(full("a"), "a").join(full("b"), "b").where(shared * exact.denominator >= joint * exact.numerator).select("a", "b")
 
-    links = first.unionByName(second)
-    found = tables.store(connected_components(links, "a", "b"))
+    found = tables.store(connected_components(within.unionByName(between), "a", "b"))
     named = tables.store(classes.select("same", "id").join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("component")))
-    tables.drop(filed, centres, placed, apart)
+    tables.drop(filed, centres, placed, apart, sets)
     own = F.when(F.col("n") > 0, F.col("same")).otherwise(F.encode(F.col("id").cast("string"), "utf-8"))
     out = described.select("id", "n", own.alias("same")).join(named, "same", "left")
     component = F.coalesce("component", "id")
