@@ -22,8 +22,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without the copies; the ids to drop are the shorter list."""
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the copies.  Their list grows with the corpus, so it is
+    never broadcast."""
+    return docs.join(groups.where("not kept").select("doc_id").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -97,6 +97,6 @@ def in_mixed_order(documents: DataFrame, weights: DataFrame, id_col: str = "doc_
     """All rows and columns of ``documents`` in the order of :func:`mix`: written
     to files, they are read one after the other in the mixed order."""
     places = mix(documents, weights, id_col, source_col, **options).select(F.col(id_col).alias("_id"), F.col("position").alias("_position"), F.col("place").alias("_place"))
-    joined = documents.join(places, F.col(id_col) == F.col("_id"))
+    joined = documents.join(places.hint("merge"), F.col(id_col) == F.col("_id"))
     order = ["_position", "_place"]
     return joined.repartitionByRange(*order).sortWithinPartitions(*order).select(*(f"`{c}`" for c in documents.columns))
