@@ -30,13 +30,14 @@ def _describe(words: list[str]) -> np.ndarray:
     a few numbers hashed from its ending."""
     rows = []
     for word in words:
-        n = len(word)
-        letters = sum(map(str.isalpha, word))
-        inner = word.rstrip(MARKS)
+        n, inner = len(word) or 1, word.rstrip(MARKS)
+        if inner.isalpha():
+            letters, digits, odd = len(inner), 0, 0
+        else:
+            letters, digits, odd = sum(map(str.isalpha, word)), sum(map(str.isdigit, word)), sum(not c.isalnum() for c in inner)
         row = [
-            min(n, 30) / 10, letters / n if n else 0, letters == 0, letters > 1 and word.upper() == word, word[:1].isupper(),
-            sum(map(str.isdigit, word)) / n if n else 0, len(inner) < n, n - len(inner) > 1,
-            sum(not c.isalnum() for c in inner) / n if n else 0, n > 25,
+            min(n, 30) / 10, letters / n, letters == 0, letters > 1 and word.isupper(), word[:1].isupper(),
+            digits / n, len(inner) < len(word), len(word) - len(inner) > 1, odd / n, n > 25,
         ]
         code = hash_ending(inner)
         rows.append(row + [1.0 if code >> i & 1 else -1.0 for i in range(HASHED)])

@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 
 #: How the vocabulary cuts text into words before it merges characters.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Characters that end a word in Python but not in the vocabulary's own rule, or whose lower case depends on what follows.
-UNUSUAL = regex.compile("[\x1c-\x1fΣ]|<\\|")
+#: Characters that end a word in Python but not in the vocabulary's own rule, or whose lower case depends on what follows, and the start of special tokens.
+UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
 
 
 class WordTokenizer:
@@ -21,7 +21,7 @@ class WordTokenizer:
     looked up.  Results equal those of the tokenizer file on the whole text,
     without special tokens added."""
 
-    def __init__(self, path: str, limit: int = 1_500_000):
+    def __init__(self, path: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer, self._limit = Tokenizer.from_file(path), limit
         vocabulary = self._tokenizer.get_vocab()
@@ -46,7 +46,7 @@ class WordTokenizer:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        cut = [None if UNUSUAL.search(text) else text.split() for text in texts]
+        cut = [None if any(u in text for u in UNUSUAL) else text.split() for text in texts]
         new = {w for words in cut if words for w in words if w not in self._chunks}
         if len(self._chunks) + len(new) > self._limit:
             self._chunks.clear()

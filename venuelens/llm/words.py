@@ -15,7 +15,7 @@ class WordTable:
     The table is emptied once it holds ``limit`` words, so its memory stays
     bounded however many different words a corpus has."""
 
-    def __init__(self, describe: Callable[[list], np.ndarray], limit: int = 600_000):
+    def __init__(self, describe: Callable[[list], np.ndarray], limit: int = 300_000):
         self._describe, self._limit = describe, limit
         self._ids: dict = {}
         self._rows: np.ndarray | None = None
