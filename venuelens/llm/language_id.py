@@ -32,6 +32,8 @@ def _log_shares(tallies: list[Counter], smoothing: float) -> dict[str, np.ndarra
     """Log share of each key within each language, smoothed for keys that a
     language lacks."""
     keys = sorted(set().union(*tallies))
+    if not keys:
+        return {}
     counts = np.array([[t[k] for t in tallies] for k in keys], float).reshape(-1, len(tallies))
     shares = np.log((counts + smoothing) / (counts.sum(0) + smoothing * (len(keys) + 1)))
     return dict(zip(keys, shares.astype(np.float32)))

@@ -119,9 +119,9 @@ def _unsigned(value: Column) -> Column:
     return value.bitwiseXOR(F.lit(-(2**63)))
 
 
-def _likely(pairs: DataFrame, reps: DataFrame, k: int, similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` that may be similar enough, by the sketch of their union."""
-    least = similarity - 5 * sqrt(similarity * (1 - similarity) / k)
+def _likely(pairs: DataFrame, reps: DataFrame, k: int, least: float) -> DataFrame:
+    """The pairs ``(a, b)`` with an estimated similarity of ``least`` or more, by
+    the sketch of their union."""
     side = lambda x: reps.select(F.col("id").alias(x), F.col("sketch").alias(f"s{x}"))
     union = F.slice(F.array_sort(F.transform(F.array_union("sa", "sb"), _unsigned)), 1, k)
     both = F.transform(F.array_intersect("sa", "sb"), _unsigned)
@@ -176,7 +176,9 @@ def near_duplicates(
     centres = tables.store(filed.groupBy("value").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x != y"))
     near = filed.join(centres, "value")
     to = lambda c: near.where(f"id != {c}").select(F.least("id", c).alias("a"), F.greatest("id", c).alias("b"))
-    families = tables.store(connected_components(_likely(to("x").unionByName(to("y")).distinct(), reps, k, similarity), "a", "b"))
+    least = similarity - 5 * sqrt(similarity * (1 - similarity) / k)  # the estimate of a link is hardly ever lower
+    # Families may be wider than links: comparing inside them is cheap, pairing across them is not.
+    families = tables.store(connected_components(_likely(to("x").unionByName(to("y")).distinct(), reps, k, least / 3), "a", "b"))
 
     placed = near.select("value", "id").join(classes.select("id", "n", "bits"), "id").join(families, F.col("id") == F.col("node"), "left")
     placed = tables.store(placed.select("value", "id", "n", "bits", F.coalesce("component", "id").alias("family")))
@@ -188,7 +190,7 @@ def near_duplicates(
     # Values can fall on the same bit, so fewer bits than shared values are asked for.
     enough = common >= F.floor(_overlap(F.least("n", "n_b", F.lit(k)), k, similarity) * 0.6)
     strangers = apart.join(other, (apart["value"] == other["value"]) & (F.col("family") < F.col("family_b")) & fits & enough)
-    strangers = tables.store(_likely(strangers.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct(), reps, k, similarity))
+    strangers = tables.store(_likely(strangers.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct(), reps, k, least))
 
     sized = families.join(classes.select("id", "n"), F.col("node") == F.col("id")).select("id", "n", F.col("component").alias("family"))
     pairs = strangers.select("a", "b", F.explode(F.array("a", "b")).alias("id"))

@@ -10,18 +10,20 @@ import numpy as np
 import regex
 from tokenizers import Tokenizer
 
+from venuelens.llm.words import WordCache
+
 #: How the vocabulary cuts text into words before it merges characters.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Characters that end a word in Python but not in the vocabulary's own rule, or whose lower case depends on what follows, and the start of special tokens.
 UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
 
 
-class WordTokenizer:
+class WordTokenizer(WordCache):
     """Tokenizes texts whose words repeat: a word is merged once and then
     looked up.  Results equal those of the tokenizer file on the whole text,
     without special tokens added."""
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 700_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer, self._limit = Tokenizer.from_file(path), limit
         vocabulary = self._tokenizer.get_vocab()
@@ -34,7 +36,7 @@ class WordTokenizer:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn_words(self, words: list[str]) -> None:
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
         ends = (np.flatnonzero(self._ends[ids]) + 1) * 4
         if len(ends) != len(words):
             self._words.update((w, self._whole(w)) for w in words)
@@ -44,13 +46,17 @@ class WordTokenizer:
             self._words[word] = data[start:end]
             start = end
 
+    def forget(self) -> None:
+        self._chunks.clear()
+        self._words.clear()
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
+        self.take_over()
         cut = [None if any(u in text for u in UNUSUAL) else text.split() for text in texts]
         new = {w for words in cut if words for w in words if w not in self._chunks}
         if len(self._chunks) + len(new) > self._limit:
-            self._chunks.clear()
-            self._words.clear()
+            self.forget()
             new = {w for words in cut if words for w in words}
         if new:
             parts = [WORD.findall(c if c.isascii() else unicodedata.normalize("NFC", c)) for c in (x.lower() for x in new)]

@@ -8,7 +8,24 @@ import numpy as np
 import pyarrow as pa
 
 
-class WordTable:
+class WordCache:
+    """What a worker process remembers about words.  Only the cache in use keeps
+    its content, so a worker that runs one step after another does not pile
+    them up."""
+
+    _active: WordCache | None = None
+
+    def take_over(self) -> None:
+        if WordCache._active is not self:
+            if WordCache._active is not None:
+                WordCache._active.forget()
+            WordCache._active = self
+
+    def forget(self) -> None:
+        raise NotImplementedError
+
+
+class WordTable(WordCache):
     """One row of numbers per distinct word, computed when a word is first met.
 
     ``describe`` turns a list of new words into a matrix with one row each.
@@ -20,8 +37,13 @@ class WordTable:
         self._ids: dict = {}
         self._rows: np.ndarray | None = None
 
+    def forget(self) -> None:
+        self._ids.clear()
+        self._rows = None
+
     def __call__(self, words: list) -> np.ndarray:
         """The row of every word of ``words``, in order."""
+        self.take_over()
         ids = self._ids
         new = [w for w in dict.fromkeys(words) if w not in ids]
         if new:
