@@ -3,20 +3,21 @@
 Spatial matching never compares every listing with every cell.  Points are
 put on a latitude/longitude tile grid; a disc is matched only against the
 tiles its bounding box touches (an equi-join on the tile key), then filtered
-by exact haversine distance.  Nearest-neighbour search grows the ring of
-tiles around each query until the k-th candidate is provably nearer than
-anything outside the ring, so results are exact.
+by exact haversine distance.  Nearest-neighbour search meets only the tiles
+that can hold one of the k nearest points, so results are exact.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuelens.functions.components import connected_components
 from venuelens.functions.geo import EARTH_RADIUS_M, QUADRANT_SIGNS, degrees_lat, degrees_lng, haversine_m
-from venuelens.sources.sinks import cut_lineage
+from venuelens.sources.runtables import RunTables
 
 # Metres per degree of latitude on the haversine sphere.
 M_PER_DEG = EARTH_RADIUS_M * math.pi / 180.0
@@ -81,16 +82,19 @@ def discs_covering(points: DataFrame, discs: DataFrame, disc_key: str, radius_co
     """(point, disc) pairs with the point inside the disc (distance <= radius).
 
     Each disc is expanded to the tiles of its bounding box; points meet discs
-    by an equi-join on the tile, then exact distance decides."""
+    by an equi-join on the tile, then exact distance decides.  Tiles close up
+    at the 180 degree line."""
     tile_deg, cos_min = grid_size(points, discs, radius_col)
+    around = max(1, int(360 / tile_deg))
+    column = lambda lng: F.floor((lng + 180) * F.lit(around / 360.0)).cast("long")
     lat_span = F.col(radius_col) / F.lit(M_PER_DEG)
     lng_span = F.col(radius_col) / F.lit(M_PER_DEG * cos_min)
     d = discs.select(
         disc_key, F.col("latitude").alias("d_lat"), F.col("longitude").alias("d_lng"), F.col(radius_col).alias("d_r"),
         F.explode(F.sequence(_tile(F.col("latitude") - lat_span, tile_deg), _tile(F.col("latitude") + lat_span, tile_deg))).alias("ty"),
-        F.sequence(_tile(F.col("longitude") - lng_span, tile_deg), _tile(F.col("longitude") + lng_span, tile_deg)).alias("txs"),
-    ).select("*", F.explode("txs").alias("tx")).drop("txs")
-    p = points.withColumn("ty", _tile(F.col("latitude"), tile_deg)).withColumn("tx", _tile(F.col("longitude"), tile_deg))
+        F.sequence(column(F.col("longitude") - lng_span), column(F.col("longitude") + lng_span)).alias("txs"),
+    ).select("*", F.explode(F.array_distinct(F.transform("txs", lambda x: F.pmod(x, F.lit(around))))).alias("tx")).drop("txs")
+    p = points.withColumn("ty", _tile(F.col("latitude"), tile_deg)).withColumn("tx", F.pmod(column(F.col("longitude")), F.lit(around)))
     joined = p.join(d, ["ty", "tx"])
     dist = haversine_m(F.col("latitude"), F.col("longitude"), F.col("d_lat"), F.col("d_lng"))
     return joined.withColumn("distance_m", dist).where(F.col("distance_m") <= F.col("d_r")).drop("ty", "tx")
@@ -108,62 +112,45 @@ def listings_per_cell(cells: DataFrame, listings: DataFrame, depth_limit: int =
     return out.withColumn("over_limit", F.col("listings") > depth_limit)
 
 
-def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: int, start_tile_deg: float | None = None, max_rounds: int = 24) -> DataFrame:
-    """The ``k`` nearest points of every query by haversine distance, ranked
-    1..k (ties by point key); fewer points give fewer rows.  Exact.
+def _edges(points: DataFrame, column: str, parts: int) -> list[float]:
+    """Inner edges that cut ``column`` into parts of about equal size."""
+    found = points.agg(F.percentile_approx(column, [i / parts for i in range(1, parts)], 10_000)).first()[0]
+    return sorted(set(found or []))
+
 
-    Round n searches the (2m+1) x (2m+1) tiles around each unresolved query
-    (m doubling each round).  A query is resolved once it has k candidates
-    and its k-th distance is below the distance to anything outside the
-    searched block, or once the block spans the whole point set.
+def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: int, bands: int = 48) -> DataFrame:
+    """The ``k`` nearest points of every query by haversine distance, ranked
+    1..k (ties by point key); fewer points give fewer rows.  Exact at any
+    distance.
+
+    Points are cut into at most ``bands`` x ``bands`` tiles of about equal size.
+    Each tile is summarised by a centre, the distance of its farthest point
+    from there and its number of points.  From these every query knows a
+    distance within which k points must lie, and only meets the tiles that
+    reach into it.
     """
     spark = queries.sparkSession
-    if start_tile_deg is None:
-        # Tiles sized so that, on average, about k points fall in one tile.
-        ext = points.agg(
-            F.count(F.lit(1)), F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")
-        ).first()
-        n = ext[0] or 0
-        area = ((ext[2] or 0.0) - (ext[1] or 0.0)) * ((ext[4] or 0.0) - (ext[3] or 0.0)) if n else 0.0
-        start_tile_deg = min(max(math.sqrt(area * k / n) if n and area > 0 else 0.02, 1e-3), 1.0)
-    tile = start_tile_deg
-    lat_max = points.agg(F.max(F.abs("latitude"))).first()[0] or 0.0
-    q_lat_max = queries.agg(F.max(F.abs("latitude"))).first()[0] or 0.0
-    cos_min = max(math.cos(math.radians(min(max(lat_max, q_lat_max) + 1.0, 89.0))), 0.01)
-    pts = points.select(F.col(p_key).alias("__p"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lng"))
-    pts = pts.withColumn("ty", _tile(F.col("p_lat"), tile)).withColumn("tx", _tile(F.col("p_lng"), tile))
-    span = pts.agg(F.min("ty"), F.max("ty"), F.min("tx"), F.max("tx")).first()
-    if span[0] is None:
-        return spark.createDataFrame([], f"{q_key} {queries.schema[q_key].dataType.simpleString()}, rank bigint, {p_key} {points.schema[p_key].dataType.simpleString()}, distance_m double")
-    extent = max(span[1] - span[0], span[3] - span[2]) + 1
+    tables = RunTables(spark, "nearest")
+    pts = tables.store(points.select(F.col(p_key).alias("__p"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lng")).where("p_lat is not null and p_lng is not null"))
+    edges = {c: _edges(pts, c, bands) for c in ("p_lat", "p_lng")}
+    part = lambda c: F.size(F.filter(F.lit(edges[c]), lambda e: e <= F.col(c))) if edges[c] else F.lit(0)
+    tiled = pts.withColumn("tile", (part("p_lat") * bands + part("p_lng")).cast("int"))
+    centres = tiled.groupBy("tile").agg(F.avg("p_lat").alias("c_lat"), F.avg("p_lng").alias("c_lng"))
+    far = F.max(haversine_m(F.col("p_lat"), F.col("p_lng"), F.col("c_lat"), F.col("c_lng")))
+    tiles = tiled.join(F.broadcast(centres), "tile").groupBy("tile", "c_lat", "c_lng").agg(far.alias("reach"), F.count(F.lit(1)).alias("n"))
+    known = json.dumps([r.asDict() for r in tiles.collect()])  # at most bands x bands rows
     todo = queries.select(F.col(q_key).alias("__q"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lng"))
-    todo = todo.withColumn("qy", _tile(F.col("q_lat"), tile)).withColumn("qx", _tile(F.col("q_lng"), tile))
-    done_parts = []
-    m = 1
-    for _ in range(max_rounds):
-        offs = F.sequence(F.lit(-m), F.lit(m))
-        probe = todo.select("*", F.explode(offs).alias("dy")).select("*", F.explode(offs).alias("dx"))
-        probe = probe.withColumn("ty", F.col("qy") + F.col("dy")).withColumn("tx", F.col("qx") + F.col("dx")).drop("dy", "dx")
-        cand = probe.join(pts, ["ty", "tx"]).withColumn(
-            "distance_m", haversine_m(F.col("q_lat"), F.col("q_lng"), F.col("p_lat"), F.col("p_lng"))
-        )
-        w = Window.partitionBy("__q").orderBy(F.col("distance_m").asc(), F.col("__p").asc())
-        top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        # Anything outside the searched block is at least m tiles away.
-        safe = F.lit(m * tile * M_PER_DEG * cos_min * 0.999)
-        kth = top.groupBy("__q").agg(F.count(F.lit(1)).alias("n"), F.max("distance_m").alias("kth"))
-        final = m >= extent
-        ok = kth.where(F.lit(final) | ((F.col("n") >= k) & (F.col("kth") < safe))).select("__q")
-        resolved = cut_lineage(top.join(ok, "__q", "left_semi").select("__q", "rank", "__p", "distance_m"))
-        done_parts.append(resolved)
-        todo = cut_lineage(todo.join(resolved.select("__q").distinct(), "__q", "left_anti"))
-        if final or todo.limit(1).count() == 0:
-            break
-        m *= 2
-    out = done_parts[0]
-    for part in done_parts[1:]:
-        out = out.unionByName(part)
-    return out.select(F.col("__q").alias(q_key), F.col("rank").cast("long"), F.col("__p").alias(p_key), "distance_m")
+    listed = F.from_json(F.lit(known), "array<struct<tile:int,c_lat:double,c_lng:double,reach:double,n:bigint>>")
+    away = lambda t: haversine_m(F.col("q_lat"), F.col("q_lng"), t["c_lat"], t["c_lng"])
+    bounds = F.transform(listed, lambda t: F.struct((away(t) + t["reach"]).alias("most"), (away(t) - t["reach"]).alias("least"), t["tile"].alias("tile"), t["n"].alias("n")))
+    start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(float("inf")).cast("double").alias("within"))
+    reached = lambda s, t: F.struct((s["n"] + t["n"]).alias("n"), F.when(s["n"] < k, t["most"]).otherwise(s["within"]).alias("within"))
+    todo = todo.withColumn("bounds", F.array_sort(bounds)).withColumn("within", F.aggregate("bounds", start, reached)["within"] + 1)
+    todo = todo.select("__q", "q_lat", "q_lng", F.explode(F.filter("bounds", lambda t: t["least"] <= F.col("within") + 1)["tile"]).alias("tile"))
+    pairs = todo.join(tiled, "tile").withColumn("distance_m", haversine_m(F.col("q_lat"), F.col("q_lng"), F.col("p_lat"), F.col("p_lng")))
+    w = Window.partitionBy("__q").orderBy(F.col("distance_m").asc(), F.col("__p").asc())
+    top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.select(F.col("__q").alias(q_key), F.col("rank").cast("long"), F.col("__p").alias(p_key), "distance_m")
 
 
 def nearest_listings(anchors: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:
@@ -191,14 +178,12 @@ def geo_grid_density(listings: DataFrame, step_deg: float = 0.01) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("listings"), F.avg("popularity_score").alias("avg_popularity"))
 
 
-def overlapping_cell_groups(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
+def overlapping_cell_groups(cells: DataFrame) -> DataFrame:
     """Connected components of overlapping cell discs (centre distance below
     the sum of radii).
 
-    Links come from a tile self-join; components from iterated min-label
-    propagation over the links, cut from their lineage every round and
-    stopped when no label changes.  group_id is the least cell_seq of the
-    component.
+    Links come from a tile self-join.  group_id is the least cell_seq of the
+    component, however long the chain of overlaps.
     """
     c = cells.select("cell_seq", "latitude", "longitude", "radius_m")
     tile_deg, cos_min = grid_size(c, c)
@@ -213,18 +198,8 @@ def overlapping_cell_groups(cells: DataFrame, max_rounds: int = 64) -> DataFrame
     links = pairs.where(
         haversine_m(F.col("latitude"), F.col("longitude"), F.col("b_lat"), F.col("b_lng")) < F.col("radius_m") + F.col("b_r")
     ).select(F.col("cell_seq").alias("a"), "b")
-    edges = cut_lineage(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    labels = cut_lineage(c.select(F.col("cell_seq").alias("a"), F.col("cell_seq").alias("label")))
-    for _ in range(max_rounds):
-        offered = edges.join(labels, "a").select(F.col("b").alias("a"), F.col("label").alias("offer"))
-        new = labels.join(offered.groupBy("a").agg(F.min("offer").alias("offer")), "a", "left").select(
-            "a", F.least("label", F.coalesce("offer", F.col("label"))).alias("label")
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "a").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    found = connected_components(links, "a", "b")
+    labels = c.join(found, F.col("cell_seq") == F.col("node"), "left").select(F.col("cell_seq").alias("a"), F.coalesce("component", "cell_seq").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("a").alias("cell_seq"), F.col("label").alias("group_id"), F.col("group_size").cast("long")

@@ -142,19 +142,19 @@ def closed_listings(raw: DataFrame, staged: DataFrame) -> DataFrame:
 def stale_listings(dim: DataFrame, raw: DataFrame, days: int = 365) -> DataFrame:
     """Dimension listings whose newest sighting is more than ``days`` days
     older than the newest sighting of any listing (or has no stamp)."""
-    latest = raw.agg(F.max("ingestion_timestamp")).first()[0]
+    latest = raw.agg(F.max(F.unix_micros("ingestion_timestamp"))).first()[0]
     d = dim.dropDuplicates(["id"]).select("id", "ingestion_timestamp")
     if latest is None:
         return d.where(F.col("ingestion_timestamp").isNull()).withColumn("days_stale", F.lit(None).cast("long"))
-    lag_us = F.unix_micros(utc(latest)) - F.unix_micros(F.col("ingestion_timestamp"))
+    lag_us = F.lit(latest) - F.unix_micros(F.col("ingestion_timestamp"))
     day_us = 86_400 * 1_000_000
     stale = d.where(F.col("ingestion_timestamp").isNull() | (lag_us > F.lit(days * day_us)))
     return stale.select("id", "ingestion_timestamp", F.floor(lag_us / F.lit(day_us)).cast("long").alias("days_stale"))
 
 
 def raw_null_profile(raw: DataFrame) -> DataFrame:
-    """NULL and empty counts of every raw column in one pass: '' for text,
-    [] for arrays and 0 for numbers and flags."""
+    """NULL and empty counts of every raw column in one pass: '' is empty for
+    text and [] for arrays; values of other types are never empty."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for name, typ in RAW_FIELDS:
         c = F.col(name)
@@ -162,12 +162,8 @@ def raw_null_profile(raw: DataFrame) -> DataFrame:
             empty = c == F.lit("")
         elif isinstance(typ, ArrayType):
             empty = F.size(c) == 0
-        elif name == "is_closed":
-            empty = c.cast("int") == 0
-        elif name == "ingestion_timestamp":
-            empty = F.unix_micros(c) == 0
         else:
-            empty = c == F.lit(0)
+            empty = F.lit(False)
         aggs += [F.count_if(c.isNull()).alias(f"n__{name}"), F.count_if(F.coalesce(empty, F.lit(False))).alias(f"e__{name}")]
     wide = raw.agg(*aggs)
     stack = ", ".join(f"'{n}', `n__{n}`, `e__{n}`" for n, _ in RAW_FIELDS)

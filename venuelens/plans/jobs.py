@@ -511,11 +511,18 @@ def closure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- streaming --------------------------------------------------------------
 
+def _arrivals(spark: SparkSession, base_dir: str, table: str) -> tuple[str, str]:
+    """Folder and file names under which the files of a table arrive, be it one
+    file or a folder of part files."""
+    path = os.path.join(base_dir, f"{table}.parquet")
+    return (path, "*.parquet") if sinks.is_folder(spark, path) else (base_dir, f"{table}.parquet")
+
+
 def stream_ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``base_dir``'s landed pages into a fresh raw append store."""
     run = sinks.new_run_dir(spark, "stream-ingest")
     return streaming_jobs.stream_ingest_pages(
-        spark, base_dir, "response_pages.parquet", [os.path.join(base_dir, "raw_listings.parquet")],
+        spark, *_arrivals(spark, base_dir, "response_pages"), [os.path.join(base_dir, "raw_listings.parquet")],
         os.path.join(run, "store"), os.path.join(run, "checkpoint"),
     )
 
@@ -524,7 +531,7 @@ def stream_latest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream ``base_dir``'s raw sightings into a keyed table of current listings."""
     run = sinks.new_run_dir(spark, "stream-latest")
     return streaming_jobs.stream_latest_listings(
-        spark, base_dir, "raw_listings.parquet", os.path.join(run, "current"), os.path.join(run, "checkpoint")
+        spark, *_arrivals(spark, base_dir, "raw_listings"), os.path.join(run, "current"), os.path.join(run, "checkpoint")
     )
 
 
@@ -532,7 +539,7 @@ def stream_fetch_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitor ``base_dir``'s request log as a stream."""
     run = sinks.new_run_dir(spark, "stream-status")
     return streaming_jobs.stream_fetch_status(
-        spark, base_dir, "response_pages.parquet", os.path.join(run, "status"), os.path.join(run, "checkpoint")
+        spark, *_arrivals(spark, base_dir, "response_pages"), os.path.join(run, "status"), os.path.join(run, "checkpoint")
     )
 
 

@@ -17,7 +17,9 @@ PAGE = ["run_id", "cell_seq", "page_offset"]
 
 
 def _is_object(body):
-    return F.ltrim(body).startswith("{")
+    """Whether the whole body parses as one JSON object; a reply that was cut
+    off does not."""
+    return F.ltrim(body).startswith("{") & F.try_parse_json(body).isNotNull()
 
 
 def usable_pages(pages: DataFrame, require_listings: bool = False) -> DataFrame:
