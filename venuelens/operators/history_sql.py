@@ -73,14 +73,14 @@ WITH n AS (SELECT count(*) AS rows FROM raw_listings),
 c AS (
   SELECT 'id' AS column_name, count(*) FILTER (WHERE id IS NULL) AS nulls, count(*) FILTER (WHERE id = '') AS empties FROM raw_listings
   UNION ALL SELECT 'name', count(*) FILTER (WHERE name IS NULL), count(*) FILTER (WHERE name = '') FROM raw_listings
-  UNION ALL SELECT 'rating', count(*) FILTER (WHERE rating IS NULL), count(*) FILTER (WHERE rating = 0) FROM raw_listings
-  UNION ALL SELECT 'review_count', count(*) FILTER (WHERE review_count IS NULL), count(*) FILTER (WHERE review_count = 0) FROM raw_listings
+  UNION ALL SELECT 'rating', count(*) FILTER (WHERE rating IS NULL), 0 FROM raw_listings
+  UNION ALL SELECT 'review_count', count(*) FILTER (WHERE review_count IS NULL), 0 FROM raw_listings
   UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL), count(*) FILTER (WHERE price = '') FROM raw_listings
   UNION ALL SELECT 'categories', count(*) FILTER (WHERE categories IS NULL), count(*) FILTER (WHERE categories = '') FROM raw_listings
-  UNION ALL SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL), count(*) FILTER (WHERE latitude = 0) FROM raw_listings
-  UNION ALL SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL), count(*) FILTER (WHERE longitude = 0) FROM raw_listings
-  UNION ALL SELECT 'ingestion_timestamp', count(*) FILTER (WHERE ingestion_timestamp IS NULL), count(*) FILTER (WHERE epoch_us(ingestion_timestamp) = 0) FROM raw_listings
-  UNION ALL SELECT 'is_closed', count(*) FILTER (WHERE is_closed IS NULL), count(*) FILTER (WHERE NOT is_closed) FROM raw_listings
+  UNION ALL SELECT 'latitude', count(*) FILTER (WHERE latitude IS NULL), 0 FROM raw_listings
+  UNION ALL SELECT 'longitude', count(*) FILTER (WHERE longitude IS NULL), 0 FROM raw_listings
+  UNION ALL SELECT 'ingestion_timestamp', count(*) FILTER (WHERE ingestion_timestamp IS NULL), 0 FROM raw_listings
+  UNION ALL SELECT 'is_closed', count(*) FILTER (WHERE is_closed IS NULL), 0 FROM raw_listings
   UNION ALL SELECT 'address1', count(*) FILTER (WHERE address1 IS NULL), count(*) FILTER (WHERE address1 = '') FROM raw_listings
   UNION ALL SELECT 'address2', count(*) FILTER (WHERE address2 IS NULL), count(*) FILTER (WHERE address2 = '') FROM raw_listings
   UNION ALL SELECT 'address3', count(*) FILTER (WHERE address3 IS NULL), count(*) FILTER (WHERE address3 = '') FROM raw_listings
@@ -90,7 +90,7 @@ c AS (
   UNION ALL SELECT 'country', count(*) FILTER (WHERE country IS NULL), count(*) FILTER (WHERE country = '') FROM raw_listings
   UNION ALL SELECT 'transactions', count(*) FILTER (WHERE transactions IS NULL), count(*) FILTER (WHERE len(transactions) = 0) FROM raw_listings
   UNION ALL SELECT 'business_hours', count(*) FILTER (WHERE business_hours IS NULL), count(*) FILTER (WHERE business_hours = '') FROM raw_listings
-  UNION ALL SELECT 'ingest_seq', count(*) FILTER (WHERE ingest_seq IS NULL), count(*) FILTER (WHERE ingest_seq = 0) FROM raw_listings)
+  UNION ALL SELECT 'ingest_seq', count(*) FILTER (WHERE ingest_seq IS NULL), 0 FROM raw_listings)
 SELECT column_name, nulls, empties, CASE WHEN n.rows > 0 THEN nulls / n.rows END AS share FROM c, n
 """
 
