@@ -18,6 +18,16 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 UNUSUAL = ("\x1c", "\x1d", "\x1e", "\x1f", "Σ", "<|")
 
 
+def _words(chunk: str) -> list[str]:
+    """The words of a text without white space; plain words, alone or before a
+    full stop or comma, need no pattern."""
+    if chunk.isalpha():
+        return [chunk]
+    if chunk[-1] in ".," and chunk[:-1].isalpha():
+        return [chunk[:-1], chunk[-1]]
+    return WORD.findall(chunk)
+
+
 class WordTokenizer(WordCache):
     """Tokenizes texts whose words repeat: a word is merged once and then
     looked up.  Results equal those of the tokenizer file on the whole text,
@@ -54,18 +64,19 @@ class WordTokenizer(WordCache):
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         self.take_over()
         cut = [None if any(u in text for u in UNUSUAL) else text.split() for text in texts]
-        new = {w for words in cut if words for w in words if w not in self._chunks}
+        met = set().union(*filter(None, cut))
+        new = met.difference(self._chunks)
         if len(self._chunks) + len(new) > self._limit:
             self.forget()
-            new = {w for words in cut if words for w in words}
+            new = met
         if new:
-            parts = [WORD.findall(c if c.isascii() else unicodedata.normalize("NFC", c)) for c in (x.lower() for x in new)]
+            parts = [_words(c if c.isascii() else unicodedata.normalize("NFC", c)) for c in (x.lower() for x in new)]
             unknown = list({w for p in parts for w in p if w not in self._words})
             if unknown:
                 self._learn_words(unknown)
             self._chunks.update((c, b"".join([self._words[w] for w in p])) for c, p in zip(new, parts))
         chunks = self._chunks
-        return [self._whole(text) if words is None else b"".join([chunks[w] for w in words]) for text, words in zip(texts, cut)]
+        return [self._whole(text) if words is None else b"".join(map(chunks.__getitem__, words)) for text, words in zip(texts, cut)]
 
 
 @lru_cache(maxsize=2)
