@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from venuelens.operators import ingest, quality
 from venuelens.plans import jobs, loading, refresh
-from venuelens.sources import sinks
+from venuelens.sources import rawstore, sinks
 from venuelens.sources.tables import read_table
 from venuelens.schemas import RAW_COLUMNS
 
@@ -19,7 +19,7 @@ def test_ingest_numbering_and_rerun(spark, sf_medium):
     pages = read_table(spark, sf_medium, "response_pages")
     raw_path = os.path.join(sf_medium, "raw_listings.parquet")
     run = sinks.new_run_dir(spark, "test-ingest")
-    first = loading.load_landed_runs(spark, pages, [raw_path], os.path.join(run, "raw"), os.path.join(run, "b1"))
+    first = loading.load_landed_runs(spark, pages, [raw_path], os.path.join(run, "raw"))
     batch = first.batch
     raw_max = ingest.max_ingest_seq(read_table(spark, sf_medium, "raw_listings"))
     seqs = batch.select("ingest_seq").toPandas().ingest_seq
@@ -29,9 +29,9 @@ def test_ingest_numbering_and_rerun(spark, sf_medium):
     assert batch.where(F.col("id").isNull()).count() == 0
     rejected = first.verdicts.where(~F.col("accepted")).select("run_id").collect()
     assert batch.join(spark.createDataFrame(rejected, "run_id bigint"), "run_id", "left_semi").count() == 0
-    again = loading.load_landed_runs(spark, pages, [raw_path], os.path.join(run, "raw"), os.path.join(run, "b2"))
+    again = loading.load_landed_runs(spark, pages, [raw_path], os.path.join(run, "raw"))
     assert again.batch.count() == 0
-    appended = spark.read.parquet(os.path.join(run, "raw"))
+    appended = rawstore.read_history(spark, [], os.path.join(run, "raw"))
     assert appended.count() == batch.count()
 
 

@@ -40,9 +40,7 @@ def test_stream_ingest_restarts_and_rolls_back(spark, sf_medium):
         spark.read.parquet(os.path.join(staged_in, f"part{i}")).write.parquet(os.path.join(live, f"part{i}"))
     # The source folder holds one sub-folder per arrival; stream its files.
     got = streaming.stream_ingest_pages(spark, live, "*.parquet", [raw_path], store, ckpt, max_files=1)
-    expected = loading.load_landed_runs(
-        spark, pages, [raw_path], os.path.join(run, "batch_raw"), os.path.join(run, "batch")
-    ).batch
+    expected = loading.load_landed_runs(spark, pages, [raw_path], os.path.join(run, "batch_raw")).batch
     assert _rows(got) == _rows(expected)
     seqs = got.select("ingest_seq").toPandas().ingest_seq
     assert seqs.is_unique and seqs.min() > ingest.max_ingest_seq(read_table(spark, sf_medium, "raw_listings"))

@@ -55,3 +55,15 @@ def rank_all(
         (F.col(_OFFSET) + (F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)) + 1).cast("long"),
     )
     return ranked.drop(_PID, _MID, _OFFSET)
+
+
+def running_total(df: DataFrame, keys: list[str], value: str, total_col: str) -> DataFrame:
+    """Add the sum of ``value`` over all rows up to and including this one, in
+    the order of ``keys`` (unique together), at any size: totals inside range
+    partitions, plus those of the partitions before."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tagged = cut_lineage(df.repartitionByRange(n, *keys)).withColumn(_PID, F.spark_partition_id())
+    before = F.sum("part").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1))
+    offsets = tagged.groupBy(_PID).agg(F.sum(value).alias("part")).select(_PID, F.coalesce(before, F.lit(0)).alias(_OFFSET))
+    inside = F.sum(value).over(Window.partitionBy(_PID).orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0))
+    return tagged.withColumn(total_col, inside).join(offsets, _PID).withColumn(total_col, F.col(total_col) + F.col(_OFFSET)).drop(_PID, _OFFSET)

@@ -200,7 +200,7 @@ def ingest_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     run = sinks.new_run_dir(spark, "ingest")
     result = loading.load_landed_runs(
         spark, _pages(spark, base_dir), [os.path.join(base_dir, "raw_listings.parquet")],
-        os.path.join(run, "raw_appended"), os.path.join(run, "batch"),
+        os.path.join(run, "raw_appended"),
     )
     return result.batch
 
@@ -477,7 +477,7 @@ def upsert_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     refresh.initial_build(spark, store, _raw(spark, base_dir), aliases)
     load = loading.load_landed_runs(
         spark, _pages(spark, base_dir), [os.path.join(base_dir, "raw_listings.parquet")],
-        os.path.join(store, "raw_appended"), os.path.join(store, "batch"),
+        os.path.join(store, "raw_appended"),
     )
     return refresh.upsert(spark, store, load.batch, aliases)
 

@@ -137,7 +137,7 @@ def gated_refresh(
     built and their checks are reported as skipped.
     """
     build_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    load = loading.load_landed_runs(spark, pages, snapshot_paths, append_dir, os.path.join(warehouse, "batches", build_id))
+    load = loading.load_landed_runs(spark, pages, snapshot_paths, append_dir)
     rejected = load.verdicts.where(~F.col("accepted")).count()
     lines = [_line("append", "rejected_runs", "response_pages", "", "warn", rejected)]
     history = rawstore.read_history(spark, snapshot_paths, append_dir)

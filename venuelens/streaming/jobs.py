@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from venuelens.operators import ingest, staging
+from venuelens.plans import loading
 from venuelens.schemas import FLAT_COLUMNS, PAGE_KEY, RAW, RAW_COLUMNS, RESPONSE_PAGES
 from venuelens.sources import rawstore, sinks
-from venuelens.sources.responses import flatten_payloads, unnest_pages, usable_pages
 from venuelens.session import prepare
 
 # Current listings are stored in this many hash buckets of id, so a batch
@@ -49,95 +49,31 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 # --- streaming load ---------------------------------------------------------
 
-def stream_seq(base: int) -> F.Column:
-    """Load order of a streamed row: unique, above ``base``, and increasing
-    with (run, cell, offset, pos).  Offsets are below 1000 and positions
-    below one page, so offset + pos fits three digits."""
-    return (
-        F.lit(base)
-        + ((F.col("run_id") * F.lit(10_000_000) + F.col("cell_seq")) * F.lit(1000) + F.col("page_offset") + F.col("pos") + 1)
-    ).cast("long")
-
-
-PAGE = ["run_id", "cell_seq", "page_offset"]
-INDEX_SCHEMA = "run_id bigint, cell_seq bigint, page_offset int, fetched_at timestamp"
-
-
-def ingest_batch(spark: SparkSession, batch: DataFrame, store: str, base_seq: int, append_dir: str) -> None:
-    """Apply one micro-batch of landed pages.
-
-    A page index keeps, per (run, cell, offset), the fetch time of the row
-    that currently counts (keys and times only, no bodies).  Only pages the
-    batch newly wins are parsed; their rows replace the page's earlier rows
-    in the run's output partition.  Each touched run is then assessed from its
-    stored ids alone: accepted runs are (re)appended to the raw history, and
-    a run a later row rejects is withdrawn from it.  Applying a batch twice
-    gives the same tables.
-    """
-    index_path = os.path.join(store, "page_index")
-    rows_path = os.path.join(store, "rows")
-    fresh = usable_pages(batch.select(*RESPONSE_PAGES.fieldNames()), require_listings=True)
-    runs = [r[0] for r in fresh.select("run_id").distinct().collect()]
-    if not runs:
-        return
-    index = _read_or_empty(spark, index_path, INDEX_SCHEMA).where(F.col("run_id").isin(runs))
-    known = index.select(*PAGE, F.col("fetched_at").alias("__known_at"))
-    winners = sinks.cut_lineage(
-        fresh.join(known, PAGE, "left").where(F.col("__known_at").isNull() | (F.col("fetched_at") > F.col("__known_at"))).drop("__known_at")
-    )
-    new_rows = flatten_payloads(unnest_pages(winners)).withColumn("ingest_seq", stream_seq(base_seq)).select(
-        *PAGE_KEY, *FLAT_COLUMNS, "ingest_seq"
-    )
-    won = winners.select(*PAGE)
-    old_rows = _read_or_empty(spark, rows_path, ROWS_SCHEMA).where(F.col("run_id").isin(runs))
-    rows = sinks.cut_lineage(old_rows.join(won, PAGE, "left_anti").unionByName(new_rows))
-    new_index = sinks.cut_lineage(index.join(won, PAGE, "left_anti").unionByName(winners.select(*PAGE, "fetched_at")))
-    _overwrite_partitions(rows, rows_path, "run_id")
-    _overwrite_partitions(new_index, index_path, "run_id")
-    verdict = ingest.run_verdicts(rows.select("run_id", "id"))
-    accepted = rows.join(verdict.where(F.col("accepted")).select("run_id"), "run_id", "left_semi")
-    if accepted.limit(1).count() > 0:
-        rawstore.append_runs(accepted, append_dir)
-    withdrawn = verdict.where(~F.col("accepted")).select("run_id")
-    if withdrawn.limit(1).count() > 0:
-        rawstore.withdraw_runs(withdrawn, append_dir)
-
-
-def accepted_output(spark: SparkSession, store: str) -> DataFrame:
-    """Stored rows of the runs without a keyless payload."""
-    rows = spark.read.schema(ROWS_SCHEMA).parquet(os.path.join(store, "rows"))
-    bad = rows.where(F.col("id").isNull()).select("run_id").distinct()
-    return rows.join(bad, "run_id", "left_anti").select(*PAGE_KEY, *FLAT_COLUMNS, "ingest_seq")
-
-
 def stream_ingest_pages(
     spark: SparkSession, pages_folder: str, pages_glob: str, raw_paths: list[str], store: str, checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
     """Load landed pages continuously until the available files are done;
-    returns the accepted rows as stored (the same rows a batch load gives)."""
+    returns the accepted rows as stored (the same rows a batch load gives).
+
+    Each micro-batch is one load of the append-only store, which skips pages
+    that it already holds, so a repeated micro-batch adds nothing."""
     base = ingest.max_ingest_seq(spark.read.schema(RAW).parquet(*raw_paths))
     append_dir = os.path.join(store, "raw_appended")
     source = stream_files(spark, pages_folder, pages_glob, RESPONSE_PAGES, max_files)
     query = (
-        source.writeStream.foreachBatch(lambda df, _id: ingest_batch(spark, df, store, base, append_dir))
+        source.writeStream.foreachBatch(lambda df, _id: loading.load_pages(spark, df, append_dir, base))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return accepted_output(spark, store)
+    return rawstore.appended_rows(spark, append_dir).select(*PAGE_KEY, *FLAT_COLUMNS, "ingest_seq")
 
 
 # --- newest listing per id --------------------------------------------------
 
 STATE_COLUMNS = RAW_COLUMNS + ["bucket"]
-ROWS_SCHEMA = StructType(
-    [RESPONSE_PAGES[c] for c in ("run_id", "cell_seq", "page_offset")]
-    + [StructField("pos", IntegerType())]
-    + [RAW[c] for c in FLAT_COLUMNS]
-    + [RAW["ingest_seq"]]
-)
 STATE_SCHEMA = StructType(RAW.fields + [StructField("bucket", IntegerType())])
 
 
