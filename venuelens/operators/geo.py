@@ -41,6 +41,17 @@ def subdivide_cells(anchors: DataFrame) -> DataFrame:
     )
 
 
+def refine_cells(cells: DataFrame, cut_off: DataFrame) -> DataFrame:
+    """The cell plan of the next sweep: ``cells`` as they are (part 0), but those
+    in ``cut_off`` (distinct cell_seq) split into four (parts 1 to 4: NE, NW, SE,
+    SW)."""
+    columns = ["cell_seq", "part", "latitude", "longitude", "radius_m"]
+    whole = cells.join(cut_off, "cell_seq", "left_anti").withColumn("part", F.lit(0))
+    split = subdivide_cells(cells.join(cut_off, "cell_seq", "left_semi").drop("anchor_id").withColumnRenamed("cell_seq", "anchor_id"))
+    split = split.drop("cell_seq").withColumnRenamed("anchor_id", "cell_seq").withColumn("part", F.col("quadrant") + 1)
+    return whole.select(columns).unionByName(split.select(columns))
+
+
 def cell_spacing(cells: DataFrame) -> DataFrame:
     """Haversine spacing of the four cell centres of each anchor (six pairs),
     and its ratio to twice the cell radius.  The pairs are formed inside each

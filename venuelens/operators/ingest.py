@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuelens.functions.ranking import rank_all
-from venuelens.schemas import FLAT_COLUMNS, KNOWN_PAYLOAD_KEYS, PAGE_KEY, RAW_COLUMNS
+from venuelens.schemas import KNOWN_PAYLOAD_KEYS
 from venuelens.sources.responses import flatten_payloads, unnest_pages, usable_pages
 
 # Deepest offset a walk may request, and the page size of the service.
@@ -20,38 +19,12 @@ def landed_rows(pages: DataFrame) -> DataFrame:
     return flatten_payloads(unnest_pages(usable_pages(pages, require_listings=True)))
 
 
-def run_verdicts(rows: DataFrame) -> DataFrame:
-    """Per run: payload count and how many payloads lack an id; a run with
-    any keyless payload is rejected whole."""
-    return rows.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("payloads"),
-        F.count_if(F.col("id").isNull()).alias("missing_ids"),
-    ).withColumn("accepted", F.col("missing_ids") == 0)
-
-
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """Rows of runs without a keyless payload."""
     bad = rows.where(F.col("id").isNull()).select("run_id").distinct()
     return rows.join(bad, "run_id", "left_anti")
 
 
-def with_ingest_seq(rows: DataFrame, above: int) -> DataFrame:
-    """Number rows above ``above`` in (run, cell, offset, pos) order, so the
-    load order of the new rows follows the walk and exceeds every stored
-    sighting."""
-    order = [F.col(c).asc() for c in PAGE_KEY]
-    ranked = rank_all(rows, order, "__n")
-    return ranked.withColumn("ingest_seq", (F.col("__n") + F.lit(above)).cast("long")).drop("__n")
-
-
-def ingest_rows(pages: DataFrame, max_stored_seq: int) -> DataFrame:
-    """Accepted landed rows in the raw layout plus the page key and a fresh
-    ``ingest_seq``."""
-    return with_ingest_seq(accepted_rows(landed_rows(pages)), max_stored_seq).select(
-        *PAGE_KEY, *FLAT_COLUMNS, "ingest_seq"
-    )
-
-
 def max_ingest_seq(raw: DataFrame) -> int:
     """Greatest stored ``ingest_seq`` (0 for an empty history); a single
     scalar read back to the driver."""
@@ -59,11 +32,6 @@ def max_ingest_seq(raw: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def raw_layout(rows: DataFrame) -> DataFrame:
-    """The 20 raw columns of ingested rows."""
-    return rows.select(*RAW_COLUMNS)
-
-
 def ingest_stats(pages: DataFrame) -> DataFrame:
     """Per run with a usable page: payloads fetched, distinct ids among them
     and payloads without id (0, 0, 0 for runs whose pages were empty)."""
@@ -160,6 +128,14 @@ def offset_cap(pages: DataFrame, max_offset: int = MAX_OFFSET, page_size: int =
     return per_run.select("run_id", checked.cast("int").alias("cap"), F.col("probes").cast("long"))
 
 
+def cut_off_cells(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Cells (distinct cell_seq) with a full page at the offset limit of a run:
+    more listings lie behind it."""
+    full = usable_pages(pages).where(F.size("parsed.businesses") >= page_size).select("run_id", "cell_seq", "page_offset")
+    at_limit = full.join(offset_cap(pages, page_size=page_size), "run_id").where(F.col("page_offset") == F.col("cap"))
+    return at_limit.select("cell_seq").distinct()
+
+
 def resume_fetch_plan(pages: DataFrame, max_offset: int = MAX_OFFSET, page_size: int = PAGE_SIZE) -> DataFrame:
     """For each unfinished cell walk of each run, the next page a restart must
     request.

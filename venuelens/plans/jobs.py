@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from venuelens.operators import closure, geo, history, ingest, marts, profiles, quality, saved, search, sketches, staging
 from venuelens.plans import loading, refresh
 from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS
-from venuelens.sources import responses, sinks
+from venuelens.sources import fetch, responses, sinks
 from venuelens.sources.tables import read_table
 from venuelens.streaming import jobs as streaming_jobs
 
@@ -246,6 +246,35 @@ def resume_fetch_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest.resume_fetch_plan(_pages(spark, base_dir))
 
 
+def fetch_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Walk every cell of every anchor page by page against the search service
+    kept in ``service_pages``, and land one log row per request."""
+    replies = fetch.recorded_replies(read_table(spark, base_dir, "service_pages"))
+    cells = geo.subdivide_cells(_anchors(spark, base_dir)).join(replies, "cell_seq", "left")
+    log = fetch.fetch_cells(cells, fetch.recorded_page, run_id=1, pause_s=0.0)
+    return sinks.replace_table(log, os.path.join(sinks.new_run_dir(spark, "fetch"), "response_pages"))
+
+
+def restart_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request only the pages that stopped runs lack, land and load the replies;
+    returns the usable pages that each run then holds."""
+    run = sinks.new_run_dir(spark, "restart")
+    log, service = _pages(spark, base_dir), read_table(spark, base_dir, "service_pages")
+    replies = fetch.restart_runs(log, fetch.recorded_replies(service), fetch.recorded_page, pause_s=0.0)
+    landed = sinks.replace_table(replies, os.path.join(run, "response_pages"))
+    loading.load_landed_runs(
+        spark, log.unionByName(landed), [os.path.join(base_dir, "raw_listings.parquet")], os.path.join(run, "raw_appended")
+    )
+    both = log.withColumn("restarted", F.lit(False)).unionByName(landed.withColumn("restarted", F.lit(True)))
+    listings = F.coalesce(F.size("parsed.businesses"), F.lit(0)).cast("long").alias("listings")
+    return responses.usable_pages(both).select("run_id", "cell_seq", "page_offset", listings, "restarted")
+
+
+def refine_cell_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next sweep's cells: those cut off by the offset limit are split."""
+    return geo.refine_cells(geo.subdivide_cells(_anchors(spark, base_dir)), ingest.cut_off_cells(_pages(spark, base_dir)))
+
+
 def approx_distinct_listings_per_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based distinct listing count per run, beside the payload count."""
     return ingest.approx_distinct_per_run(responses.unnest_responses(_pages(spark, base_dir)))
@@ -469,6 +498,21 @@ def gated_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+PUBLISHED_BEFORE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
+
+def search_published_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flagship search over the marts published at the start of 2026Q3,
+    while newer raw rows wait for their refresh."""
+    warehouse = sinks.new_run_dir(spark, "published")
+    build_dir = os.path.join(warehouse, "builds", "first")
+    history = _raw(spark, base_dir).where(F.col("ingestion_timestamp") < F.lit(PUBLISHED_BEFORE))
+    refresh.build_marts(history, _aliases(spark, base_dir), build_dir)
+    refresh.publish(spark, warehouse, build_dir)
+    dim, fct = (refresh.read_published(spark, warehouse, t) for t in ("dim_listings", "fct_hours"))
+    return search.result_columns(search.search_listings(dim, fct, **FLAGSHIP))
+
+
 def upsert_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the marts from the raw snapshot, then merge the accepted landed
     runs incrementally; returns the merged dimension with its change flag."""

@@ -56,6 +56,12 @@ def read_published(spark: SparkSession, warehouse: str, table: str) -> DataFrame
     return spark.read.parquet(os.path.join(loc, table))
 
 
+def build_marts(history: DataFrame, aliases: DataFrame, build_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Store the dimension, then the hours fact read from it, in ``build_dir``."""
+    dim = sinks.replace_table(marts.dim_listings(staging.stage_listings(history), aliases), os.path.join(build_dir, "dim_listings"))
+    return dim, sinks.replace_table(marts.fct_hours(dim), os.path.join(build_dir, "fct_hours"))
+
+
 def _line(stage, check, table, column, severity, failures):
     if failures is None:
         status = "skipped"
@@ -147,10 +153,7 @@ def gated_refresh(
         lines += [_line("mart", ch, t, col, sev, None) for ch, t, col, sev in MART_CHECKS]
     else:
         build_dir = os.path.join(warehouse, "builds", build_id)
-        dim = sinks.replace_table(
-            marts.dim_listings(staging.stage_listings(history), aliases), os.path.join(build_dir, "dim_listings")
-        )
-        hours = sinks.replace_table(marts.fct_hours(dim), os.path.join(build_dir, "fct_hours"))
+        dim, hours = build_marts(history, aliases, build_dir)
         mart_lines = mart_gate(dim, hours, known)
         lines += mart_lines
         if not any(l[6] == "fail" for l in mart_lines):
@@ -158,10 +161,11 @@ def gated_refresh(
     return spark.createDataFrame(lines, REPORT_SCHEMA)
 
 
-# Incremental store: state, dimension and hours are partitioned by a hash
-# bucket of the listing id, so a merge rewrites only the buckets its batch
-# touches.
+# Incremental store: state, dimension and hours carry a hash bucket of the
+# listing id.  A merge writes the buckets its batch touches as a new version of
+# all three tables; one appended log entry per bucket then makes it current.
 DEFAULT_BUCKETS = 64
+VERSIONS = "_versions"
 
 
 def _bucket(col: str, buckets: int):
@@ -197,55 +201,61 @@ def merge_batch(
     return state, new_dim.select(*DIM_COLUMNS, "changed"), new_hours.select(*HOURS_COLUMNS)
 
 
-def _write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> None:
-    (
-        df.withColumn("bucket", _bucket(key, buckets))
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+def _versions(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema("bucket int, version long, folder string").parquet(os.path.join(store, VERSIONS))
+
+
+def _write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame], touched: list[int], buckets: int) -> None:
+    """Store the given buckets of all tables, empty ones too, and make them
+    current together."""
+    folder = f"version-{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        key = "restaurant_id" if name == "fct_hours" else "id"
+        dealt = df.withColumn("bucket", _bucket(key, buckets)).repartitionByRange("bucket", key)
+        dealt.write.parquet(os.path.join(store, folder, name))
+    version = 1
+    if sinks.path_exists(spark, os.path.join(store, VERSIONS)):
+        version += _versions(spark, store).agg(F.max("version")).first()[0] or 0
+    log = spark.createDataFrame([(b, version, folder) for b in touched], "bucket int, version long, folder string")
+    sinks.append_table(log.coalesce(1), os.path.join(store, VERSIONS))
 
 
 def initial_build(spark: SparkSession, store: str, raw: DataFrame, aliases: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Full build of state, dimension and hours under ``store``, each
-    partitioned by id bucket; the dimension is written before the hours
-    fact is derived from it."""
+    """Full build of state, dimension and hours under ``store``; the dimension
+    is materialised before the hours fact is derived from it."""
     state = sinks.cut_lineage(current_state(raw))
-    _write_buckets(state, os.path.join(store, "state"), "id", buckets)
     dim = sinks.cut_lineage(marts.dim_listings(staging.clean_newest(state), aliases))
-    _write_buckets(dim, os.path.join(store, "dim_listings"), "id", buckets)
-    _write_buckets(marts.fct_hours(dim), os.path.join(store, "fct_hours"), "restaurant_id", buckets)
+    tables = {"state": state, "dim_listings": dim, "fct_hours": marts.fct_hours(dim)}
+    _write_version(spark, store, tables, list(range(buckets)), buckets)
 
 
-def read_store(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """A table of the incremental store without its bucket column."""
-    return spark.read.parquet(os.path.join(store, table)).drop("bucket")
+def read_store(spark: SparkSession, store: str, table: str, only: list[int] | None = None) -> DataFrame:
+    """A table of the incremental store: the current version of every bucket,
+    or of the buckets in ``only``."""
+    newest = _versions(spark, store).groupBy("bucket").agg(F.max_by("folder", "version").alias("folder"))
+    parts: dict[str, list[int]] = {}
+    for row in newest.collect():
+        if only is None or row["bucket"] in only:
+            parts.setdefault(row["folder"], []).append(row["bucket"])
+    found = [spark.read.parquet(os.path.join(store, f, table)).where(F.col("bucket").isin(b)) for f, b in sorted(parts.items())]
+    return rawstore.union_batches(*found).drop("bucket")
 
 
 def upsert(spark: SparkSession, store: str, batch: DataFrame, aliases: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge ``batch`` into the stored state, dimension and hours fact.
 
-    Only the buckets holding ids of the batch are read (partition pruning),
-    merged, materialised and written back in place with dynamic partition
-    overwrite; all other buckets are untouched.  Returns the whole merged
-    dimension with ``changed`` true for rows whose id is in the batch.
+    Only the buckets holding ids of the batch are read, merged and written, as
+    a new version; a listing that closed leaves its bucket, even when it was the
+    last one.  Returns the whole merged dimension with ``changed`` true for rows
+    whose id is in the batch.
     """
     rows = sinks.cut_lineage(batch.select(*RAW_COLUMNS).where(F.col("id").isNotNull()))
     touched = [r[0] for r in rows.select(_bucket("id", buckets).alias("b")).distinct().collect()]
-
-    def part(table: str) -> DataFrame:
-        df = spark.read.parquet(os.path.join(store, table))
-        return df.where(F.col("bucket").isin(touched)).drop("bucket")
-
-    state, new_dim, new_hours = merge_batch(part("state"), part("dim_listings").select(*DIM_COLUMNS), part("fct_hours"), rows, aliases)
-    state = sinks.cut_lineage(state)
-    new_dim = sinks.cut_lineage(new_dim)
-    new_hours = sinks.cut_lineage(new_hours)
-    _write_buckets(state, os.path.join(store, "state"), "id", buckets)
-    _write_buckets(new_dim.drop("changed"), os.path.join(store, "dim_listings"), "id", buckets)
-    _write_buckets(new_hours, os.path.join(store, "fct_hours"), "restaurant_id", buckets)
+    if touched:
+        old = {t: read_store(spark, store, t, touched) for t in ("state", "dim_listings", "fct_hours")}
+        state, dim, hours = merge_batch(old["state"], old["dim_listings"].select(*DIM_COLUMNS), old["fct_hours"], rows, aliases)
+        tables = {"state": state, "dim_listings": dim.drop("changed"), "fct_hours": hours}
+        _write_version(spark, store, tables, touched, buckets)
     ids = rows.select("id").distinct().withColumn("changed", F.lit(True))
     merged = read_store(spark, store, "dim_listings").select(*DIM_COLUMNS)
     return merged.join(ids, "id", "left").withColumn("changed", F.coalesce("changed", F.lit(False))).select(*DIM_COLUMNS, "changed")

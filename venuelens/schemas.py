@@ -61,6 +61,10 @@ RESPONSE_PAGES = _struct(
     ]
 )
 
+SERVICE_PAGES = _struct(
+    [("cell_seq", LongType()), ("page_offset", IntegerType()), ("status", IntegerType()), ("body", StringType())]
+)
+
 SEARCH_ANCHORS = _struct(
     [
         ("anchor_id", LongType()),
@@ -91,6 +95,7 @@ TRANSACTION_LABELS = _struct([("code", StringType()), ("label", StringType())])
 TABLE_SCHEMAS = {
     "raw_listings": RAW,
     "response_pages": RESPONSE_PAGES,
+    "service_pages": SERVICE_PAGES,
     "search_anchors": SEARCH_ANCHORS,
     "saved_searches": SAVED_SEARCHES,
     "city_aliases": CITY_ALIASES,
