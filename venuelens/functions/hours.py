@@ -17,12 +17,20 @@ def day_index(name: Column) -> Column:
     return F.when(pos > 0, pos - 1).cast("long")
 
 
+def valid_day(day_text: Column) -> Column:
+    """Whether a period's day is a weekday index from 0 to 6, as a number or text."""
+    return F.trim(day_text).rlike(r"^[0-6]$")
+
+
+def valid_time(hhmm: Column) -> Column:
+    """Whether a text is a 24-hour 'HHMM' time."""
+    return hhmm.rlike(_HHMM)
+
+
 def typed_day(day_text: Column) -> Column:
     """Cast the period's day (a number or numeric text) to BIGINT, failing the
     job on anything outside 0 to 6."""
-    d = F.trim(day_text)
-    ok = d.rlike(r"^[0-6]$")
-    return F.when(ok, d.cast("long")).otherwise(
+    return F.when(valid_day(day_text), F.trim(day_text).cast("long")).otherwise(
         F.raise_error(F.concat(F.lit("invalid weekday in opening hours: "), F.coalesce(day_text, F.lit("NULL"))))
     )
 
@@ -31,7 +39,7 @@ def typed_time(hhmm: Column) -> Column:
     """Turn 'HHMM' text into zero-padded 'HH:mm:ss', failing the job on text
     that is not a valid 24-hour time."""
     return F.when(
-        hhmm.rlike(_HHMM),
+        valid_time(hhmm),
         F.concat(F.substring(hhmm, 1, 2), F.lit(":"), F.substring(hhmm, 3, 2), F.lit(":00")),
     ).otherwise(
         F.raise_error(F.concat(F.lit("invalid HHMM time in opening hours: "), F.coalesce(hhmm, F.lit("NULL"))))

@@ -14,10 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import closure, geo, history, ingest, marts, profiles, quality, saved, search, sketches, staging
-from venuelens.plans import loading, refresh
-from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS
-from venuelens.sources import fetch, responses, sinks
+from venuelens.operators import closure, geo, history, ingest, marts, profiles, quality, saved, search, sketches, staging, venues
+from venuelens.plans import loading, quarantine, refresh
+from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS, RAW_COLUMNS
+from venuelens.sources import fetch, rawstore, responses, sinks
 from venuelens.sources.tables import read_table
 from venuelens.streaming import jobs as streaming_jobs
 
@@ -397,6 +397,11 @@ def overlapping_cell_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.overlapping_cell_groups(geo.subdivide_cells(_anchors(spark, base_dir)))
 
 
+def duplicate_venues(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Venues listed under several ids: same name, within 200 m of each other."""
+    return venues.duplicate_venues(dimension(spark, base_dir))
+
+
 # --- profiles ---------------------------------------------------------------
 
 def city_category_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -498,6 +503,15 @@ def gated_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def quarantine_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the marts with every sound listing, after loading the landed runs;
+    returns each listing's verdict."""
+    warehouse = sinks.new_run_dir(spark, "quarantine-refresh")
+    snapshot, append_dir = [os.path.join(base_dir, "raw_listings.parquet")], os.path.join(warehouse, "raw_appended")
+    loading.load_landed_runs(spark, _pages(spark, base_dir), snapshot, append_dir)
+    return quarantine.quarantine_refresh(spark, rawstore.read_history(spark, snapshot, append_dir), _aliases(spark, base_dir), warehouse)
+
+
 PUBLISHED_BEFORE = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
@@ -540,6 +554,21 @@ def saved_search_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved.saved_search_counts(read_table(spark, base_dir, "saved_searches"), dim, sinks.cut_lineage(fct))
 
 
+def saved_search_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings that newly match a saved search once the landed runs are loaded.
+    Only the histories of listings in those runs are read into marts."""
+    append_dir = os.path.join(sinks.new_run_dir(spark, "alerts"), "raw_appended")
+    load = loading.load_landed_runs(spark, _pages(spark, base_dir), [os.path.join(base_dir, "raw_listings.parquet")], append_dir)
+    batch = sinks.cut_lineage(load.batch.select(*RAW_COLUMNS))
+    seen = sinks.cut_lineage(_raw(spark, base_dir).join(batch.select("id").distinct(), "id", "left_semi").select(*RAW_COLUMNS))
+
+    def built(rows):
+        dim = sinks.cut_lineage(marts.dim_listings(staging.stage_listings(rows), _aliases(spark, base_dir)))
+        return dim, sinks.cut_lineage(marts.fct_hours(dim))
+
+    return saved.new_matches(read_table(spark, base_dir, "saved_searches"), built(seen), built(seen.unionByName(batch)))
+
+
 # --- estimates and models ---------------------------------------------------
 
 def approx_popularity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -31,6 +31,11 @@ def publication_log(warehouse: str) -> str:
     return os.path.join(warehouse, "_publications")
 
 
+def new_build_id() -> str:
+    """A fresh name for a build, in order of time."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
 def publish(spark: SparkSession, warehouse: str, build_dir: str) -> None:
     """Record ``build_dir`` as the current marts (one appended row)."""
     row = spark.createDataFrame(
@@ -103,10 +108,11 @@ MART_CHECKS = [
 ]
 
 
-def mart_gate(dim: DataFrame, hours: DataFrame, known: DataFrame) -> list[tuple]:
+def mart_gate(dim: DataFrame, hours: DataFrame, known: DataFrame | None = None) -> list[tuple]:
     """The mart checks over stored marts: null counts folded into one
     aggregate per table; uniqueness, accepted values, relationship and
-    known-city checks as their own passes."""
+    known-city checks as their own passes.  Without ``known`` cities that check is
+    skipped."""
     dn = dim.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in ("id", "rating", "popularity_score", "is_closed", "city")]).first()
     hn = hours.agg(
         F.count_if(F.col("restaurant_id").isNull()).alias("restaurant_id"),
@@ -114,7 +120,7 @@ def mart_gate(dim: DataFrame, hours: DataFrame, known: DataFrame) -> list[tuple]
     ).first()
     counts = {
         ("unique", "dim_listings", "id"): quality.duplicates(dim, "id").count(),
-        ("known_city", "dim_listings", "city"): quality.unknown_values(dim, "city", known, "city").count(),
+        ("known_city", "dim_listings", "city"): None if known is None else quality.unknown_values(dim, "city", known, "city").count(),
         ("accepted_values", "fct_hours", "day_of_week"): quality.not_accepted(hours, "day_of_week", quality.WEEKDAYS).count(),
         ("relationship", "fct_hours", "restaurant_id"): quality.orphans(hours, "restaurant_id", dim, "id").agg(
             F.coalesce(F.sum("n_rows"), F.lit(0))
@@ -142,7 +148,7 @@ def gated_refresh(
     Returns the check report.  When a raw check fails the marts are not
     built and their checks are reported as skipped.
     """
-    build_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    build_id = new_build_id()
     load = loading.load_landed_runs(spark, pages, snapshot_paths, append_dir)
     rejected = load.verdicts.where(~F.col("accepted")).count()
     lines = [_line("append", "rejected_runs", "response_pages", "", "warn", rejected)]
