@@ -106,6 +106,20 @@ def test_mix_stays_within_a_block_of_its_shares(spark):
     assert [place[r.doc_id] for r in ordered] == sorted(place.values())
 
 
+@pytest.mark.parametrize("sizes,weights", [([900] + [95] * 19, [30.0] + [9.747] * 19), ([700] + [4] * 150, [150.0] + [1.0] * 150), ([40, 333, 501], [0.017, 2**0.5, 3.1])])
+def test_mix_keeps_shares_that_do_not_divide_a_cycle(spark, sizes, weights):
+    names = [f"s{i:03d}" for i in range(len(sizes))]
+    docs = table(spark, ["t"] * sum(sizes), [n for n, size in zip(names, sizes) for _ in range(size)])
+    got = mixing.mix(docs, spark.createDataFrame(list(zip(names, weights)), "source string, weight double"), block_docs=1).collect()
+    assert sorted(r.position for r in got) == list(range(sum(sizes))) and len({r.doc_id for r in got}) == sum(sizes)
+    seen = dict.fromkeys(names, 0)
+    for n, r in enumerate(sorted(got, key=lambda r: r.position), 1):
+        seen[r.source] += 1
+        if n * max(w / size for w, size in zip(weights, sizes)) > sum(weights):
+            break  # the first source runs out
+        assert all(abs(seen[s] - n * w / sum(weights)) < 1 + 1e-6 for s, w in zip(names, weights))
+
+
 def test_quality_model_on_held_out_texts(spark):
     rng = random.Random(2)
     good = lambda: " ".join(rng.choices(["river", "stone", "walks", "of", "the", "small,", "evening."], k=rng.randint(5, 200)))

@@ -23,25 +23,42 @@ def tempered_weights(documents: DataFrame, source_col: str = "source", power: fl
     return documents.groupBy(F.col(source_col).alias("source")).agg(F.pow(F.count(F.lit(1)), F.lit(power)).alias("weight"))
 
 
-def _turns(quotas: Column) -> Column:
-    """Which source fills each place of a cycle, given how many blocks each of
-    them has in it: an array of source numbers."""
-    places = F.aggregate(quotas, F.lit(0), lambda a, q: a + q)
+#: Times this close to a whole place are that place, whatever the rounding of sums.
+CLOSE = 1e-6
+
+
+def _due(sources: Column, clock: Column) -> Column:
+    """How many blocks of all ``sources`` are due when each has been served for
+    ``clock`` times its weight, or has run out."""
+    return F.aggregate(sources, F.lit(0.0), lambda a, x: a + F.least(clock * x["w"], x["blocks"].cast("double")))
+
+
+def _turns(sources: Column, done: Column, first: Column, start: Column, end: Column) -> Column:
+    """Which ``source`` (by number) and ``block`` fill the places from ``start``
+    to before ``end``, when ``done`` blocks of each source fill those before ``first``."""
+
+    def ticket(x: Column, i: Column, block: Column) -> Column:
+        release, deadline = F.floor(_due(sources, block / x["w"]) + CLOSE), F.ceil(_due(sources, (block + 1) / x["w"]) - CLOSE)
+        return F.when(block < x["blocks"], F.struct(release.alias("release"), deadline.alias("deadline"), i.alias("source"), block.alias("block")))
 
     def place(state: Column, slot: Column) -> Column:
-        due = F.transform(
-            quotas,
-            lambda q, i: F.when(
-                (F.get(state["done"], i) < q) & (F.floor(F.get(state["done"], i) * places / q) <= slot),
-                F.struct(F.ceil((F.get(state["done"], i) + 1) * places / q).alias("deadline"), i.alias("source")),
-            ),
-        )
-        next_one = F.array_min(F.filter(due, lambda d: d.isNotNull()))["source"]
-        done = F.transform(state["done"], lambda n, i: n + F.when(i == next_one, 1).otherwise(0))
-        return F.struct(done.alias("done"), F.concat(state["turns"], F.array(next_one)).alias("turns"))
+        waiting = F.transform(state["next"], lambda t: F.when(t.isNotNull(), F.struct((t["release"] > slot).alias("early"), t["deadline"], t["source"], t["block"])))
+
+        def put(t: Column) -> Column:
+            after = F.transform(state["next"], lambda old, i: F.when(i == t["source"], ticket(F.get(sources, i), i, t["block"] + 1)).otherwise(old))
+            full = F.size(state["turns"]) >= 1000  # long arrays are copied rarely
+            turn = F.when(slot >= start, F.array(F.struct(t["source"], t["block"]))).otherwise(F.array().cast(turns))
+            return F.struct(
+                after.alias("next"),
+                F.when(full, turn).otherwise(F.concat(state["turns"], turn)).alias("turns"),
+                F.when(full, F.concat(state["pages"], F.array(state["turns"]))).otherwise(state["pages"]).alias("pages"),
+            )
 
-    start = F.struct(F.transform(quotas, lambda q: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("turns"))
-    return F.aggregate(F.sequence(F.lit(0), places - 1), start, place)["turns"]
+        return F.get(F.transform(F.array(F.array_min(waiting)), put), F.lit(0))
+
+    turns = "array<struct<source:int,block:bigint>>"
+    begin = F.struct(F.transform(sources, lambda x, i: ticket(x, i, F.get(done, i))).alias("next"), F.array().cast(turns).alias("turns"), F.array().cast(f"array<{turns}>").alias("pages"))
+    return F.aggregate(F.sequence(first, end - 1), begin, place, lambda s: F.flatten(F.concat(s["pages"], F.array(s["turns"]))))
 
 
 def mix(
@@ -52,45 +69,44 @@ def mix(
     block in the mix) and ``place`` (of the document in its block).
 
     ``weights`` has one ``(source, weight)`` per source; a source that it lacks,
-    or gives no positive weight, gets the smallest share.  Shares are whole
-    blocks of a cycle of about ``cycle`` blocks.  Once a source has no blocks
-    left, the others keep their shares among themselves: nothing is dropped or
-    repeated.  A null source is a source of its own.  Ids must be unique.
-
-    The order of one cycle is worked out once for each set of sources that
-    still have blocks, not for each cycle.
+    or gives no positive weight, gets the smallest weight of the others.  Once a
+    source has no blocks left, the others keep their shares among themselves:
+    nothing is dropped or repeated.  A null source is a source of its own.  Ids
+    must be unique.
+
+    The order is worked out in stretches of ``cycle`` blocks or more, side by
+    side; their length does not change it.  Each stretch starts with the places
+    of the one before.  Whichever blocks were under way at the start of those,
+    all are placed by their end, so from there on the order is the same as if
+    it had been worked out from the first place.
     """
-    prepare(documents.sparkSession)
+    spark = prepare(documents.sparkSession)
     tables = RunTables(documents.sparkSession, "mixing")
     docs = tables.store(documents.select(F.col(id_col).alias("id"), F.col(source_col).alias("source")))
-    given = weights.groupBy(F.col("source").alias("_s")).agg(F.max("weight").alias("weight"))
+    usable = (F.col("weight") > 0) & (F.col("weight") < float("inf"))
+    given = weights.where(usable).groupBy(F.col("source").alias("_s")).agg(F.max("weight").cast("double").alias("weight"))
     counted = docs.groupBy("source").agg(F.count(F.lit(1)).alias("n")).join(given, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s")
-    one = counted.agg(F.sort_array(F.collect_list(F.struct("source", "n", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)).alias("w")))).alias("s"))
-    total = F.aggregate("s", F.lit(0.0), lambda a, x: a + x["w"])
-    share = lambda x: F.greatest(F.lit(1), F.round(F.coalesce(F.try_divide(x["w"] * cycle, total), F.lit(1)))).cast("int")
-    have = one.select(F.transform("s", lambda x: F.struct(x["source"], F.ceil(x["n"] / block_docs).alias("blocks"), share(x).alias("share"))).alias("s"))
-    # A source's blocks per cycle change twice: in its last, partly filled cycle, and after it.
-    ends = F.flatten(F.transform("s", lambda x: F.array(F.floor(x["blocks"] / x["share"]), F.ceil(x["blocks"] / x["share"]))))
-    have = tables.store(have.where(F.size("s") > 0).withColumn("phases", F.sort_array(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), ends)))))
-
-    quotas = F.transform("s", lambda x: F.least(x["share"].cast("long"), F.greatest(x["blocks"] - F.col("phase") * x["share"], F.lit(0))).cast("int"))
-    before = F.aggregate("s", F.lit(0).cast("long"), lambda a, x: a + F.least(x["blocks"], F.col("phase") * x["share"]))
-    phases = have.select("s", F.explode("phases").alias("phase")).select("s", "phase", quotas.alias("quotas"), before.alias("before"))
-    phases = phases.where(F.exists("quotas", lambda q: q > 0)).select("*", _turns(F.col("quotas")).alias("turns"))
-    slots = phases.select("s", "phase", "before", F.size("turns").alias("long"), "turns", F.posexplode("turns").alias("slot", "nth"))
-    nth_turn = F.size(F.filter(F.slice("turns", F.lit(1), F.col("slot")), lambda x: x == F.col("nth")))
-    slots = tables.store(slots.select(F.get("s", F.col("nth"))["source"].alias("_s"), "phase", "before", "long", "slot", nth_turn.alias("turn")))
-
-    shares = have.select("phases", F.explode("s").alias("x")).select(F.col("x.source").alias("_s"), "x.share", "phases")
-    ranked = rank_within(docs, "source", ["id"], "rank").join(tables.store(shares), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
-    block = F.floor(F.col("rank") / block_docs)
-    dealt = ranked.select("id", "source", "phases", "share", block.alias("block"), (F.col("rank") % block_docs).cast("int").alias("place"))
-    dealt = dealt.withColumn("round", F.floor(F.col("block") / F.col("share"))).withColumn("turn", (F.col("block") % F.col("share")).cast("int"))
-    dealt = dealt.withColumn("phase", F.array_max(F.filter("phases", lambda p: p <= F.col("round"))))
-    at = slots.withColumnsRenamed({"phase": "_phase", "turn": "_turn"})
-    out = dealt.join(at, F.col("source").eqNullSafe(F.col("_s")) & (F.col("phase") == F.col("_phase")) & (F.col("turn") == F.col("_turn")))
-    position = F.col("before") + (F.col("round") - F.col("phase")) * F.col("long") + F.col("slot")
-    return out.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", position.alias("position"), "place")
+    one = counted.agg(F.sort_array(F.collect_list(F.struct("source", F.ceil(F.col("n") / block_docs).alias("blocks"), "weight"))).alias("s"), F.coalesce(F.min("weight"), F.lit(1.0)).alias("least"))
+    one = one.where(F.size("s") > 0).withColumn("total", F.aggregate("s", F.lit(0.0), lambda a, x: a + F.coalesce(x["weight"], F.col("least"))))
+    have = one.select(F.transform("s", lambda x: F.struct(x["source"], x["blocks"], (F.coalesce(x["weight"], F.col("least")) / F.col("total")).alias("w"))).alias("s"))
+    # A block is under way for at most 1 / w; four times that also covers rounding to whole places.
+    long = F.greatest(F.lit(cycle).cast("double"), F.ceil(4 / F.array_min(F.transform("s", lambda x: x["w"]))).cast("double"))
+    last = F.floor(F.array_max(F.transform("s", lambda x: x["blocks"] / x["w"])) / F.col("long"))
+    have = tables.store(have.withColumn("long", long).withColumn("last", last))
+
+    stretches = have.select("s", "long", F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("nth")).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "nth")
+    edge = lambda nth: F.floor(_due(F.col("s"), nth * F.col("long")) + CLOSE)
+    done = F.transform("s", lambda x: F.least(F.floor(F.greatest(F.col("nth") - 1, F.lit(0)) * F.col("long") * x["w"]), x["blocks"]))
+    stretches = stretches.select("s", edge(F.col("nth")).alias("start"), edge(F.col("nth") + 1).alias("end"), done.alias("done")).where("end > start")
+    first = F.aggregate("done", F.lit(0).cast("long"), lambda a, n: a + n)
+    turns = stretches.select("s", "start", _turns(F.col("s"), F.col("done"), first, F.col("start"), F.col("end")).alias("turns"))
+    turns = turns.select("s", "start", F.posexplode("turns").alias("slot", "turn"))
+    slots = tables.store(turns.select(F.get("s", F.col("turn.source"))["source"].alias("_s"), F.col("turn.block").alias("_block"), (F.col("start") + F.col("slot")).alias("position")))
+
+    ranked = rank_within(docs, "source", ["id"], "rank")
+    dealt = ranked.select("id", "source", F.floor(F.col("rank") / block_docs).alias("block"), (F.col("rank") % block_docs).cast("int").alias("place"))
+    out = dealt.join(slots, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_block")))
+    return out.select(F.col("id").alias(id_col), F.col("source").alias(source_col), "block", "position", "place")
 
 
 def in_mixed_order(documents: DataFrame, weights: DataFrame, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
