@@ -43,8 +43,10 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents, and their place in a training sequence."""
-    return packing.pack_documents(docs, word_tokenizer_file())
+    """Token ids of all documents, and their place in a training sequence.
+    Sequences follow the order in which the sources take turns; it depends on
+    the documents alone, so it is the order of :func:`mixed`."""
+    return packing.pack_in_order(docs, mixing.mix(docs, mixing.tempered_weights(docs)), word_tokenizer_file())
 
 
 STAGES = [

@@ -4,12 +4,13 @@ import hashlib
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from venuelens.llm import exact_dedup, language_id, minhash_dedup, mixing, packing, quality
 
 SCHEMA = "doc_id long, text string, source string, count int, length string, value string"
@@ -84,6 +85,26 @@ def test_packing_is_complete_and_tight(spark, texts):
     assert len(sequences) <= -(-sum(r.length for r in got) // 256) * 1.05 + 1
 
 
+def test_sequences_follow_the_mixed_order(spark):
+    """Sources of different text lengths keep their shares along the sequences."""
+    sources = ["a", "b", "c", "a"]
+    docs = table(spark, ["w " * ({"a": 5, "b": 40, "c": 90}[sources[i % 4]] + i % 7) for i in range(1600)], sources)
+    out = corpus_pipeline.packed(spark, docs, "").select("doc_id", "piece", "length", "sequence_id", "offset").collect()
+    assert len({(r.doc_id, r.piece) for r in out}) == len(out) == 1600
+    filled, last = defaultdict(list), max(r.sequence_id for r in out)
+    for r in out:
+        filled[r.sequence_id].append((r.offset, r.length))
+    assert sorted(filled) == list(range(last + 1))
+    for places in filled.values():
+        places.sort()
+        assert [o for o, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))] and sum(places[-1]) <= 4096
+    half = Counter(sources[r.doc_id % 4] for r in out if r.sequence_id <= last // 2)
+    assert all(half[s] > 100 for s in "abc")
+    place = {r.doc_id: r.position for r in mixing.mix(docs, mixing.tempered_weights(docs)).collect()}
+    stretches = [place[r.doc_id] // 64 for r in sorted(out, key=lambda r: r.sequence_id)]
+    assert stretches == sorted(stretches)
+
+
 def test_two_documents_replace_the_smallest():
     plan = packing.packing_plan({60: 1, 30: 1, 25: 1, 15: 1}, 100)
     assert set(plan[plan["sequence"] == 0]["length"]) == {60, 25, 15}

@@ -6,6 +6,9 @@ tightly.  Documents of equal length are interchangeable, so the plan is made
 on the number of documents per length, a table no longer than a sequence,
 whatever the size of the corpus; each document then finds its place by its
 rank among those of its length.
+
+Documents that are to be trained on in a given order are packed stretch by
+stretch of that order, each with a plan of its own.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.llm.ranks import rank_within
@@ -140,3 +143,48 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, id_col: str = "doc
     with their ids, and their place in a sequence."""
     tables = RunTables(documents.sparkSession, "pieces")
     return pack(tables.store(token_pieces(documents, tokenizer_file, id_col, text_col, capacity)), [id_col, "piece"], capacity)
+
+
+def _pack_stretch(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    """``pieces``, in their order, with ``sequence`` and ``offset``; sequences
+    are numbered from 0 by the mean place of their pieces."""
+    length = pieces["length"].to_numpy()
+    plan = packing_plan(pieces["length"].value_counts().to_dict(), capacity)
+    rank = pieces.groupby("length").cumcount().to_numpy()
+    at = plan.iloc[np.searchsorted((plan["length"].to_numpy() << 48) + plan["rank"].to_numpy(), (length << 48) + rank, "right") - 1]
+    nth, each = rank - at["rank"].to_numpy(), at["each"].to_numpy()
+    sequence = at["sequence"].to_numpy() + nth // each
+    mean = np.bincount(sequence, np.arange(len(sequence))) / np.bincount(sequence)
+    number = np.empty(len(mean), np.int64)
+    number[np.argsort(mean, kind="stable")] = np.arange(len(mean))
+    return pieces.assign(sequence=number[sequence], offset=at["offset"].to_numpy() + nth % each * length)
+
+
+def pack_in_order(
+    documents: DataFrame, places: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = 4096, stretch_blocks: int = 64
+) -> DataFrame:
+    """Like :func:`pack_documents`, with sequences that follow an order of the
+    documents: ``places`` has the ``position`` of each document's block and its
+    ``place`` there, as ``mixing.mix`` returns them.
+
+    Each ``stretch_blocks`` positions are packed by themselves, and their
+    sequences numbered after those of all positions before.
+    """
+    spark = prepare_workers(documents.sparkSession)
+    tables = RunTables(spark, "pieces")
+    pieces = tables.store(token_pieces(documents, tokenizer_file, id_col, text_col, capacity))
+    order = places.select(F.col(id_col).alias("_id"), F.floor(F.col("position") / stretch_blocks).alias("stretch"), "position", "place")
+    lengths = pieces.select(F.col(id_col).alias("id"), "piece", "length").join(order, F.col("id") == F.col("_id")).drop("_id")
+
+    def pack_one(stretch: pd.DataFrame) -> pd.DataFrame:
+        packed = _pack_stretch(stretch.sort_values(["position", "place", "piece"], ignore_index=True), capacity)
+        return packed[["id", "piece", "stretch", "sequence", "offset"]]
+
+    kind = lengths.schema["id"].dataType.simpleString()
+    packed = tables.store(lengths.groupBy("stretch").applyInPandas(pack_one, f"id {kind}, piece int, stretch long, sequence long, offset long"))
+    # One row per stretch, a small part of the documents.
+    before = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = packed.groupBy("stretch").agg((F.max("sequence") + 1).alias("_n"))
+    starts = sizes.select(F.col("stretch").alias("_stretch"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    placed = packed.join(starts, F.col("stretch") == F.col("_stretch")).select("id", F.col("piece").alias("_piece"), (F.col("_start") + F.col("sequence")).alias("sequence_id"), "offset")
+    return pieces.join(placed, (F.col(id_col) == F.col("id")) & (F.col("piece") == F.col("_piece"))).select(*pieces.columns, "sequence_id", "offset")
