@@ -73,6 +73,19 @@ def test_windows_repeat_the_system_turn_and_limited_history(spark):
     assert all(0 < w.text[: w.fresh_from].count("<|im_start|>") <= 4 for w in windows[1:])
 
 
+def test_windows_keep_the_budget(spark):
+    """Made-up turns of given token counts: even ones, mixed ones and some that fill or exceed a window."""
+    rng = random.Random(8)
+    talks = [[100] + [450] * 12, [1600] + [rng.randint(7, 700) for _ in range(40)], [300, 1900, 50, 3000, 60, 2048, 70], [2500, 400, 900, 1800, 20]]
+    rows = [(c, i, "system" if i == 0 else "user" if i % 2 else "assistant", "x" * (n - 6) * 4) for c, talk in enumerate(talks) for i, n in enumerate(talk)]
+    windows = chat_format.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    for w in windows:
+        sizes = [len(t.split("\n", 1)[1]) // 4 + 6 for t in w.text.split("<|im_end|>\n")[:-1]]
+        assert sum(sizes) <= 2048 or len(sizes) == 1
+    assert sorted(w.window for w in windows if w.conv_id == 0) == [0, 1, 2, 3]
+    assert all(w.text.startswith("<|im_start|>system\n") for w in windows if w.conv_id == 0)
+
+
 @pytest.mark.parametrize("block_rows", [1024, 16])
 def test_vector_links_match_brute_force(spark, block_rows):
     rng = np.random.default_rng(1)

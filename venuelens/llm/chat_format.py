@@ -1,7 +1,7 @@
 """Chat conversations as training texts of a bounded length.
 
-A conversation is cut into windows at turns, by the running total of its
-tokens.  A window opens with the system turn and the last turns before it, for
+A conversation is cut into windows at turns, each taking new turns as long as
+they fit beside the context that it repeats.  A window opens with the system turn and the last turns before it, for
 context; only its own assistant turns are trained on, so every answer is a
 target once.
 
@@ -43,6 +43,35 @@ def estimated_tokens(text: Column) -> Column:
     return F.ceil(F.length(text) / 4) + 6
 
 
+def _cuts(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """The windows of each conversation: ``window``, its ``first`` new turn, the
+    tokens before that (``start``), whether the system turn is repeated (``led``)
+    and the ``room`` for other repeated turns.
+
+    New turns leave room for the system turn and for ``history``, or half of
+    what the system turn leaves if that is less."""
+    lead = F.coalesce(F.max(F.when(F.col("leads"), F.col("tokens"))), F.lit(0))
+    told = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("at", "tokens"))).alias("turns"), lead.cast("long").alias("lead"))
+    beside = F.when(F.col("lead") < budget, budget - F.col("lead")).otherwise(budget)
+    told = told.withColumn("later", beside - F.least(F.lit(history), F.floor(beside / 2)))
+
+    def take(state: Column, turn: Column) -> Column:
+        total = state["total"] + turn["tokens"]
+        limit = F.when(F.size(state["cuts"]) > 1, F.col("later")).otherwise(F.lit(budget))
+        opens = (F.size(state["cuts"]) == 0) | (total - state["start"] > limit)
+        cut = F.struct(turn["at"].alias("first"), state["total"].alias("start"))
+        return F.struct(total.alias("total"), F.when(opens, state["total"]).otherwise(state["start"]).alias("start"), F.when(opens, F.concat(state["cuts"], F.array(cut))).otherwise(state["cuts"]).alias("cuts"))
+
+    none = F.lit(0).cast("long")
+    begin = F.struct(none.alias("total"), none.alias("start"), F.array().cast("array<struct<first:int,start:bigint>>").alias("cuts"))
+    told = told.select("conv_id", "lead", F.aggregate("turns", begin, take).alias("all"))
+    cuts = told.select("conv_id", "lead", "all", F.posexplode("all.cuts").alias("window", "cut"))
+    new = F.coalesce(F.get("all.cuts", F.col("window") + 1)["start"], F.col("all.total")) - F.col("cut.start")
+    led = (F.col("lead") > 0) & (F.col("lead") + new <= budget)
+    room = F.greatest(F.least(F.lit(history), budget - new - F.when(led, F.col("lead")).otherwise(0)), F.lit(0))
+    return cuts.select("conv_id", F.col("window").cast("long").alias("window"), "cut.first", "cut.start", led.alias("led"), room.alias("room"))
+
+
 def format_windows(
     turns: DataFrame, budget: int = 2048, history: int = 512, conv_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text", tokens=estimated_tokens
 ) -> DataFrame:
@@ -53,9 +82,10 @@ def format_windows(
     its start) and ``loss_spans`` (``start`` and ``length`` in characters of
     each text to train on).
 
-    Turns are never cut: new turns of up to ``budget - history`` tokens start in
-    a window, and one that is longer than the budget still stands whole.  At
-    most ``history`` tokens are repeated, from the window before.  A null role
+    A window has at most ``budget`` tokens, repeated turns included.  Turns are
+    never cut: one that is longer than the budget stands whole, in a window of
+    its own.  At most ``history`` tokens are repeated, from the window before,
+    and the system turn is left out where a new turn needs its room.  A null role
     or text is an empty one; turns that share a number are ordered by role and
     text.  Other columns are ignored.
     """
@@ -65,22 +95,22 @@ def format_windows(
     conversation = Window.partitionBy("conv_id").orderBy("turn", "role", "said")
     upto = conversation.rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("tokens", tokens(F.col("said"))).withColumn("at", F.row_number().over(conversation)).withColumn("stop", F.sum("tokens").over(upto))
-    span = max(budget - history, 1)
-    rows = rows.withColumn("window", F.floor((F.col("stop") - F.col("tokens")) / span))
+    leads = (F.col("role") == "system") & (F.col("at") == 1)
+    cuts = _cuts(rows.select("conv_id", "at", "tokens", leads.alias("leads")), budget, history)
+    first = cuts.select(F.col("conv_id").alias("_c"), F.col("first").alias("_at"), F.col("window").alias("_w"))
+    opened = rows.join(first, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("at") == F.col("_at")), "left")
+    rows = opened.withColumn("window", F.max("_w").over(Window.partitionBy("conv_id").orderBy("at"))).drop("_c", "_at", "_w")
     # The window after the one a turn is in, and how far back that window looks.
-    begins = rows.groupBy("conv_id", "window").agg(F.min(F.col("stop") - F.col("tokens")).alias("start"))
-    previous = F.lag("window").over(Window.partitionBy("conv_id").orderBy("window"))
-    follows = begins.withColumn("before", previous).where("before is not null")
-    after = follows.select(F.col("conv_id").alias("_c"), F.col("before").alias("_w"), F.col("window").alias("next"), "start")
+    follows = cuts.where("window > 0")
+    after = follows.select(F.col("conv_id").alias("_c"), (F.col("window") - 1).alias("_w"), F.col("window").alias("next"), "start", "room")
 
     own = F.struct(F.col("window").alias("window"), F.lit(True).alias("fresh"))
-    recent = F.when(F.col("stop") - F.col("tokens") >= F.col("start") - history, F.struct(F.col("next").alias("window"), F.lit(False).alias("fresh")))
-    leads = (F.col("role") == "system") & (F.col("at") == 1)
+    recent = F.when(F.col("stop") - F.col("tokens") >= F.col("start") - F.col("room"), F.struct(F.col("next").alias("window"), F.lit(False).alias("fresh")))
     joined = rows.join(after, F.col("conv_id").eqNullSafe(F.col("_c")) & (F.col("window") == F.col("_w")), "left")
     placed = joined.withColumn("in", F.explode(F.filter(F.array(own, F.when(~leads, recent)), lambda x: x.isNotNull())))
     placed = placed.select("conv_id", "in.window", "in.fresh", "at", "role", "said")
     opening = rows.where(leads).select(F.col("conv_id").alias("_c"), "at", "role", "said")
-    system = follows.select("conv_id", "window").join(opening, F.col("conv_id").eqNullSafe(F.col("_c"))).select("conv_id", "window", F.lit(False).alias("fresh"), "at", "role", "said")
+    system = follows.where("led").select("conv_id", "window").join(opening, F.col("conv_id").eqNullSafe(F.col("_c"))).select("conv_id", "window", F.lit(False).alias("fresh"), "at", "role", "said")
 
     head = F.concat(F.lit(START), _escape_role(F.col("role")), F.lit("\n"))
     parts = placed.unionByName(system).select(
