@@ -28,6 +28,13 @@ def test_page_text(spark):
     assert got[1] == got[2] == "" and len(got) == 5
 
 
+@pytest.mark.parametrize("body", ["<body>", ""])
+def test_head_without_end_tag(body):
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style><script>var a;</script>{body}<p>First line.<p>Second line.</html>"
+    assert html_text.blocks(page) == html_text.blocks(page.replace("</script>", "</script></head>"))
+    assert [text for text, *_ in html_text.blocks(page)] == ["First line.", "Second line."]
+
+
 def test_url_rules_and_model(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block")]
     urls = ["http://A.Example.org/es/1?x", "https://example.org/es", "http://notexample.org/es/", "http://x.com/de/", None, "no scheme/de/", "http://org", "http://casino-win.example.net/fr/7", "http://museum.example.net/fr/7"]

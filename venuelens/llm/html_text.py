@@ -29,7 +29,7 @@ NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Tags without an end, and tags whose content is no text of the page.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style head title noscript template svg math iframe object canvas audio video select textarea".split())
+HIDDEN = frozenset("script style title noscript template svg math iframe object canvas audio video select textarea".split())
 PATH_SIZE, WORD_SIZE, COUNTS = 48, 16, 6
 SIZE = PATH_SIZE + WORD_SIZE + COUNTS
 
@@ -62,6 +62,8 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], float]]:
         if not found[2]:
             continue
         tag = found[2].lower()
+        if tag == "head":  # its end tag may be missing; what it holds is hidden by itself
+            continue
         if tag in HIDDEN:
             if not found[1] and not found[3].endswith("/"):
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
