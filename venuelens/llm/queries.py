@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import embedding_dedup, exact_dedup, html_text, language_id, minhash_dedup, mixing, packing, quality, url_filter
+from venuelens.llm import decontaminate, embedding_dedup, exact_dedup, html_text, language_id, minhash_dedup, mixing, packing, quality, url_filter
 from venuelens.sources.runtables import RunTables
 
 #: Quality scores from here on count as good enough to train on.
@@ -99,3 +99,14 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share most of their word pairs."""
     return minhash_dedup.near_duplicates(_table(spark, base_dir, "documents"), width=2)
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark, and which
+    items they come from."""
+    found = decontaminate.find_passages(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"])
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
