@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import decontaminate, embedding_dedup, exact_dedup, html_text, language_id, minhash_dedup, mixing, packing, quality, url_filter
+from venuelens.llm import decontaminate, embedding_dedup, exact_dedup, html_text, language_id, minhash_dedup, mixing, packing, quality, url_filter, whitening
 from venuelens.sources.runtables import RunTables
 
 #: Quality scores from here on count as good enough to train on.
@@ -110,3 +110,17 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
     )
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's place along the 16 leading principal directions, in standard
+    deviations, with the share of the variance that each direction explains."""
+    vectors = _table(spark, base_dir, "embeddings")
+    fitted = whitening.fit_whitening(vectors, "embedding", components=16)
+    placed = whitening.whiten(vectors, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = [] if fitted is None else (fitted.variances / fitted.total_variance).tolist()
+    return placed.select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(fitted.rows if fitted else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
+    )
