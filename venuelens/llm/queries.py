@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.llm import decontaminate, embedding_dedup, exact_dedup, html_text, language_id, minhash_dedup, mixing, packing, quality, url_filter, whitening
+from venuelens.llm import decontaminate, embedding_dedup, exact_dedup, html_text, language_id, minhash_dedup, mixing, packing, quality, token_alignment, url_filter, whitening
 from venuelens.sources.runtables import RunTables
 
 #: Quality scores from here on count as good enough to train on.
@@ -32,6 +32,10 @@ def word_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
@@ -124,3 +128,11 @@ def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
         F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(fitted.identity_error if fitted else 0.0).alias("identity_error"),
     )
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary line up with those of a
+    SentencePiece model in every document."""
+    files = _tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model")
+    found = token_alignment.align_tokens(_table(spark, base_dir, "documents"), *files, groups=F.sha2("groups", 256))
+    return found.withColumnRenamed("groups", "groups_sha256")
