@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -54,12 +55,13 @@ def brute_force(texts):
     return [(a, b, g, len(x), sum(counts[p] == most[p[1]] for p in x), sum(counts[p] for p in x), text) for a, b, g, x, text in rows]
 
 
-def test_alignment_matches_brute_force(spark):
+@pytest.mark.parametrize("options", [{}, {"block_bytes": 200}])
+def test_alignment_matches_brute_force(spark, options):
     rng = random.Random(5)
     letters = "aeinst  ABé.1'日 \n"
     texts = TEXTS + ["".join(rng.choices(letters, k=rng.randint(1, 60))) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], "doc_id long, text string, links string, copies int").repartition(3)
-    got = {r.doc_id: tuple(r)[1:] for r in token_alignment.align_tokens(docs, *FILES).collect()}
+    got = {r.doc_id: tuple(r)[1:] for r in token_alignment.align_tokens(docs, *FILES, **options).collect()}
     assert len(got) == len(texts)
     for i, want in enumerate(brute_force(texts)):
         assert got[i] == want, texts[i]

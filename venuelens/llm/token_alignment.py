@@ -2,8 +2,9 @@
 
 Each distinct text is tokenized and aligned once, however many documents hold
 it, and its pairs of tokens count as often as it occurs.  Texts are aligned in
-blocks: what a block needs to know about the pairs of the whole corpus is looked
-up once per block and pair.
+blocks.  No token of either side runs over a single space, so a block aligns each
+of its distinct words once.  What it needs to know about the pairs of the whole
+corpus is looked up once per block and pair.
 """
 
 from __future__ import annotations
@@ -125,47 +126,77 @@ class Aligner:
         return ["".join(map(self._written.__getitem__, codes[a:b]))[:-1] for a, b in zip(cuts, cuts[1:])]
 
 
+def cut(text: str) -> list[str]:
+    """The parts of a text that are tokenized alike alone and together: its words,
+    or all of it where spaces meet or stand at its ends."""
+    return [text] if "  " in text or text[0] == " " or text[-1] == " " else text.split(" ")
+
+
 @lru_cache(maxsize=1)
 def aligner(byte_file: str, piece_file: str) -> Aligner:
     """One aligner per pair of files and process."""
     return Aligner(byte_file, piece_file)
 
 
-def _aligned_texts(texts: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
+COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
+
+
+def _aligned_texts(texts: DataFrame, byte_file: str, piece_file: str, block_bytes: int) -> DataFrame:
     """Align every row of ``(same, text, copies)``.  ``block`` names the rows that
-    were aligned together; the first of them has their distinct ``codes`` and how
-    often each occurs in the corpus (``times``).  ``links`` are places in that list."""
+    were aligned together, and ``parts`` numbers the parts of each text.  The first
+    row of a block has what all share: its distinct ``codes``, how often each occurs
+    in the corpus (``times``), and the codes of each part (``held``, places in
+    ``codes``, cut at ``first``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(byte_file, piece_file)
-        for batch in in_slices(batches, "text", 4_000_000):
-            got = align(batch.column("text").to_pylist())
-            codes, links = np.unique(got["links"], return_inverse=True)
-            copies = np.repeat(batch.column("copies").to_numpy(), got["n_links"])
-            times = np.bincount(links, copies, len(codes)).astype(np.int64)
-            cuts, data = (np.concatenate([[0], np.cumsum(got["n_links"])]) * 4).tolist(), links.astype("<i4").tobytes()
-            same, rest = batch.column("same"), [None] * (batch.num_rows - 1)
+        for batch in in_slices(batches, "text", block_bytes):
+            texts = [cut(t) for t in batch.column("text").to_pylist()]
+            number: dict[str, int] = {}
+            for parts in texts:
+                for part in parts:
+                    number.setdefault(part, len(number))
+            got = align(list(number))
+            whole = got["n_a"] > 0
+            numbers = [np.fromiter(map(number.__getitem__, parts), np.int32, len(parts)) for parts in texts]
+            good = [bool(whole[x].all()) for x in numbers]
+            numbers = [x if fine else x[:0] for x, fine in zip(numbers, good)]
+            owner, flat = np.repeat(np.arange(len(numbers)), [len(x) for x in numbers]), np.concatenate(numbers)
+            sums = [np.bincount(owner, got[c][flat], len(numbers)).astype(np.int64) for c in COUNTS]
+            written = [";".join(map(got["groups"].__getitem__, x.tolist())) for x in numbers]
+            codes, held = np.unique(got["links"], return_inverse=True)
+            occurs = np.bincount(flat, batch.column("copies").to_numpy()[owner], len(number))
+            times = np.bincount(held, np.repeat(occurs, got["n_links"]), len(codes)).astype(np.int64)
+            first = np.concatenate([[0], np.cumsum(got["n_links"])])
+            same, alone = batch.column("same"), lambda x, kind: pa.array([x] + [None] * (batch.num_rows - 1), kind)
             yield pa.RecordBatch.from_arrays(
                 [
-                    same, pa.array([same[0].as_py()] * batch.num_rows, same.type), *(pa.array(got[c]) for c in ("n_a", "n_b", "n_groups", "n_links")), pa.array(got["groups"]),
-                    pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])]), *(pa.array([x, *rest], pa.list_(pa.int64())) for x in (codes, times)),
+                    same, pa.array([same[0].as_py()] * batch.num_rows, same.type), *map(pa.array, sums), pa.array(written), pa.array([x.tobytes() for x in numbers], pa.binary()),
+                    alone(codes, pa.list_(pa.int64())), alone(times, pa.list_(pa.int64())), alone(held.astype(np.int32).tobytes(), pa.binary()), alone(first.astype(np.int32).tobytes(), pa.binary()),
                 ],
-                ["same", "block", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "codes", "times"],
+                ["same", "block", *COUNTS, "groups", "parts", "codes", "times", "held", "first"],
             )
 
-    return texts.mapInArrow(run, "same binary, block binary, n_a long, n_b long, n_groups long, n_links long, groups string, links binary, codes array<long>, times array<long>")
+    counts = ", ".join(f"{c} long" for c in COUNTS)
+    return texts.mapInArrow(run, f"same binary, block binary, {counts}, groups string, parts binary, codes array<long>, times array<long>, held binary, first binary")
 
 
-def _measure(key: tuple, texts: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+def _measure(texts: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
     """Per text of a block, how many links are the best of their piece, and the
     sum of their counts."""
-    count, best = np.zeros(len(pairs), np.int64), np.zeros(len(pairs), bool)
-    count[pairs["at"]], best[pairs["at"]] = pairs["count"], pairs["best"]
-    links = [np.frombuffer(x, "<i4") for x in texts["links"]]
-    return pd.DataFrame({"same": texts["same"], "n_best": [int(best[x].sum()) for x in links], "count_sum": [int(count[x].sum()) for x in links]})
-
-
-def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text", groups: Column | None = None) -> DataFrame:
+    shared = texts[texts["held"].notna()].iloc[0]
+    held, first = np.frombuffer(shared["held"], np.int32), np.frombuffer(shared["first"], np.int32)
+    totals = []
+    for column in ("best", "count"):
+        value = np.zeros(len(pairs), np.int64)
+        value[pairs["at"]] = pairs[column]
+        upto = np.concatenate([[0], np.cumsum(value[held])])
+        per_part = upto[first[1:]] - upto[first[:-1]]
+        totals.append([int(per_part[np.frombuffer(x, np.int32)].sum()) for x in texts["parts"]])
+    return pd.DataFrame({"same": texts["same"], "n_best": totals[0], "count_sum": totals[1]})
+
+
+def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text", groups: Column | None = None, block_bytes: int = 8_000_000) -> DataFrame:
     """Align the tokens of a byte-level vocabulary with those of a SentencePiece
     model in every document.
 
@@ -179,7 +210,7 @@ def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_col:
 
     A text that is null or empty, or that a tokenizer does not keep byte for byte,
     has no tokens: zeros and an empty text.  Texts may be of any length; a task
-    holds one long text, or about 4 MB of short ones, at a time.  Repeated rows
+    holds one long text, or about ``block_bytes`` of short ones, at a time.  Repeated rows
     count each; other columns are ignored, whatever their names.
     """
     spark = prepare_workers(documents.sparkSession)
@@ -187,7 +218,7 @@ def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_col:
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     digest = F.unhex(F.sha2("text", 256))
     texts = docs.where("text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies")).select(digest.alias("same"), "text", "copies")
-    aligned = tables.store(_aligned_texts(texts, byte_file, piece_file).withColumn("groups", F.col("groups") if groups is None else groups))
+    aligned = tables.store(_aligned_texts(texts, byte_file, piece_file, block_bytes).withColumn("groups", F.col("groups") if groups is None else groups))
 
     pairs = aligned.where("codes is not null").select("block", F.posexplode(F.arrays_zip("codes", "times")).alias("at", "x")).select("block", "at", "x.*")
     counts = pairs.groupBy("codes").agg(F.sum("times").alias("count"))
@@ -196,11 +227,10 @@ def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_col:
     most = counts.groupBy("piece").agg(F.max("count").alias("most"))  # one row per piece of the vocabulary
     counts = counts.join(F.broadcast(most), "piece").select("codes", "count", (F.col("count") == F.col("most")).alias("best"))
     answers = pairs.select(F.col("block").alias("of"), "at", "codes").join(counts.hint("merge"), "codes").select("of", "at", "count", "best")
-    measured = aligned.where("n_links > 0").select("block", "same", "links").groupBy("block").cogroup(answers.groupBy("of"))
+    measured = aligned.select("block", "same", "parts", "held", "first").groupBy("block").cogroup(answers.groupBy("of"))
     measured = measured.applyInPandas(_measure, "same binary, n_best long, count_sum long")
 
     # Both lists grow with the corpus, so neither is broadcast.
-    plain = ["n_a", "n_b", "n_groups", "n_links"]
-    known = tables.store(aligned.where("n_links > 0").select("same", *plain, "groups").join(measured.hint("merge"), "same"))
+    known = tables.store(aligned.select("same", *COUNTS, "groups").join(measured.hint("merge"), "same"))
     out = docs.select("id", F.when(F.col("text") != "", digest).alias("same")).join(known.hint("merge"), "same", "left")
-    return out.select(F.col("id").alias(id_col), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (*plain, "n_best", "count_sum")), F.coalesce("groups", F.lit("")).alias("groups"))
+    return out.select(F.col("id").alias(id_col), *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in (*COUNTS, "n_best", "count_sum")), F.coalesce("groups", F.lit("")).alias("groups"))
