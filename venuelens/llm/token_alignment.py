@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -60,6 +61,8 @@ def byte_vocabulary(path: str) -> Vocabulary:
     fast = tiktoken.Encoding("bytes", pat_str=WORD, mergeable_ranks=ranks, special_tokens={})
 
     def encode(texts: list[str]) -> list[list[int]]:
+        if SETTLED.fullmatch("".join(texts)):
+            return list(map(fast.encode_ordinary, texts))
         return [fast.encode_ordinary(t) if SETTLED.fullmatch(t) else own.encode(t, add_special_tokens=False).ids for t in texts]
 
     return Vocabulary(encode, tokens)
@@ -93,13 +96,20 @@ class Aligner:
                 found[0][i], found[1][i] = [], []
         return found
 
-    def __call__(self, texts: list[str]) -> dict:
+    def __call__(self, texts: list[str], chars: int = 1_000_000) -> dict:
+        """:meth:`align`, about ``chars`` at a time, to hold few tokens at once."""
+        piece = np.cumsum([len(t) for t in texts]) // chars
+        cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+        done = [self.align(texts[a:b]) for a, b in zip(cuts, cuts[1:])]
+        return {c: sum((d[c] for d in done), []) if c == "groups" else np.concatenate([d[c] for d in done]) for c in done[0]}
+
+    def align(self, texts: list[str]) -> dict:
         """Per text ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and ``groups``
         (written out), and ``links``: the code ``a * pieces + b`` of every pair of
         tokens that share a byte, text by text."""
         ids = self._ids(texts)
         counts = [np.array([len(x) for x in side], np.int64) for side in ids]
-        flat = [np.fromiter((i for x in side for i in x), np.int64, n.sum()) for side, n in zip(ids, counts)]
+        flat = [np.fromiter(chain.from_iterable(side), np.int64, n.sum()) for side, n in zip(ids, counts)]
         # Both sides have the same bytes, so ends can be counted through all texts.
         ends = [np.cumsum(size[x]) for size, x in zip(self.sizes, flat)]
         text_ends = [np.concatenate([[0], e])[np.cumsum(n)] for e, n in zip(ends, counts)][0]
@@ -151,14 +161,15 @@ def _aligned_texts(texts: DataFrame, byte_file: str, piece_file: str, block_byte
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(byte_file, piece_file)
         for batch in in_slices(batches, "text", block_bytes):
-            texts = [cut(t) for t in batch.column("text").to_pylist()]
             number: dict[str, int] = {}
-            for parts in texts:
+            numbers = []
+            for text in batch.column("text"):
+                parts = cut(text.as_py())
                 for part in parts:
                     number.setdefault(part, len(number))
+                numbers.append(np.fromiter(map(number.__getitem__, parts), np.int32, len(parts)))
             got = align(list(number))
             whole = got["n_a"] > 0
-            numbers = [np.fromiter(map(number.__getitem__, parts), np.int32, len(parts)) for parts in texts]
             good = [bool(whole[x].all()) for x in numbers]
             numbers = [x if fine else x[:0] for x, fine in zip(numbers, good)]
             owner, flat = np.repeat(np.arange(len(numbers)), [len(x) for x in numbers]), np.concatenate(numbers)
@@ -196,7 +207,7 @@ def _measure(texts: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"same": texts["same"], "n_best": totals[0], "count_sum": totals[1]})
 
 
-def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text", groups: Column | None = None, block_bytes: int = 8_000_000) -> DataFrame:
+def align_tokens(documents: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text", groups: Column | None = None, block_bytes: int = 4_000_000) -> DataFrame:
     """Align the tokens of a byte-level vocabulary with those of a SentencePiece
     model in every document.
 
