@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from venuelens.schemas import HOURS_JSON
+
 # Day names by weekday index, Monday = 0.
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
-_HHMM = r"^([01][0-9]|2[0-3])[0-5][0-9]$"
+# \z is the true end of the text; $ would also match before a final line feed.
+_HHMM = r"^([01][0-9]|2[0-3])[0-5][0-9]\z"
 
 
 def day_index(name: Column) -> Column:
@@ -19,7 +22,7 @@ def day_index(name: Column) -> Column:
 
 def valid_day(day_text: Column) -> Column:
     """Whether a period's day is a weekday index from 0 to 6, as a number or text."""
-    return F.trim(day_text).rlike(r"^[0-6]$")
+    return F.trim(day_text).rlike(r"^[0-6]\z")
 
 
 def valid_time(hhmm: Column) -> Column:
@@ -52,6 +55,23 @@ def overnight_flag(flag_text: Column) -> Column:
     return F.when(f == "true", F.lit(True)).when(f == "false", F.lit(False))
 
 
+def opening_periods(business_hours: Column) -> Column:
+    """The valid periods of an hours text as an array of ``(day, start, end,
+    overnight)``, typed like the hours fact.  A period with a bad weekday or time
+    covers no time and is left out."""
+    opened = F.flatten(F.transform(F.from_json(business_hours, HOURS_JSON), lambda b: F.coalesce(b["open"], F.array())))
+    fine = lambda p: F.coalesce(valid_day(p["day"]) & valid_time(p["start"]) & valid_time(p["end"]), F.lit(False))
+    typed = lambda p: F.struct(
+        typed_day(p["day"]).alias("day"), typed_time(p["start"]).alias("start"), typed_time(p["end"]).alias("end"), overnight_flag(p["is_overnight"]).alias("overnight")
+    )
+    return F.coalesce(F.transform(F.filter(opened, fine), typed), F.array())
+
+
+def open_at(periods: Column, at_day, at_time) -> Column:
+    """Whether any of :func:`opening_periods` covers a time, by the same-day rule."""
+    return F.exists(periods, lambda p: F.coalesce(covers_same_day(p["day"], p["start"], p["end"], p["overnight"], at_day, at_time), F.lit(False)))
+
+
 def day_name(day: Column) -> Column:
     """Day name of a weekday index 0 to 6."""
     return F.array(*[F.lit(d) for d in DAY_NAMES])[day.cast("int")]

@@ -261,3 +261,27 @@ SQL = {
     "nearest_listings": NEAREST_LISTINGS,
     "city_cleaning_map": CITY_CLEANING_MAP,
 }
+
+# Every open minute of the week by itself, then the minutes that follow a closed one.
+WEEKLY_SCHEDULE = f"""
+WITH hours AS ({FCT_HOURS}), p AS (
+  SELECT restaurant_id AS id, day_of_week * 1440 + CAST(start_time[1:2] AS INT) * 60 + CAST(start_time[4:5] AS INT) AS a,
+         CAST(end_time[1:2] AS INT) * 60 + CAST(end_time[4:5] AS INT) - CAST(start_time[1:2] AS INT) * 60 - CAST(start_time[4:5] AS INT)
+           + CASE WHEN is_overnight THEN 1440 ELSE 0 END AS n
+  FROM hours
+), minutes AS (SELECT DISTINCT id, m % 10080 AS m FROM (SELECT DISTINCT id, unnest(range(a, a + n)) AS m FROM p WHERE n > 0)
+), sums AS (SELECT id, count(*) AS total FROM minutes GROUP BY id
+), marks AS (
+  SELECT id, m, lag(m) OVER w AS before, last_value(m) OVER (PARTITION BY id ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS final
+  FROM minutes WINDOW w AS (PARTITION BY id ORDER BY m)
+), opens AS (SELECT id, m AS a FROM marks WHERE coalesce(before, final - 10080) <> m - 1
+), shuts AS (SELECT m.id, m.m + 1 AS b FROM minutes m ANTI JOIN minutes n ON m.id = n.id AND n.m = (m.m + 1) % 10080
+), runs AS (
+  SELECT o.id, o.a, min((s.b - o.a + 10079) % 10080 + 1) AS open, (SELECT min((q.a - o.a + 10079) % 10080 + 1) FROM opens q WHERE q.id = o.id) AS next
+  FROM opens o JOIN shuts s ON o.id = s.id GROUP BY ALL
+)
+SELECT id AS restaurant_id, CAST(a AS INT) AS opens_at, CAST(open AS INT) AS open_minutes, CAST(next - open AS INT) AS closed_minutes FROM runs
+UNION ALL SELECT id, 0, 10080, 0 FROM sums WHERE total = 10080
+"""
+
+SQL["weekly_schedule"] = WEEKLY_SCHEDULE

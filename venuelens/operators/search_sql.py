@@ -86,3 +86,22 @@ SQL = {
     "listings_open_at_spillover": LISTINGS_OPEN_AT_SPILLOVER,
     "top_listings": TOP_LISTINGS,
 }
+
+_FLAGS = f"""
+WITH {_MARTS},
+flags AS (
+  SELECT id, city, category_titles, transactions, coalesce(city IN ('Port Ellery', 'West Halloway'), false) AS c,
+         coalesce(list_has_any(category_titles, ['Korean', 'Thai']), false) AS k, coalesce(list_has_any(transactions, ['delivery']), false) AS t,
+         id IN ({_OPEN_MON_1900}) AS o
+  FROM dim
+)
+"""
+
+FACET_COUNTS = _FLAGS + """
+SELECT 'city' AS facet, city AS value, count(DISTINCT id) FILTER (k AND t AND o) AS listings, city IN ('Port Ellery', 'West Halloway') AS selected
+FROM flags WHERE city IS NOT NULL GROUP BY city
+UNION ALL SELECT 'category', v, count(DISTINCT id) FILTER (c AND t AND o), v IN ('Korean', 'Thai') FROM (SELECT *, unnest(category_titles) AS v FROM flags) GROUP BY v
+UNION ALL SELECT 'transaction', v, count(DISTINCT id) FILTER (c AND k AND o), v = 'delivery' FROM (SELECT *, unnest(transactions) AS v FROM flags) GROUP BY v
+"""
+
+SQL["facet_counts"] = FACET_COUNTS

@@ -14,7 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelens.operators import closure, geo, history, ingest, marts, profiles, quality, saved, search, sketches, staging, venues
+from venuelens.operators import (
+    choices, closure, coverage, drift, facets, geo, history, ingest, marts, profiles, quality, saved, schedule, search, sketches, staging, venues,
+)
 from venuelens.plans import loading, quarantine, refresh
 from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS, RAW_COLUMNS
 from venuelens.sources import fetch, rawstore, responses, sinks
@@ -151,6 +153,12 @@ def facet_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     return search.facet_transactions(dimension(spark, base_dir), read_table(spark, base_dir, "transaction_labels"))
 
 
+def facet_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings that each search option would give under the rest of the flagship
+    selection."""
+    return facets.facet_counts(dimension(spark, base_dir), **FLAGSHIP)
+
+
 def periods_open_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """Opening periods covering Monday 01:00 under the same-day overnight rule."""
     return search.periods_open_at(hours(spark, base_dir), 0, "01:00:00").select(*HOURS_COLUMNS)
@@ -387,6 +395,18 @@ def uncovered_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.uncovered_listings(geo.subdivide_cells(_anchors(spark, base_dir)), _located(spark, base_dir))
 
 
+def unseen_listings_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings that the landed walks have shown of every planned cell, and an
+    estimate of those they have not."""
+    return coverage.unseen_listings_per_cell(geo.subdivide_cells(_anchors(spark, base_dir)), responses.flatten_listing(_pages(spark, base_dir)))
+
+
+def best_choices_nearby(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings near every search anchor that no other beats on rating, reviews
+    and distance together."""
+    return choices.best_choices_nearby(_anchors(spark, base_dir), _located(spark, base_dir))
+
+
 def geo_grid_density(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing density on a 0.01-degree grid."""
     return geo.geo_grid_density(_located(spark, base_dir))
@@ -429,6 +449,11 @@ def hours_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.hours_coverage(hours(spark, base_dir))
 
 
+def weekly_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listing's merged opening times and closed gaps of a week."""
+    return schedule.weekly_schedule(hours(spark, base_dir))
+
+
 def open_listings_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings open at the top of every hour of the week."""
     dim, fct = marts_once(spark, base_dir)
@@ -569,6 +594,12 @@ def saved_search_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return saved.new_matches(read_table(spark, base_dir, "saved_searches"), built(seen), built(seen.unionByName(batch)))
 
 
+def saved_search_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every saved search matched when it was created, what it matches now,
+    and what stayed."""
+    return drift.search_drift(read_table(spark, base_dir, "saved_searches"), _raw(spark, base_dir), _aliases(spark, base_dir))
+
+
 # --- estimates and models ---------------------------------------------------
 
 def approx_popularity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ _MODULES = [
     "venuelens.operators.history_sql",
     "venuelens.operators.ingest_sql",
     "venuelens.operators.profiles_sql",
+    "venuelens.operators.geo_sql",
 ]
 
 
