@@ -45,3 +45,30 @@ SQL = {
     "unseen_listings_per_cell": UNSEEN_LISTINGS_PER_CELL,
     "best_choices_nearby": BEST_CHOICES_NEARBY,
 }
+
+# Every tile of every depth that holds a listing, and the listings in its disc.
+DENSITY_CELL_PLAN = f"""
+WITH RECURSIVE d AS MATERIALIZED (
+  SELECT DISTINCT id, latitude AS lat, longitude AS lng FROM ({DIM_LISTINGS}) WHERE latitude >= -90 AND latitude < 90 AND longitude >= -180 AND longitude < 180
+), tiles AS (
+  SELECT DISTINCT depth, CAST(floor((lng + 180) / 360 * pow(2, depth)) AS BIGINT) AS x, CAST(floor((lat + 90) / 180 * pow(2, depth)) AS BIGINT) AS y
+  FROM d, range(0, 19) AS t(depth)
+), discs AS (
+  SELECT *, (y + 0.5) * 180 / pow(2, depth) - 90 AS c_lat, (x + 0.5) * 360 / pow(2, depth) - 180 AS c_lng,
+         y * 180 / pow(2, depth) - 90 AS south, (y + 1) * 180 / pow(2, depth) - 90 AS north, x * 360 / pow(2, depth) - 180 AS west FROM tiles
+), sized AS (
+  SELECT *, CAST(ceil(greatest({_metres('c_lat', 'c_lng', 'south', 'west')}, {_metres('c_lat', 'c_lng', 'north', 'west')})) AS INT) AS radius_m FROM discs
+), full_tiles AS MATERIALIZED (
+  SELECT s.depth, s.x, s.y, any_value(c_lat) AS latitude, any_value(c_lng) AS longitude, any_value(radius_m) AS radius_m,
+         count_if({_metres('c_lat', 'c_lng', 'd.lat', 'd.lng')} <= radius_m) AS listings
+  FROM sized s, d GROUP BY s.depth, s.x, s.y
+), plan AS (
+  SELECT * FROM full_tiles WHERE depth = 0
+  UNION ALL
+  SELECT f.* FROM plan p JOIN full_tiles f ON f.depth = p.depth + 1 AND f.x // 2 = p.x AND f.y // 2 = p.y
+  WHERE p.radius_m > 100 AND (p.radius_m > 40000 OR p.listings > 1000)
+)
+SELECT CAST(depth AS INT) AS depth, x, y, latitude, longitude, radius_m, listings FROM plan WHERE radius_m <= 100 OR (radius_m <= 40000 AND listings <= 1000)
+"""
+
+SQL["density_cell_plan"] = DENSITY_CELL_PLAN

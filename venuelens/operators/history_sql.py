@@ -207,3 +207,11 @@ SQL.update({
     "status_changes_in_runs": STATUS_CHANGES_IN_RUNS,
     "resume_fetch_plan": RESUME_FETCH_PLAN,
 })
+
+STREAM_LOST_LISTINGS = """
+WITH s AS (SELECT DISTINCT id, ingestion_timestamp AS t FROM raw_listings WHERE id IS NOT NULL AND ingestion_timestamp IS NOT NULL),
+n AS (SELECT *, lead(t) OVER (PARTITION BY id ORDER BY t) AS back, (SELECT max(t) FROM s) AS newest FROM s)
+SELECT id, t AS last_seen, back AS returned_at FROM n WHERE epoch_us(coalesce(back, newest)) - epoch_us(t) > 200 * 86400000000
+"""
+
+SQL["stream_lost_listings"] = STREAM_LOST_LISTINGS

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelens.operators import (
-    choices, closure, coverage, drift, facets, geo, history, ingest, marts, profiles, quality, saved, schedule, search, sketches, staging, venues,
+    cellplan, choices, closure, coverage, drift, facets, geo, history, ingest, marts, profiles, quality, quarters, saved, schedule, search, sketches, staging, venues,
 )
 from venuelens.plans import loading, quarantine, refresh
 from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS, RAW_COLUMNS
 from venuelens.sources import fetch, rawstore, responses, sinks
 from venuelens.sources.tables import read_table
 from venuelens.streaming import jobs as streaming_jobs
+from venuelens.streaming import lost
 
 # The flagship search: Korean or Thai places in Port Ellery or West Halloway
 # that deliver and are open on Monday at 19:00, most popular first.
@@ -358,6 +359,21 @@ def city_cleaning_map(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def quarter_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Listings that any two quarterly loads share, lost and gained, estimated from
+    one stored sketch per quarter."""
+    stored = os.path.join(sinks.new_run_dir(spark, "quarters"), "sketches")
+    return quarters.quarter_overlap(sinks.replace_table(quarters.quarter_sketches(_raw(spark, base_dir)), stored))
+
+
+def value_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns whose values are spread differently from one quarter to the next,
+    over the raw history and the accepted landed rows."""
+    columns = ["ingestion_timestamp", *quarters.COMPARED]
+    raw = _raw(spark, base_dir).dropDuplicates(["ingest_seq"]).select(columns)
+    return quarters.value_shifts(raw.unionByName(_accepted_landed(spark, base_dir).select(columns)))
+
+
 # --- cells and proximity ----------------------------------------------------
 
 def _anchors(spark, base_dir):
@@ -395,6 +411,12 @@ def uncovered_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return geo.uncovered_listings(geo.subdivide_cells(_anchors(spark, base_dir)), _located(spark, base_dir))
 
 
+def density_cell_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search discs for the next sweep, small enough for one walk to reach every
+    listing inside."""
+    return cellplan.density_cell_plan(_located(spark, base_dir))
+
+
 def unseen_listings_per_cell(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings that the landed walks have shown of every planned cell, and an
     estimate of those they have not."""
@@ -639,6 +661,13 @@ def stream_latest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def stream_lost_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Watch ``base_dir``'s raw sightings as a stream for listings that went missing
+    for over 200 days."""
+    run = sinks.new_run_dir(spark, "stream-lost")
+    return lost.stream_lost_listings(spark, *_arrivals(spark, base_dir, "raw_listings"), os.path.join(run, "store"), os.path.join(run, "checkpoint"))
+
+
 def stream_fetch_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monitor ``base_dir``'s request log as a stream."""
     run = sinks.new_run_dir(spark, "stream-status")
