@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "raw_listings", "response_pages", "search_anchors", "saved_searches",
-    "city_aliases", "known_cities", "transaction_labels",
+    "city_aliases", "known_cities", "transaction_labels", "service_pages",
 ]
 
 

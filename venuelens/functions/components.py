@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.sources.runtables import RunTables
@@ -34,10 +34,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         wide = tables.store(both.where("v > u").join(best, "u").select(F.col("v").alias("u"), F.col("m").alias("v")))
         down = wide.join(_least_neighbour(wide), "u")
         moved = down.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        seen_now = Observation()
-        new = tables.store(moved.unionByName(down.select("u", F.col("m").alias("v"))).distinct().observe(
-            seen_now, F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("x"), F.sum(F.hash("u", "v").cast("long")).alias("s")))
-        state = seen_now.get
+        new = tables.store(moved.unionByName(down.select("u", F.col("m").alias("v"))).distinct())
+        state = new.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first()
         tables.drop(edges, wide)
         edges = new
         if state == seen:

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelens.sources.sinks import cut_lineage
@@ -62,6 +61,15 @@ def listing_features(raw: DataFrame) -> DataFrame:
     )
 
 
+def _risk(scaler, regression) -> Column:
+    """The fitted probability as a plain expression over the features."""
+    odds = F.lit(float(regression.intercept))
+    for name, weight, mean, deviation in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std):
+        if deviation:
+            odds = odds + (F.col(name) - F.lit(float(mean))) * F.lit(float(weight / deviation))
+    return 1 / (1 + F.exp(-odds))
+
+
 def closure_risk(raw: DataFrame, staged: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
     """Out-of-fold closure probability of every staged listing with a known
     closed flag: (id, risk)."""
@@ -74,9 +82,7 @@ def closure_risk(raw: DataFrame, staged: DataFrame, folds: int = 5, seed: int =
     pipeline = Pipeline(stages=[assembler, scaler, lr])
     scored = None
     for k in range(folds):
-        model = pipeline.fit(data.where(F.col("fold") != k))
-        part = model.transform(data.where(F.col("fold") == k)).select(
-            "id", vector_to_array("probability")[1].alias("risk")
-        )
+        _, scaled, fitted = pipeline.fit(data.where(F.col("fold") != k)).stages
+        part = data.where(F.col("fold") == k).select("id", _risk(scaled, fitted).alias("risk"))
         scored = part if scored is None else scored.unionByName(part)
     return scored

@@ -193,22 +193,14 @@ def overlapping_cell_groups(cells: DataFrame) -> DataFrame:
     """Connected components of overlapping cell discs (centre distance below
     the sum of radii).
 
-    Links come from a tile self-join.  group_id is the least cell_seq of the
-    component, however long the chain of overlaps.
+    group_id is the least cell_seq of the component, however long the chain of
+    overlaps.
     """
     c = cells.select("cell_seq", "latitude", "longitude", "radius_m")
-    tile_deg, cos_min = grid_size(c, c)
-    lng_tile = tile_deg / cos_min
-    t = c.withColumn("ty", _tile(F.col("latitude"), tile_deg)).withColumn("tx", _tile(F.col("longitude"), lng_tile))
-    nb = t.select(
-        F.col("cell_seq").alias("b"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lng"), F.col("radius_m").alias("b_r"),
-        F.explode(F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])).alias("o"),
-        "ty", "tx",
-    ).select("b", "b_lat", "b_lng", "b_r", (F.col("ty") + F.col("o.dy")).alias("ty"), (F.col("tx") + F.col("o.dx")).alias("tx"))
-    pairs = t.join(nb, ["ty", "tx"]).where(F.col("cell_seq") < F.col("b"))
-    links = pairs.where(
-        haversine_m(F.col("latitude"), F.col("longitude"), F.col("b_lat"), F.col("b_lng")) < F.col("radius_m") + F.col("b_r")
-    ).select(F.col("cell_seq").alias("a"), "b")
+    widest = c.agg(F.max("radius_m")).first()[0] or 0
+    reach = c.select(F.col("cell_seq").alias("b"), "latitude", "longitude", F.col("radius_m").alias("b_r"), (F.col("radius_m") + widest).alias("reach"))
+    near = discs_covering(c, reach.drop("b_r"), "b", "reach").join(reach.select("b", "b_r"), "b").where(F.col("cell_seq") < F.col("b"))
+    links = near.where(F.col("distance_m") < F.col("radius_m") + F.col("b_r")).select(F.col("cell_seq").alias("a"), "b")
     found = connected_components(links, "a", "b")
     labels = c.join(found, F.col("cell_seq") == F.col("node"), "left").select(F.col("cell_seq").alias("a"), F.coalesce("component", "cell_seq").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))

@@ -1,6 +1,8 @@
 """Reference SQL (DuckDB) for the landed-page reports; compared with
 :mod:`venuelens.sources.responses` and :mod:`venuelens.operators.ingest`."""
 
+from venuelens.operators.marts_sql import DIM_LISTINGS
+
 # Status-200 pages whose body is a JSON object, latest row per page.
 _USABLE = """
 usable AS (
@@ -204,3 +206,25 @@ SELECT m.*, m.id IN (SELECT id FROM batch) AS changed FROM merged m
 
 
 SQL["upsert_dimension"] = _upsert_dimension_sql()
+
+# Listings before and after a sweep that gets every page the service has.
+QUARTERLY_SWEEP = f"""
+WITH older AS (SELECT * FROM raw_listings), service AS (SELECT DISTINCT cell_seq, page_offset, status, body FROM service_pages),
+planned AS (SELECT anchor_id * 4 + unnest([0, 1, 2, 3]) AS cell_seq FROM search_anchors),
+found AS (
+  WITH response_pages AS (
+    SELECT 1::BIGINT AS run_id, cell_seq, page_offset, status, 1 AS attempts, TIMESTAMP '2027-01-01' AS fetched_at, body FROM service SEMI JOIN planned USING (cell_seq)
+  ) SELECT * FROM ({FLATTEN_LISTING})
+), old AS (SELECT DISTINCT id FROM ({DIM_LISTINGS})),
+new AS (
+  WITH raw_listings AS (
+    SELECT * FROM older UNION ALL BY NAME
+    SELECT * EXCLUDE (run_id, cell_seq, page_offset, pos), 1000000000000 + row_number() OVER (ORDER BY cell_seq, page_offset, pos) AS ingest_seq FROM found
+  ) SELECT id, max(popularity_score) AS popularity_score FROM ({DIM_LISTINGS}) GROUP BY id
+)
+SELECT coalesce(o.id, n.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'entered' WHEN n.id IS NULL THEN 'left' WHEN n.id IN (SELECT id FROM found) THEN 'seen' ELSE 'unseen' END AS outcome, popularity_score
+FROM old o FULL JOIN new n ON o.id = n.id
+"""
+
+SQL["quarterly_sweep"] = QUARTERLY_SWEEP

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.hours import covers_same_day, minutes_of
-from venuelens.operators.search import distinct_listings
+from venuelens.operators.search import distinct_listings, listings_by_city
 
 
 def city_category_summary(dim: DataFrame) -> DataFrame:
     """Listings, mean rating and mean popularity per (city, category title)."""
-    rows = distinct_listings(dim).select(
+    rows = listings_by_city(dim).select(
         "id", "city", "rating", "popularity_score", F.explode(F.array_distinct("category_titles")).alias("title")
     )
     return rows.groupBy("city", "title").agg(
@@ -23,7 +23,7 @@ def city_category_summary(dim: DataFrame) -> DataFrame:
 
 def price_tier_summary(dim: DataFrame) -> DataFrame:
     """Listings and mean rating per (city, price tier)."""
-    return distinct_listings(dim).groupBy("city", "price").agg(
+    return listings_by_city(dim).groupBy("city", "price").agg(
         F.count(F.lit(1)).alias("listings"), F.avg("rating").alias("avg_rating")
     )
 
@@ -35,7 +35,7 @@ def transaction_mix_by_city(dim: DataFrame) -> DataFrame:
     second over listings gives the city totals; they meet on city, a key with
     few distinct values on either side.
     """
-    d = distinct_listings(dim).select("id", "city", "transactions")
+    d = listings_by_city(dim).select("id", "city", "transactions")
     per_code = d.select("city", F.explode(F.array_distinct("transactions")).alias("code")).groupBy("city", "code").agg(
         F.count(F.lit(1)).alias("listings")
     )

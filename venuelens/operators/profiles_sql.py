@@ -6,6 +6,7 @@ from venuelens.operators.search_sql import SEARCH_LISTINGS
 
 _MARTS = f"dim AS ({DIM_LISTINGS}), hours AS ({FCT_HOURS})"
 _D = "(SELECT DISTINCT ON (id) * FROM dim)"
+_BY_CITY = "(SELECT DISTINCT ON (id, city) * FROM dim)"
 _SEARCH = f"s AS ({SEARCH_LISTINGS})"
 
 RESULT_TABLE = f"""
@@ -79,18 +80,18 @@ WHERE restaurant_id IS NOT NULL AND restaurant_id NOT IN (SELECT id FROM dim) GR
 """
 
 CITY_CATEGORY_SUMMARY = f"""
-WITH {_MARTS}, d AS (SELECT id, city, rating, popularity_score, unnest(list_distinct(category_titles)) AS title FROM {_D})
+WITH {_MARTS}, d AS (SELECT id, city, rating, popularity_score, unnest(list_distinct(category_titles)) AS title FROM {_BY_CITY})
 SELECT city, title, count(*) AS listings, avg(rating) AS avg_rating, avg(popularity_score) AS avg_popularity
 FROM d GROUP BY city, title
 """
 
 PRICE_TIER_SUMMARY = f"""
 WITH {_MARTS}
-SELECT city, price, count(*) AS listings, avg(rating) AS avg_rating FROM {_D} GROUP BY city, price
+SELECT city, price, count(*) AS listings, avg(rating) AS avg_rating FROM {_BY_CITY} GROUP BY city, price
 """
 
 TRANSACTION_MIX_BY_CITY = f"""
-WITH {_MARTS}, d AS {_D},
+WITH {_MARTS}, d AS {_BY_CITY},
 t AS (SELECT city, code, count(*) AS listings FROM (SELECT city, unnest(list_distinct(transactions)) AS code FROM d) GROUP BY ALL),
 c AS (SELECT city, count(*) AS city_listings FROM d GROUP BY city)
 SELECT t.city, t.code, t.listings, c.city_listings, t.listings / c.city_listings AS share

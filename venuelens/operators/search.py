@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from venuelens.functions.hours import covers_same_day, covers_spillover
 from venuelens.functions.joins import broadcast_if_small, relabel_codes
 from venuelens.functions.ranking import rank_all, top_ranked
+from venuelens.operators.staging import latest_per_key
 
 def popularity_order() -> list[Column]:
     """Most popular first, NULL scores last, then id by code point."""
@@ -94,8 +95,14 @@ def result_columns(ranked: DataFrame) -> DataFrame:
 
 
 def distinct_listings(dim: DataFrame) -> DataFrame:
-    """One row per dimension id (a repeated dimension row counts once)."""
-    return dim.dropDuplicates(["id"])
+    """One row per dimension id (a repeated dimension row counts once).  Of a
+    listing with several cities, the row of the first by name."""
+    return latest_per_key(dim, "id", [F.col("city").asc_nulls_last()])
+
+
+def listings_by_city(dim: DataFrame) -> DataFrame:
+    """One row per dimension id and city."""
+    return dim.dropDuplicates(["id", "city"])
 
 
 def facet_cities(dim: DataFrame) -> DataFrame:

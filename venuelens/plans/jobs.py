@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from venuelens.operators import (
     cellplan, choices, closure, coverage, drift, facets, geo, history, ingest, marts, profiles, quality, quarters, saved, schedule, search, sketches, staging, venues,
 )
-from venuelens.plans import loading, quarantine, refresh
+from venuelens.plans import loading, quarantine, refresh, sweep
 from venuelens.schemas import DIM_COLUMNS, HOURS_COLUMNS, RAW_COLUMNS
 from venuelens.sources import fetch, rawstore, responses, sinks
 from venuelens.sources.tables import read_table
@@ -550,6 +550,21 @@ def gated_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+SWEEP_LOADED_AT = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def quarterly_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Walk every cell against the search service kept in ``service_pages``, load
+    and publish the result; returns what became of each listing."""
+    replies = fetch.recorded_replies(read_table(spark, base_dir, "service_pages"))
+    cells = geo.subdivide_cells(_anchors(spark, base_dir)).join(replies, "cell_seq", "left")
+    at = lambda name: os.path.join(base_dir, f"{name}.parquet")
+    return sweep.quarterly_sweep(
+        spark, cells, fetch.recorded_page, [at("raw_listings")], {n: at(n) for n in ("city_aliases", "known_cities")},
+        sinks.new_run_dir(spark, "sweep"), SWEEP_LOADED_AT, pause_s=0.0,
+    )
+
+
 def quarantine_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the marts with every sound listing, after loading the landed runs;
     returns each listing's verdict."""

@@ -17,9 +17,9 @@ PAGE = ["run_id", "cell_seq", "page_offset"]
 
 
 def _is_object(body):
-    """Whether the whole body parses as one JSON object; a reply that was cut
-    off does not."""
-    return F.ltrim(body).startswith("{") & F.try_parse_json(body).isNotNull()
+    """Whether the whole body parses as one JSON object, which may repeat a key or
+    start with white space; a reply that was cut off does not."""
+    return F.json_object_keys(body).isNotNull()
 
 
 def usable_pages(pages: DataFrame, require_listings: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuelens import schemas
 from venuelens.session import prepare
+from venuelens.sources.sinks import replace_table
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -32,3 +33,11 @@ def read_raw(spark: SparkSession, *paths: str) -> DataFrame:
 def read_seed_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Load a headed CSV lookup (city aliases, known cities, labels) as a table."""
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).option("header", True).csv(path)
+
+
+def load_lookup(spark: SparkSession, path: str, name: str, target: str) -> DataFrame:
+    """Store a lookup file, headed CSV or Parquet, as the table at ``target`` and
+    return it as read back."""
+    prepare(spark)
+    rows = read_seed_csv(spark, path, name) if path.endswith(".csv") else spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(path)
+    return replace_table(rows, target)
