@@ -70,7 +70,8 @@ class WordTokenizer(WordCache):
             self.forget()
             new = met
         if new:
-            parts = [_words(c if c.isascii() else unicodedata.normalize("NFC", c)) for c in (x.lower() for x in new)]
+            # Composed first: a letter may be composed only in upper case.
+            parts = [_words((c if c.isascii() else unicodedata.normalize("NFC", c)).lower()) for c in new]
             unknown = list({w for p in parts for w in p if w not in self._words})
             if unknown:
                 self._learn_words(unknown)
