@@ -129,6 +129,15 @@ def _likely(pairs: DataFrame, reps: DataFrame, k: int, least: float) -> DataFram
     return joined.where(F.size(F.array_intersect(union, both)) >= F.size(union) * F.lit(least)).select("a", "b")
 
 
+def _may_share(k: int, similarity: float, one: str, other: str) -> Column:
+    """Whether the bit maps of two structs ``(n, bits)`` allow as many common
+    retained values as documents of this similarity have."""
+    bits = lambda side, i: F.get(F.col(f"{side}.bits"), F.lit(i))
+    common = sum(F.bit_count(bits(one, i).bitwiseAND(bits(other, i))) for i in range(MAP))
+    # Values can fall on the same bit, so fewer bits than shared values are asked for.
+    return common >= F.floor(_overlap(F.least(f"{one}.n", f"{other}.n", F.lit(k)), k, similarity) * 0.6)
+
+
 def _linked(similarity: Fraction):
     """Links between the full sets of one group of documents, each to the
     smallest id that it reaches within the group."""
@@ -171,26 +180,30 @@ def near_duplicates(
     held = [F.any_value(c).alias(c) for c in ("n", "sketch", "bits")]
     classes = tables.store(described.where("n > 0").groupBy("same").agg(F.min("id").alias("id"), *held))
     reps = classes.select("id", "n", "sketch")
-    filed = tables.store(_inverted_lists(reps, k, similarity))
+    filed = _inverted_lists(reps, k, similarity)
+
+    member = F.struct("id", "n", "bits").alias("m")
+    filed = tables.store(filed.join(classes.select("id", "n", "bits"), "id").select("value", member))
+    centres = filed.groupBy("value").agg(F.min("m").alias("x"), F.max("m").alias("y")).where("x.id != y.id")
+    near = tables.store(filed.join(centres, "value"))
+
+    def to(c: str) -> DataFrame:
+        """Members of a list with one of its two centres, where they may be similar."""
+        met = near.where((F.col("m.id") != F.col(f"{c}.id")) & _may_share(k, similarity, "m", c))
+        return met.select(F.least("m.id", f"{c}.id").alias("a"), F.greatest("m.id", f"{c}.id").alias("b"))
 
-    centres = tables.store(filed.groupBy("value").agg(F.min("id").alias("x"), F.max("id").alias("y")).where("x != y"))
-    near = filed.join(centres, "value")
-    to = lambda c: near.where(f"id != {c}").select(F.least("id", c).alias("a"), F.greatest("id", c).alias("b"))
     least = similarity - 5 * sqrt(similarity * (1 - similarity) / k)  # the estimate of a link is hardly ever lower
     # Families may be wider than links: comparing inside them is cheap, pairing across them is not.
     families = tables.store(connected_components(_likely(to("x").unionByName(to("y")).distinct(), reps, k, least / 3), "a", "b"))
 
-    placed = near.select("value", "id").join(classes.select("id", "n", "bits"), "id").join(families, F.col("id") == F.col("node"), "left")
-    placed = tables.store(placed.select("value", "id", "n", "bits", F.coalesce("component", "id").alias("family")))
+    placed = near.select("value", "m").join(families, F.col("m.id") == F.col("node"), "left")
+    placed = tables.store(placed.select("value", "m", F.coalesce("component", "m.id").alias("family")))
     apart = placed.groupBy("value").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x != y").select("value")
     apart = tables.store(placed.join(apart, "value"))
-    other = apart.select("value", *(F.col(c).alias(f"{c}_b") for c in ("id", "n", "bits", "family")))
-    fits = (F.col("n") >= F.col("n_b") * F.lit(similarity)) & (F.col("n_b") >= F.col("n") * F.lit(similarity))
-    common = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseAND(F.get("bits_b", F.lit(i)))) for i in range(MAP))
-    # Values can fall on the same bit, so fewer bits than shared values are asked for.
-    enough = common >= F.floor(_overlap(F.least("n", "n_b", F.lit(k)), k, similarity) * 0.6)
-    strangers = apart.join(other, (apart["value"] == other["value"]) & (F.col("family") < F.col("family_b")) & fits & enough)
-    strangers = tables.store(_likely(strangers.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct(), reps, k, least))
+    other = apart.select("value", F.col("m").alias("o"), F.col("family").alias("family_b"))
+    fits = (F.col("m.n") >= F.col("o.n") * F.lit(similarity)) & (F.col("o.n") >= F.col("m.n") * F.lit(similarity))
+    strangers = apart.join(other, (apart["value"] == other["value"]) & (F.col("family") < F.col("family_b")) & fits & _may_share(k, similarity, "m", "o"))
+    strangers = tables.store(_likely(strangers.select(F.col("m.id").alias("a"), F.col("o.id").alias("b")).distinct(), reps, k, least))
 
     sized = families.join(classes.select("id", "n"), F.col("node") == F.col("id")).select("id", "n", F.col("component").alias("family"))
     pairs = strangers.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
@@ -213,7 +226,7 @@ def near_duplicates(
 
     found = tables.store(connected_components(within.unionByName(between), "a", "b"))
     named = tables.store(classes.select("same", "id").join(found, F.col("id") == F.col("node"), "left").select("same", F.coalesce("component", "id").alias("component")))
-    tables.drop(filed, centres, placed, apart, sets)
+    tables.drop(filed, near, placed, apart, sets)
     own = F.when(F.col("n") > 0, F.col("same")).otherwise(F.encode(F.col("id").cast("string"), "utf-8"))
     out = described.select("id", "n", own.alias("same")).join(named, "same", "left")
     component = F.coalesce("component", "id")
