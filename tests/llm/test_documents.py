@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from venuelens.llm import exact_dedup, language_id, minhash_dedup, mixing, packing, quality
+from venuelens.llm import exact_dedup, language_id, minhash_dedup, mixing, packing, quality, tokens
 
 SCHEMA = "doc_id long, text string, source string, count int, length string, value string"
 
@@ -172,3 +172,12 @@ def test_empty_tables(spark):
         mixing.mix(none, mixing.tempered_weights(none)), quality.score_quality(none, model), language_id.identify(none, language_id.fit(none, lang_col="source")),
     ):
         assert out.collect() == []
+
+
+def test_word_tokenizer_matches_its_file():
+    """Random texts of letters with accents to compose, odd cases, spaces and signs."""
+    rng, letters = random.Random(1), "aTte\u0308E\u0301 I\u0307\u0130\u00dfsK'sS12.,- \u0345\u03a3\u03c3\u03c2\ufb01\u65e5\u200d\u01c5\u03a9\u2126\u00c5\n\x1f"
+    texts = ["", " ", *("".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(20_000))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    want = [np.array(e.ids, "<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)]
+    assert tokens.WordTokenizer(path)(texts) == want

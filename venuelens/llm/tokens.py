@@ -7,6 +7,8 @@ import unicodedata
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -63,21 +65,34 @@ class WordTokenizer(WordCache):
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         self.take_over()
-        cut = [None if any(u in text for u in UNUSUAL) else text.split() for text in texts]
-        met = set().union(*filter(None, cut))
-        new = met.difference(self._chunks)
-        if len(self._chunks) + len(new) > self._limit:
+        plain = ["" if any(u in text for u in UNUSUAL) else text for text in texts]
+        cut = pc.utf8_split_whitespace(pa.array(plain, pa.string()))
+        met = cut.flatten().dictionary_encode()
+        data, sizes = self._chunk_ids(met.dictionary.to_pylist())
+        # Gather the ids of every word from those of the distinct ones.
+        word = met.indices.to_numpy()
+        lengths, starts = sizes[word], (np.cumsum(sizes) - sizes)[word]
+        upto = np.concatenate([[0], np.cumsum(lengths)])
+        ids = data[np.repeat(starts - upto[:-1], lengths) + np.arange(upto[-1])]
+        ends = upto[cut.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() if text == given else self._whole(given) for text, given, a, b in zip(plain, texts, ends, ends[1:])]
+
+    def _chunk_ids(self, met: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct texts without white space, and how many each has."""
+        chunks = self._chunks
+        new = [c for c in met if c not in chunks]
+        if new and len(chunks) + len(new) > self._limit:
             self.forget()
             new = met
         if new:
             # Composed first: a letter may be composed only in upper case.
-            parts = [_words((c if c.isascii() else unicodedata.normalize("NFC", c)).lower()) for c in new]
+            parts = [_words((c if c.isascii() else unicodedata.normalize("NFC", c)).lower()) if c else [] for c in new]
             unknown = list({w for p in parts for w in p if w not in self._words})
             if unknown:
                 self._learn_words(unknown)
-            self._chunks.update((c, b"".join([self._words[w] for w in p])) for c, p in zip(new, parts))
-        chunks = self._chunks
-        return [self._whole(text) if words is None else b"".join(map(chunks.__getitem__, words)) for text, words in zip(texts, cut)]
+            chunks.update((c, b"".join([self._words[w] for w in p])) for c, p in zip(new, parts))
+        found = [chunks[c] for c in met]
+        return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
 
 
 @lru_cache(maxsize=2)
