@@ -2,6 +2,7 @@
 
 import html
 import random
+import time
 
 import numpy as np
 import pytest
@@ -28,6 +29,22 @@ def test_page_text(spark):
     assert got[1] == got[2] == "" and len(got) == 5
 
 
+@pytest.mark.parametrize("markup", ["<a x ", "<div>x", '<a b="c ', "<div>x</p>", "<!-- x", "< x", "<p class=a>x"])
+def test_hard_pages_take_linear_time(markup):
+    """Pages made up to be slow: tags, quotes and comments that never end, and deep nesting."""
+    def seconds(times):
+        start = time.process_time()
+        html_text.vectors(html_text.blocks(markup * times))
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 40 * max(seconds(8000), 0.05)
+
+
+def test_no_pages(spark):
+    assert not html_text.extract_text(spark.createDataFrame([], "page_id long, html string"), html_text.default_labeller()).collect()
+
+
 @pytest.mark.parametrize("body", ["<body>", ""])
 def test_head_without_end_tag(body):
     page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style><script>var a;</script>{body}<p>First line.<p>Second line.</html>"

@@ -13,6 +13,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 
 from venuelens.session import prepare_workers
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, a tag with its attributes or a declaration.  One that is never closed runs to the end of the page, and no part is read twice.
+TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.S
+)
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 #: Tags that leave a line as it is.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,19 +38,72 @@ PATH_SIZE, WORD_SIZE, COUNTS = 48, 16, 6
 SIZE = PATH_SIZE + WORD_SIZE + COUNTS
 
 
-def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], float]]:
-    """``(text, tag path, share of the text in links)`` of every block with
-    text, in page order.  Character references are decoded and each run of
-    white space is one space.  Unclosed tags end with the element around them."""
+@lru_cache(maxsize=200_000)
+def _slot(kind: str, word: str, size: int) -> tuple[int, float]:
+    code = zlib.crc32(f"{kind}{word}".encode("utf-8", "surrogatepass"))
+    return code % size, 1.0 if code >> 16 & 1 else -1.0
+
+
+class OpenTags:
+    """The tags around the place that is being read, with a vector of their names
+    and those of their classes.  Opening and closing a tag changes the vector by
+    that tag alone, so deep nesting costs no more than shallow."""
+
+    def __init__(self) -> None:
+        self._tags: list[tuple[str, list[str]]] = []
+        self._held: Counter[str] = Counter()
+        self._sum = [0.0] * PATH_SIZE
+        self._seen: tuple[np.ndarray, bool] | None = None
+
+    def _count(self, name: str, change: int) -> None:
+        before = self._held[name] > 0
+        self._held[name] += change
+        if before != (self._held[name] > 0):
+            i, sign = _slot("t", name, PATH_SIZE)
+            self._sum[i] += sign * change
+
+    def innermost(self) -> str | None:
+        return self._tags[-1][0] if self._tags else None
+
+    def open(self, tag: str, classes: list[str]) -> None:
+        names = [tag, *(f".{c}" for c in classes)]
+        self._tags.append((tag, names))
+        for name in names:
+            self._count(name, 1)
+        self._seen = None
+
+    def close(self, tag: str) -> None:
+        """Close the innermost such tag and all inside it; none without one."""
+        while self._held[tag] > 0:
+            last, names = self._tags.pop()
+            for name in names:
+                self._count(name, -1)
+            self._seen = None
+            if last == tag:
+                break
+
+    def place(self) -> tuple[np.ndarray, bool]:
+        """The vector, and whether this is a plain heading."""
+        if self._seen is None:
+            heading = bool(self._tags) and self._tags[-1][1][-1] in ("h", "h1", "h2", "h3")
+            self._seen = np.array(self._sum, np.float32), heading
+        return self._seen
+
+
+def blocks(page: str | None) -> list[tuple[str, tuple[np.ndarray, bool], float]]:
+    """``(text, place among the tags, share of the text in links)`` of every block
+    with text, in page order.  Character references are decoded and each run of
+    white space is one space.  Unclosed tags end with the element around them.
+    The page is read once from left to right, whatever its markup."""
     page = page or ""
-    out, stack, parts, linked = [], [], [], 0
-    at, path, links = 0, (), 0
+    out, around, parts, linked = [], OpenTags(), [], 0
+    at, links = 0, 0
 
     def end() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((text, path, min(1.0, linked / len(text))))
+            out.append((text, around.place(), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
@@ -77,37 +134,27 @@ def blocks(page: str | None) -> list[tuple[str, tuple[str, ...], float]]:
         end()
         links = 0
         if found[1]:
-            names = [t for t, _ in stack]
-            if tag in names:
-                del stack[len(names) - 1 - names[::-1].index(tag) :]
+            around.close(tag)
         elif tag not in VOID:
-            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == tag:
-                stack.pop()
-            words = re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMES.findall(found[3])).lower())
-            stack.append((tag, tuple(f"{tag}" if i == 0 else f".{w}" for i, w in enumerate(["", *words]))))
-        path = tuple(x for _, names in stack for x in names)
+            if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and around.innermost() == tag:
+                around.close(tag)
+            around.open(tag, re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMES.findall(found[3])).lower()))
     end()
     return out
 
 
-@lru_cache(maxsize=200_000)
-def _slot(kind: str, word: str, size: int) -> tuple[int, float]:
-    code = zlib.crc32(f"{kind}{word}".encode("utf-8", "surrogatepass"))
-    return code % size, 1.0 if code >> 16 & 1 else -1.0
-
-
-def vectors(found: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
-    """One row of ``SIZE`` numbers per block."""
+def vectors(found: list[tuple[str, tuple[np.ndarray, bool], float]]) -> np.ndarray:
+    """One row of ``SIZE`` numbers per block.  All its words count, each by
+    its share of the block."""
     out = np.zeros((len(found), SIZE), np.float32)
-    for row, (text, path, link) in zip(out, found):
-        for name in set(path):
-            i, sign = _slot("t", name, PATH_SIZE)
-            row[i] += sign
+    for row, (text, (path, heading), link) in zip(out, found):
+        row[:PATH_SIZE] = path
         words = text.split()
-        for word in words[:12]:
+        weight = 1.0 / max(len(words), 3)
+        for word in words:
             i, sign = _slot("w", word.lower().strip(".,:;!?()"), WORD_SIZE)
-            row[PATH_SIZE + i] += sign * 0.3
-        row[-COUNTS:] = (np.log1p(len(words)) / 3, link, text[-1:] in ".!?", path[-1:] in (("h",), ("h1",), ("h2",), ("h3",)), text[:1] in "©®", 1.0)
+            row[PATH_SIZE + i] += sign * weight
+        row[-COUNTS:] = (np.log1p(len(words)) / 3, link, text[-1:] in ".!?", heading, text[:1] in "©®", 1.0)
     return out
 
 
@@ -124,8 +171,9 @@ class BlockLabeller:
         self.p["o"] = rng.normal(0, 0.2, 2 * hidden + SIZE).astype(np.float32)
         self.p["c"] = np.zeros(1, np.float32)
 
-    def _read(self, x: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """Hidden states over ``x`` (steps, pages, numbers) and what the way back needs."""
+    def _read(self, x: np.ndarray, way: str, training: bool) -> tuple[np.ndarray, list]:
+        """Hidden states over ``x`` (steps, pages, numbers) and what training's way
+        back needs."""
         n, w, b = self.hidden, self.p["W" + way], self.p["b" + way]
         given = x @ w[:SIZE] + b
         h = c = np.zeros((x.shape[1], n), np.float32)
@@ -137,7 +185,8 @@ class BlockLabeller:
             old_h, old_c, c = h, c, f * c + i * g
             th = np.tanh(c)
             h = states[t] = o * th
-            kept.append((old_h, old_c, i, f, o, g, th))
+            if training:
+                kept.append((old_h, old_c, i, f, o, g, th))
         return states, kept
 
     def _back(self, x: np.ndarray, way: str, kept: list, dh: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -171,9 +220,9 @@ class BlockLabeller:
             out[:n, j] = states[:n, j][::-1]
         return out
 
-    def _forward(self, pages: list[np.ndarray]) -> tuple:
+    def _forward(self, pages: list[np.ndarray], training: bool = False) -> tuple:
         x, back, there = self._padded(pages)
-        (f, kept_f), (b, kept_b) = self._read(x, "f"), self._read(back, "b")
+        (f, kept_f), (b, kept_b) = self._read(x, "f", training), self._read(back, "b", training)
         top = np.concatenate([f, self._turned(b, there), x], 2)
         return x, back, there, kept_f, kept_b, top, 1 / (1 + np.exp(-np.clip(top @ self.p["o"] + self.p["c"], -30, 30)))
 
@@ -186,7 +235,7 @@ class BlockLabeller:
         for epoch in range(epochs):
             for k in rng.permutation(len(batches)):
                 step += 1
-                x, back, there, kept_f, kept_b, top, y = self._forward([pages[i] for i in batches[k]])
+                x, back, there, kept_f, kept_b, top, y = self._forward([pages[i] for i in batches[k]], training=True)
                 wanted = np.zeros_like(y)
                 for j, i in enumerate(batches[k]):
                     wanted[: len(labels[i]), j] = labels[i]
@@ -296,7 +345,7 @@ def layout_pages(count: int, seed: int = 11) -> Iterator[tuple[str, list[str]]]:
 
 
 @lru_cache(maxsize=1)
-def default_labeller(count: int = 1600) -> BlockLabeller:
+def default_labeller(count: int = 2400) -> BlockLabeller:
     """A labeller trained on ``count`` pages of :func:`layout_pages`; the same
     in every run, so one per process is enough."""
     pages, labels = [], []
@@ -313,7 +362,8 @@ def default_labeller(count: int = 1600) -> BlockLabeller:
 def extract_text(pages: DataFrame, labeller: BlockLabeller, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """``pages`` with the article text of each whole page in ``text_col``, one
     line per block; empty for a null or empty page and for a page without an
-    article.  A column named ``text_col`` is replaced."""
+    article.  Pages may be of any length and markup; repeated rows are judged each.
+    A column named ``text_col`` is replaced."""
     shared = prepare_workers(pages.sparkSession).sparkContext.broadcast(labeller)
 
     @F.pandas_udf("string")
