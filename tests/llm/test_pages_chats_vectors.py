@@ -48,7 +48,8 @@ def test_no_pages(spark):
 @pytest.mark.parametrize("body", ["<body>", ""])
 def test_head_without_end_tag(body):
     page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style><script>var a;</script>{body}<p>First line.<p>Second line.</html>"
-    assert html_text.blocks(page) == html_text.blocks(page.replace("</script>", "</script></head>"))
+    open_head, closed_head = (html_text.blocks(p) for p in (page, page.replace("</script>", "</script></head>")))
+    assert [b[0] for b in open_head] == [b[0] for b in closed_head] and (html_text.vectors(open_head) == html_text.vectors(closed_head)).all()
     assert [text for text, *_ in html_text.blocks(page)] == ["First line.", "Second line."]
 
 
