@@ -3,10 +3,11 @@ with a restart from the checkpoint part way through."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from venuelens.operators import ingest, staging
-from venuelens.plans import loading
+from venuelens.plans import loading, refresh
 from venuelens.sources import rawstore, sinks
 from venuelens.sources.tables import read_table
 from venuelens.streaming import jobs as streaming
@@ -65,3 +66,22 @@ def test_stream_latest_over_batches_with_restart(spark, sf_medium):
     cols = ["id", "name", "city", "city_raw", "ingestion_timestamp", "is_closed", "rating"]
     exp = staging.stage_listings(raw)
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in exp.select(*cols).collect())
+
+
+def test_stop_in_mid_write_keeps_stored_listings(spark, sf_small, monkeypatch):
+    raw = read_table(spark, sf_small, "raw_listings")
+    older, newer = (raw.where(F.pmod("ingest_seq", F.lit(2)) == i) for i in (0, 1))
+    store = sinks.new_run_dir(spark, "test-stop")
+    held = lambda: sorted((r.id, r.ingest_seq) for r in refresh.read_store(spark, store, "current").collect())
+    streaming.upsert_latest(spark, older, store)
+    before = held()
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(sinks, "append_table", stop)
+        streaming.upsert_latest(spark, newer, store)
+    assert held() == before
+    streaming.upsert_latest(spark, newer, store)
+    assert held() == sorted((r.id, r.ingest_seq) for r in staging.latest_per_key(staging.drop_null_keys(raw)).collect())

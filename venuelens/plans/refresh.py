@@ -211,7 +211,17 @@ def _versions(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema("bucket int, version long, folder string").parquet(os.path.join(store, VERSIONS))
 
 
-def _write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame], touched: list[int], buckets: int) -> None:
+def has_store(spark: SparkSession, store: str) -> bool:
+    """Whether anything has been stored under ``store``."""
+    return sinks.path_exists(spark, os.path.join(store, VERSIONS))
+
+
+def touched_buckets(rows: DataFrame, buckets: int) -> list[int]:
+    """The buckets that hold ids of ``rows``."""
+    return [r[0] for r in rows.select(_bucket("id", buckets).alias("b")).distinct().collect()]
+
+
+def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame], touched: list[int], buckets: int) -> None:
     """Store the given buckets of all tables, empty ones too, and make them
     current together."""
     folder = f"version-{uuid.uuid4().hex}"
@@ -220,7 +230,7 @@ def _write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame]
         dealt = df.withColumn("bucket", _bucket(key, buckets)).repartitionByRange("bucket", key)
         dealt.write.parquet(os.path.join(store, folder, name))
     version = 1
-    if sinks.path_exists(spark, os.path.join(store, VERSIONS)):
+    if has_store(spark, store):
         version += _versions(spark, store).agg(F.max("version")).first()[0] or 0
     log = spark.createDataFrame([(b, version, folder) for b in touched], "bucket int, version long, folder string")
     sinks.append_table(log.coalesce(1), os.path.join(store, VERSIONS))
@@ -232,7 +242,7 @@ def initial_build(spark: SparkSession, store: str, raw: DataFrame, aliases: Data
     state = sinks.cut_lineage(current_state(raw))
     dim = sinks.cut_lineage(marts.dim_listings(staging.clean_newest(state), aliases))
     tables = {"state": state, "dim_listings": dim, "fct_hours": marts.fct_hours(dim)}
-    _write_version(spark, store, tables, list(range(buckets)), buckets)
+    write_version(spark, store, tables, list(range(buckets)), buckets)
 
 
 def read_store(spark: SparkSession, store: str, table: str, only: list[int] | None = None) -> DataFrame:
@@ -256,12 +266,12 @@ def upsert(spark: SparkSession, store: str, batch: DataFrame, aliases: DataFrame
     whose id is in the batch.
     """
     rows = sinks.cut_lineage(batch.select(*RAW_COLUMNS).where(F.col("id").isNotNull()))
-    touched = [r[0] for r in rows.select(_bucket("id", buckets).alias("b")).distinct().collect()]
+    touched = touched_buckets(rows, buckets)
     if touched:
         old = {t: read_store(spark, store, t, touched) for t in ("state", "dim_listings", "fct_hours")}
         state, dim, hours = merge_batch(old["state"], old["dim_listings"].select(*DIM_COLUMNS), old["fct_hours"], rows, aliases)
         tables = {"state": state, "dim_listings": dim.drop("changed"), "fct_hours": hours}
-        _write_version(spark, store, tables, touched, buckets)
+        write_version(spark, store, tables, touched, buckets)
     ids = rows.select("id").distinct().withColumn("changed", F.lit(True))
     merged = read_store(spark, store, "dim_listings").select(*DIM_COLUMNS)
     return merged.join(ids, "id", "left").withColumn("changed", F.coalesce("changed", F.lit(False))).select(*DIM_COLUMNS, "changed")

@@ -2,9 +2,8 @@
 monitor.
 
 Every job reads files as a stream and applies each micro-batch with
-``foreachBatch`` to keyed Parquet tables: a batch replaces only the
-partitions it touched, and applying a batch twice (a retry after a failure)
-gives the same tables, so a restart from the checkpoint never duplicates
+``foreachBatch`` to stored Parquet tables: applying a batch twice (a retry after a
+failure) gives the same tables, so a restart from the checkpoint never duplicates
 output.  No watermark drops late rows: state is kept in the tables.
 """
 
@@ -14,10 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from venuelens.operators import ingest, staging
-from venuelens.plans import loading
+from venuelens.plans import loading, refresh
 from venuelens.schemas import FLAT_COLUMNS, PAGE_KEY, RAW, RAW_COLUMNS, RESPONSE_PAGES
 from venuelens.sources import rawstore, sinks
 from venuelens.session import prepare
@@ -37,16 +35,6 @@ def stream_files(spark: SparkSession, folder: str, file_glob: str, schema, max_f
     return reader.parquet(folder)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if sinks.path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 # --- streaming load ---------------------------------------------------------
 
 def stream_ingest_pages(
@@ -73,23 +61,22 @@ def stream_ingest_pages(
 
 # --- newest listing per id --------------------------------------------------
 
-STATE_COLUMNS = RAW_COLUMNS + ["bucket"]
-STATE_SCHEMA = StructType(RAW.fields + [StructField("bucket", IntegerType())])
-
+def upsert_latest(spark: SparkSession, batch: DataFrame, store: str) -> None:
+    """Merge a micro-batch of raw sightings into the stored current listings.  A
+    row replaces the stored one only if it is newer (stamp, NULLs last, then load
+    order), so late rows never win over newer ones.
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge a micro-batch of raw sightings into the keyed table of current
-    listings: only the hash buckets the batch touches are rewritten, and a
-    row replaces the stored one only if it is newer (stamp, NULLs last, then
-    load order), so late rows never win over newer ones."""
-    rows = staging.drop_null_keys(batch.select(*RAW_COLUMNS)).withColumn(
-        "bucket", F.pmod(F.xxhash64("id"), F.lit(STATE_BUCKETS)).cast("int")
-    )
-    newest_in_batch = staging.latest_per_key(rows)
-    buckets = newest_in_batch.select("bucket").distinct()
-    stored = _read_or_empty(spark, table, STATE_SCHEMA).join(buckets, "bucket", "left_semi")
-    merged = sinks.cut_lineage(staging.latest_per_key(stored.select(*STATE_COLUMNS).unionByName(newest_in_batch)))
-    _overwrite_partitions(merged, table, "bucket")
+    The hash buckets that the batch touches are written as a new version, which
+    counts once it is whole; a crash before that leaves the stored ones as they
+    were, and the repeated batch gives the same listings."""
+    rows = sinks.cut_lineage(staging.latest_per_key(staging.drop_null_keys(batch.select(*RAW_COLUMNS))))
+    touched = refresh.touched_buckets(rows, STATE_BUCKETS)
+    if refresh.has_store(spark, store):
+        rows = staging.latest_per_key(refresh.read_store(spark, store, "current", touched).unionByName(rows)) if touched else rows
+    else:
+        touched = list(range(STATE_BUCKETS))
+    if touched:
+        refresh.write_version(spark, store, {"current": rows}, touched, STATE_BUCKETS)
 
 
 def stream_latest_listings(
@@ -105,7 +92,7 @@ def stream_latest_listings(
         .start()
     )
     query.awaitTermination()
-    return staging.clean_newest(spark.read.parquet(table).select(*RAW_COLUMNS))
+    return staging.clean_newest(refresh.read_store(spark, table, "current").select(*RAW_COLUMNS))
 
 
 # --- fetch monitor ----------------------------------------------------------
