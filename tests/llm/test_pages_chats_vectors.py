@@ -125,3 +125,29 @@ def test_vector_links_match_brute_force(spark, block_rows):
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(900, 906))
     none = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert embedding_dedup.near_duplicate_vectors(none).collect() == []
+
+
+def test_equal_vectors_and_vectors_of_other_lengths(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 8))
+    near = x[0] + 0.01
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(x)] + [(i, x[0].tolist(), "b") for i in range(100, 3100)] + [(i, near.tolist(), None) for i in range(5000, 5010)]
+    rows += [(6000, [1.0, 2.0], "c"), (6001, [2.0, 4.0], "c"), (6002, [-0.0, 1.0], "c"), (6003, [0.0, 1.0], "c"), (6004, [3.0], "c")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, digest string")
+    for sample_rows in (8192, 1):  # a sample of one leaves most lengths without reference points
+        got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(table, sample_rows=sample_rows, block_rows=16).collect()}
+        assert len(got) == len(rows)
+        assert {got[i] for i in [0, *range(100, 3100), *range(5000, 5010)]} == {(3010, 0)}
+        assert got[6000] == got[6001] == (1, 6000) and got[6002] == got[6003] == (1, 6002) and got[6004] == (0, 6004)
+
+
+@pytest.mark.parametrize("count", [100, 1024])
+def test_most_borderline_pairs_meet_in_a_list(count):
+    """Pairs exactly at the limit, the hardest to find, with few and with many reference points."""
+    rng = np.random.default_rng(2)
+    points, a, other = (embedding_dedup.unit_rows(rng.normal(size=(n, 64))) for n in (count, 2000, 2000))
+    b = 0.95 * a + np.sqrt(1 - 0.95**2) * embedding_dedup.unit_rows(other - (other * a).sum(1, keepdims=True) * a)
+    ours, theirs = (embedding_dedup.nearest_points(x, points) for x in (a, b))
+    meet = (embedding_dedup.list_keys(ours)[:, :, None] == embedding_dedup.list_keys(theirs)[:, None, :]).any((1, 2))
+    shared = (ours[:, :, None] == theirs[:, None, :]).sum((1, 2))
+    assert (meet & (shared >= embedding_dedup.SHARED)).mean() >= 0.95
