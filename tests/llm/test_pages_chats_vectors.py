@@ -151,3 +151,21 @@ def test_most_borderline_pairs_meet_in_a_list(count):
     meet = (embedding_dedup.list_keys(ours)[:, :, None] == embedding_dedup.list_keys(theirs)[:, None, :]).any((1, 2))
     shared = (ours[:, :, None] == theirs[:, None, :]).sum((1, 2))
     assert (meet & (shared >= embedding_dedup.SHARED)).mean() >= 0.95
+
+
+def test_url_model_on_addresses_left_out():
+    table = [(*url_filter.split_url(url), blocked) for url, blocked in url_filter.labelled_urls()]
+    right = {True: [], False: []}
+    for fold in range(4):
+        model = url_filter.UrlModel([row for i, row in enumerate(table) if i % 4 != fold])
+        for host, path, blocked in table[fold::4]:
+            right[blocked].append((model.blocked([url_filter.ngrams(host, path)])[0] >= 0.5) == blocked)
+    assert np.mean(right[True]) >= 0.85 and np.mean(right[False]) >= 0.95
+
+
+def test_urls_keep_clashing_columns_and_long_addresses(spark):
+    rows = [(1, "http://a.example/" + "x/" * 50_000, "mine", "old"), (1, "http://a.example/" + "x/" * 50_000, "mine", "old")]
+    table = spark.createDataFrame(rows, "page_id long, url string, _host string, host string")
+    got = url_filter.judge_urls(table, [], url_filter.default_model())
+    assert [(r["_host"], r["host"], len(r["path"])) for r in got.collect()] == [("mine", "a.example", 100_001)] * 2
+    assert url_filter.judge_urls(table.limit(0), [], url_filter.default_model()).collect() == []

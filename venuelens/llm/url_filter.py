@@ -16,31 +16,35 @@ from venuelens.session import prepare_workers
 
 BUCKETS = 1 << 15
 
-#: Made-up addresses that show the model what to block: gambling, pharmacy and adult shops, link farms, trackers.
-BLOCKED_URLS = """
-http://casino-win.example/en/1 http://online-casino.example/bonus/ http://www.casino-royal.example/fr/12 http://best-casino.example/win
-http://free-bets.example/en/2 http://www.sports-bets.example/es/33/ http://bets-today.example/free/ http://poker-win.example/play
-http://cheap-pills.example/en/3 http://www.pills-online.example/order http://cheap-meds.example/de/8.html http://discount-pills.example/buy
-http://spam-farm.example/en/4 http://www.link-farm.example/es/728 http://seo-spam.example/links/ http://spam-links.example/fr/71/
-http://adult-x.example/en/5 http://www.adult-videos.example/xxx http://xxx-adult.example/es/4 http://sex-cams.example/live
-http://ads-track.example/en/6 http://www.track-ads.example/pixel http://click-track.example/de/19 http://ads-server.example/banner
-http://payday-loans.example/fast http://www.quick-loans.example/apply http://win-prizes.example/claim http://free-gift-cards.example/win
-http://replica-watches.example/cheap http://www.cheap-replica.example/bags http://warez-cracks.example/keygen http://free-torrent-warez.example/download
+#: Words in the names of sites to block: gambling, pharmacy and adult shops, link farms, trackers, loans, fakes.
+BLOCKED_WORDS = """
+casino poker slots jackpot betting bets gambling lottery roulette bingo pills meds viagra pharmacy steroids diet spam backlinks seo linkfarm
+adult xxx sex porn cams escorts dating nude ads adserver banner popup tracker track clicks pixel payday loans credit prizes winner free cheap
+replica fake warez cracks keygen torrent serials bonus discount
 """.split()
 
-#: Made-up addresses of ordinary sites.
-ALLOWED_URLS = """
-http://www.riverton-news.example/en/1 http://blog.gardenwork.example/fr/2/ https://m.cityguide.example/de/3?page=2 http://library.example/es/4.html
-https://www.museumhaus.example/de/visit http://themarket.example/en/recipes/ https://blog.thetrain.example/fr/voyage http://weather.example/today
-https://docs.software.example/guide/install http://www.university.example/research/papers http://forum.cameras.example/thread/55 https://kitchen.example/soup
-http://history.example/en/cities https://www.thegarden.example/en/plants http://school.example/lessons/math http://blog.mountain.example/es/rutas
-https://www.orchestra.example/concerts http://health.example/en/exercise https://science.example/articles/physics http://m.football.example/results
-http://traintimes.example/de/plan https://www.bookshop.example/novels http://translation.example/fr/mots https://blog.thinking.example/en/essays
-http://theatre.example/program https://www.government.example/forms http://parish.example/notes http://photos.example/en/landscape
-https://m.recipes.example/en/bread http://www.thunder.example/storms http://tionsville.example/en/12 http://ththorn.example/de/99
+#: Words in the names of ordinary sites.
+ALLOWED_WORDS = """
+news garden city library museum market train weather software university forum kitchen history school mountain orchestra health science
+football bookshop translation theatre government parish photos recipes storms farm hotel town village river bridge station education nation
+fiction tradition exhibition north south earth youth mother father brother athletics mathematics method truth path thinking things thought
+thread other another together whether the and that this with from which people world house water music travel coffee cinema ocean forest
+island bakery cycling sailing painting poetry drama letters journal review society council church hospital clinic teacher student research
+physics chemistry biology geology astronomy engineering architecture design craft pottery wood stone metal glass paper
 """.split()
 
 
+def labelled_urls() -> list[tuple[str, bool]]:
+    """The small table of addresses to learn from, with whether to block them.  Each
+    site is named by two words of one kind; paths are alike in both kinds."""
+    table = []
+    for words, blocked in ((BLOCKED_WORDS, True), (ALLOWED_WORDS, False)):
+        for i, word in enumerate(words):
+            other = words[(i * 7 + 3) % len(words)]
+            table.append((f"http://{word}{'-' if i % 2 else ''}{other}.example/{('en', 'fr', 'de', 'es')[i % 4]}/{i}", blocked))
+    return table
+
+
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (A-Z lower-cased) and path of a URL; both empty for a null or a
     text without ``://``."""
@@ -82,9 +86,10 @@ class UrlModel:
         """``labelled`` are (host, path, blocked)."""
         rows = [ngrams(h, p) for h, p, _ in labelled]
         target = np.array([float(b) for *_, b in labelled])
+        weight = np.where(target == 1, 1 - target.mean(), target.mean()) * 2  # both kinds count alike
         self.weights, self.bias = np.zeros(BUCKETS), 0.0
         for _ in range(epochs):
-            for row, error in zip(rows, self.blocked(rows) - target):
+            for row, error in zip(rows, (self.blocked(rows) - target) * weight):
                 self.weights[row] -= 0.5 * error / np.sqrt(len(row) or 1) + 1e-4 * self.weights[row]
                 self.bias -= 0.01 * error
 
@@ -101,14 +106,15 @@ def split_url(url: str) -> tuple[str, str]:
 
 
 def default_model() -> UrlModel:
-    """The model learned from the two small tables above."""
-    return UrlModel([(*split_url(u), bad) for table, bad in ((BLOCKED_URLS, True), (ALLOWED_URLS, False)) for u in table])
+    """The model learned from :func:`labelled_urls`."""
+    return UrlModel([(*split_url(url), blocked) for url, blocked in labelled_urls()])
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], model: UrlModel, url_col: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (null if none fits) and
     ``verdict`` (``allow`` or ``block``).  Addresses without a host are judged
-    by the model like any other.  Columns of these names are replaced."""
+    by the model like any other, very long ones as a whole and repeated rows
+    each.  Columns of these four names are replaced, all others kept."""
     shared = prepare_workers(pages.sparkSession).sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
@@ -117,9 +123,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], model: UrlMo
             yield pd.Series(shared.value.blocked([ngrams(h, p) for h, p in zip(hosts, paths)]) >= 0.5, dtype=bool)
 
     host, path = url_parts(F.col(url_col))
-    split = pages.withColumns({"_host": host, "_path": path})
-    ruled = split.withColumn("_rule", matching_rule(F.col("_host"), F.col("_path"), rules))
-    judged = ruled.withColumn("_blocked", blocked("_host", "_path"))
-    verdict = F.coalesce("_rule.verdict", F.when(F.col("_blocked"), "block").otherwise("allow"))
-    out = judged.withColumns({"host": F.col("_host"), "path": F.col("_path"), "rule": F.col("_rule.rule"), "verdict": verdict})
-    return out.drop("_host", "_path", "_rule", "_blocked")
+    others = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]).alias("page")
+    split = pages.select(others, host.alias("host"), path.alias("path"))
+    ruled = split.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)).withColumn("blocked", blocked("host", "path"))
+    verdict = F.coalesce("fit.verdict", F.when(F.col("blocked"), "block").otherwise("allow"))
+    return ruled.select("page.*", "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"))
