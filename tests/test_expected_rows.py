@@ -3,7 +3,8 @@
 import datetime as dt
 import json
 
-from venuelens.operators import geo, history, saved
+from venuelens.functions.joins import relabel_codes
+from venuelens.operators import geo, history, ingest, saved
 from venuelens.plans import jobs
 from venuelens.schemas import RAW, RESPONSE_PAGES
 from venuelens.sources.responses import unnest_responses
@@ -71,3 +72,17 @@ def test_streams_read_a_table_stored_as_a_folder(spark, sf_small, tmp_path):
     for job in (jobs.stream_latest_listings, jobs.stream_fetch_status):
         want = job(spark, sf_small)
         assert want.count() > 0 and sorted(map(str, job(spark, str(tmp_path)).select(want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_labels_replace_known_codes(spark):
+    rows = [(1, ["b", "x", "a", "b"]), (2, None), (3, []), (4, ["x"]), (5, ["a", None]), (6, ["a", None])]
+    labels = spark.createDataFrame([("a", "A"), ("b", "B")], "code string, label string")
+    got = relabel_codes(spark.createDataFrame(rows, "id long, codes array<string>"), "codes", labels).collect()
+    assert {r.id: r.codes for r in got} == {1: ["B", "x", "A", "B"], 2: None, 3: [], 4: ["x"], 5: ["A", None], 6: ["A", None]} and len(got) == 6
+
+
+def test_repeated_log_rows_count_once_without_their_replies(spark):
+    at = dt.datetime(2024, 1, 1)
+    log = spark.createDataFrame([(1, 2, 0, 200, 2, at, "{}")] * 3 + [(1, 2, 50, 200, 1, at, "{}")], RESPONSE_PAGES)
+    once = ingest.fetch_status_summary(log)
+    assert [(r.requests, r.retried) for r in once.collect()] == [(2, 1)]

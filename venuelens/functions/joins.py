@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups up to this many rows are shipped to every task; larger ones are
@@ -21,26 +21,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return df
 
 
-def lookup_map(lookup: DataFrame, key: str, value: str, max_rows: int = MAX_BROADCAST_ROWS) -> Column | None:
-    """A small two-column lookup as one literal map column, or None when the
-    lookup is larger than ``max_rows`` (the caller then joins instead).
+def relabel_codes(rows: DataFrame, column: str, labels: DataFrame, key: str = "code", value: str = "label") -> DataFrame:
+    """``rows`` with every element of the code array ``column`` replaced by its label,
+    keeping unknown codes, order and repeats; a NULL array stays NULL.  Codes must
+    be unique in ``labels``.
 
-    Only a proven-small table is read back to the driver; later rows win when
-    a key repeats.
-    """
-    rows = lookup.select(key, value).where(F.col(key).isNotNull()).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return None
-    pairs = {r[0]: r[1] for r in rows}
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
-
-
-def relabel_codes(codes: Column, labels: DataFrame, key: str = "code", value: str = "label") -> Column:
-    """Map every element of a code array to its label, keeping unknown codes,
-    order and repeats; a NULL array stays NULL."""
-    m = lookup_map(labels, key, value)
-    if m is None:
-        raise ValueError("label lookup is too large to inline; join it instead")
-    return F.transform(codes, lambda t: F.coalesce(F.try_element_at(m, t), t))
+    Each distinct array is relabelled once, so ``rows`` is read twice."""
+    codes = rows.select(F.col(column).alias("__codes")).where(F.size(column) > 0).distinct()
+    single = codes.select("__codes", F.posexplode("__codes").alias("pos", "__code"))
+    found = single.join(labels.select(F.col(key).alias("__code"), F.col(value).alias("__label")), "__code", "left")
+    named = found.groupBy("__codes").agg(F.sort_array(F.collect_list(F.struct("pos", F.coalesce("__label", "__code").alias("label")))).alias("__named"))
+    joined = rows.join(named, F.col(column) == F.col("__codes"), "left")
+    return joined.withColumn(column, F.coalesce(F.col("__named.label"), F.col(column))).drop("__codes", "__named")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -123,10 +124,19 @@ def listings_per_cell(cells: DataFrame, listings: DataFrame, depth_limit: int =
     return out.withColumn("over_limit", F.col("listings") > depth_limit)
 
 
-def _edges(points: DataFrame, column: str, parts: int) -> list[float]:
-    """Inner edges that cut ``column`` into parts of about equal size."""
-    found = points.agg(F.percentile_approx(column, [i / parts for i in range(1, parts)], 10_000)).first()[0]
-    return sorted(set(found or []))
+def _edges(points: DataFrame, columns: list[str], parts: int) -> dict[str, list[float]]:
+    """Inner edges that cut each column into parts of about equal size."""
+    if parts < 2:
+        return {c: [] for c in columns}
+    shares = [i / parts for i in range(1, parts)]
+    found = points.agg(*[F.percentile_approx(c, shares, 1000).alias(c) for c in columns]).first()
+    return {c: sorted(set(found[c] or [])) for c in columns}
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once for each row however often it
+    is read; a column that a lambda reads would be worked out for every element."""
+    return F.transform(F.array(value), use)[0]
 
 
 def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: int, bands: int = 48) -> DataFrame:
@@ -134,21 +144,25 @@ def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: in
     1..k (ties by point key); fewer points give fewer rows.  Exact at any
     distance.
 
-    Points are cut into at most ``bands`` x ``bands`` tiles of about equal size.
-    Each tile is summarised by a centre, the distance of its farthest point
-    from there and its number of points.  From these every query knows a
+    Points are cut into at most ``bands`` x ``bands`` tiles of about equal size, fewer
+    if there are few points.
+    Each tile is summarised by the middle of its points' bounding box, a distance
+    from there that covers the box, and its number of points.  From these every query knows a
     distance within which k points must lie, and only meets the tiles that
     reach into it.
     """
     spark = queries.sparkSession
     tables = RunTables(spark, "nearest")
     pts = tables.store(points.select(F.col(p_key).alias("__p"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lng")).where("p_lat is not null and p_lng is not null"))
-    edges = {c: _edges(pts, c, bands) for c in ("p_lat", "p_lng")}
+    bands = min(bands, 1 + int((9 * pts.count()) ** 0.25))  # about as many tiles to look at as points in the nine tiles around
+    edges = _edges(pts, ["p_lat", "p_lng"], bands)
     part = lambda c: F.size(F.filter(F.lit(edges[c]), lambda e: e <= F.col(c))) if edges[c] else F.lit(0)
     tiled = pts.withColumn("tile", (part("p_lat") * bands + part("p_lng")).cast("int"))
-    centres = tiled.groupBy("tile").agg(F.avg("p_lat").alias("c_lat"), F.avg("p_lng").alias("c_lng"))
-    far = F.max(haversine_m(F.col("p_lat"), F.col("p_lng"), F.col("c_lat"), F.col("c_lng")))
-    tiles = tiled.join(F.broadcast(centres), "tile").groupBy("tile", "c_lat", "c_lng").agg(far.alias("reach"), F.count(F.lit(1)).alias("n"))
+    middle = lambda c: ((F.min(c) + F.max(c)) / 2, F.radians(F.max(c) - F.min(c)) / 2)
+    (c_lat, up), (c_lng, along) = middle("p_lat"), middle("p_lng")
+    # From the middle along its parallel, then along a meridian: no point of the box is farther.
+    reach = F.lit(EARTH_RADIUS_M) * (up + F.cos(F.radians(c_lat)) * along)
+    tiles = tiled.groupBy("tile").agg(c_lat.alias("c_lat"), c_lng.alias("c_lng"), reach.alias("reach"), F.count(F.lit(1)).alias("n"))
     known = json.dumps([r.asDict() for r in tiles.collect()])  # at most bands x bands rows
     todo = queries.select(F.col(q_key).alias("__q"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lng"))
     listed = F.from_json(F.lit(known), "array<struct<tile:int,c_lat:double,c_lng:double,reach:double,n:bigint>>")
@@ -156,8 +170,9 @@ def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: in
     bounds = F.transform(listed, lambda t: F.struct((away(t) + t["reach"]).alias("most"), (away(t) - t["reach"]).alias("least"), t["tile"].alias("tile"), t["n"].alias("n")))
     start = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(float("inf")).cast("double").alias("within"))
     reached = lambda s, t: F.struct((s["n"] + t["n"]).alias("n"), F.when(s["n"] < k, t["most"]).otherwise(s["within"]).alias("within"))
-    todo = todo.withColumn("bounds", F.array_sort(bounds)).withColumn("within", F.aggregate("bounds", start, reached)["within"] + 1)
-    todo = todo.select("__q", "q_lat", "q_lng", F.explode(F.filter("bounds", lambda t: t["least"] <= F.col("within") + 1)["tile"]).alias("tile"))
+    within = lambda b: F.array_min(b)["most"] if k == 1 else F.aggregate(F.array_sort(b), start, reached)["within"]  # every tile holds a point
+    near = _once(bounds, lambda b: _once(within(b), lambda w: F.filter(b, lambda t: t["least"] <= w + 2)))
+    todo = todo.select("__q", "q_lat", "q_lng", F.explode(near["tile"]).alias("tile"))
     pairs = todo.join(tiled, "tile").withColumn("distance_m", haversine_m(F.col("q_lat"), F.col("q_lng"), F.col("p_lat"), F.col("p_lng")))
     w = Window.partitionBy("__q").orderBy(F.col("distance_m").asc(), F.col("__p").asc())
     top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

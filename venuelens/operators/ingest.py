@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.schemas import KNOWN_PAYLOAD_KEYS
-from venuelens.sources.responses import flatten_payloads, unnest_pages, usable_pages
+from venuelens.sources.responses import flatten_payloads, log_once, page_sizes, unnest_pages, usable_pages
 
 # Deepest offset a walk may request, and the page size of the service.
 MAX_OFFSET = 950
@@ -49,7 +49,7 @@ def ingest_stats(pages: DataFrame) -> DataFrame:
 def fetch_status_summary(pages: DataFrame) -> DataFrame:
     """Request log per run and status: requests, retried requests and the
     first and last fetch time (exact repeats once)."""
-    return pages.distinct().groupBy("run_id", "status").agg(
+    return log_once(pages).groupBy("run_id", "status").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("attempts") > 1).alias("retried"),
         F.min("fetched_at").alias("first_at"),
@@ -131,7 +131,7 @@ def offset_cap(pages: DataFrame, max_offset: int = MAX_OFFSET, page_size: int =
 def cut_off_cells(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Cells (distinct cell_seq) with a full page at the offset limit of a run:
     more listings lie behind it."""
-    full = usable_pages(pages).where(F.size("parsed.businesses") >= page_size).select("run_id", "cell_seq", "page_offset")
+    full = page_sizes(pages).where(F.col("n") >= page_size)
     at_limit = full.join(offset_cap(pages, page_size=page_size), "run_id").where(F.col("page_offset") == F.col("cap"))
     return at_limit.select("cell_seq").distinct()
 
@@ -145,17 +145,13 @@ def resume_fetch_plan(pages: DataFrame, max_offset: int = MAX_OFFSET, page_size:
     is one page above the deepest full page (0 without one), unless the run's
     learned limit already excludes it.
     """
-    log = pages.distinct()
-    usable = usable_pages(log).select(
-        "run_id", "cell_seq", "page_offset", F.coalesce(F.size("parsed.businesses"), F.lit(0)).alias("n")
-    )
     latest_page = Window.partitionBy("run_id", "cell_seq").orderBy(F.col("page_offset").desc())
-    walk = usable.withColumn("__r", F.row_number().over(latest_page)).groupBy("run_id", "cell_seq").agg(
+    walk = page_sizes(pages).withColumn("__r", F.row_number().over(latest_page)).groupBy("run_id", "cell_seq").agg(
         F.max(F.when(F.col("n") >= page_size, F.col("page_offset"))).alias("deepest_full"),
         F.max(F.when((F.col("__r") == 1) & (F.col("n") < page_size), F.lit(True))).alias("short_end"),
     )
-    cells = log.groupBy("run_id", "cell_seq").agg(F.max(F.col("status") == 400).alias("had_400"))
-    limits = log.where(F.col("status") == 400).groupBy("run_id").agg(
+    cells = pages.groupBy("run_id", "cell_seq").agg(F.max(F.col("status") == 400).alias("had_400"))
+    limits = pages.where(F.col("status") == 400).groupBy("run_id").agg(
         (F.min("page_offset") - page_size).alias("limit")
     )
     state = cells.join(walk, ["run_id", "cell_seq"], "left").join(limits, "run_id", "left")

@@ -45,6 +45,13 @@ def filter_transactions(dim: DataFrame, codes: Sequence[str] | None) -> DataFram
     return dim.where(F.coalesce(F.arrays_overlap("transactions", _strings(codes)), F.lit(False)))
 
 
+def filter_facets(
+    dim: DataFrame, cities: Sequence[str] | None = None, categories: Sequence[str] | None = None, transactions: Sequence[str] | None = None
+) -> DataFrame:
+    """Rows that pass all three filters; an empty selection is no filter."""
+    return filter_transactions(filter_categories(filter_cities(dim, cities), categories), transactions)
+
+
 def periods_open_at(hours: DataFrame, day: int, time: str, spillover: bool = False) -> DataFrame:
     """Hours rows covering ``day`` (Monday = 0) at ``time`` ('HH:mm:ss').
 
@@ -81,7 +88,7 @@ def search_listings(
     row.  Repeated dimension rows stay repeated.  ``rank`` numbers matches from
     1 by popularity (NULLs last), then id.
     """
-    hits = filter_transactions(filter_categories(filter_cities(dim, cities), categories), transactions)
+    hits = filter_facets(dim, cities, categories, transactions)
     if open_day is not None:
         hits = listings_open_at(hits, hours, open_day, open_time, spillover)
     order = popularity_order() + [F.col("city").asc_nulls_first(), F.col("ingestion_timestamp").asc_nulls_first()]
@@ -135,7 +142,7 @@ def facet_transactions(dim: DataFrame, labels: DataFrame) -> DataFrame:
 def relabel_transactions(ranked: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace each transaction code by its display label (exact match),
     keeping unknown codes, order and repeats; a NULL array stays NULL."""
-    return ranked.withColumn("transactions", relabel_codes(F.col("transactions"), labels))
+    return relabel_codes(ranked, "transactions", labels)
 
 
 def search_kpis(result: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ FLAGSHIP = dict(
     open_time="19:00:00",
 )
 
+FLAGSHIP_FACETS = {name: FLAGSHIP[name] for name in ("cities", "categories", "transactions")}
+
 # The listing the map is centred on in the lookup report.
 LOOKUP_ID = "zQ7hXv2Lk9PmR4tWc8YbNa"
 
@@ -61,10 +63,11 @@ def hours(spark: SparkSession, base_dir: str) -> DataFrame:
     return marts.fct_hours(dimension(spark, base_dir))
 
 
-def marts_once(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+def marts_once(spark: SparkSession, base_dir: str, columns: list[str] = DIM_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """The dimension materialised once (checkpointed) and the hours fact
-    derived from it, for jobs that use both in several branches."""
-    dim = sinks.cut_lineage(dimension(spark, base_dir))
+    derived from it, for jobs that use both in several branches.  ``columns``
+    are those of the dimension that the job needs, hours among them."""
+    dim = sinks.cut_lineage(dimension(spark, base_dir).select(*columns))
     return dim, marts.fct_hours(dim)
 
 
@@ -96,9 +99,10 @@ def fct_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flagship_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ranked flagship search, with the extra columns the map views need."""
-    dim, fct = marts_once(spark, base_dir)
-    return search.search_listings(dim, fct, **FLAGSHIP)
+    """Ranked flagship search, with the extra columns the map views need.  Only
+    listings that pass the filters are stored, and only their hours are read."""
+    hits = sinks.cut_lineage(search.filter_facets(dimension(spark, base_dir), **FLAGSHIP_FACETS))
+    return search.search_listings(hits, marts.fct_hours(hits), open_day=FLAGSHIP["open_day"], open_time=FLAGSHIP["open_time"])
 
 
 def search_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,23 +124,16 @@ def map_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean rating, mean popularity and cities of the flagship result."""
-    hits, _ = _flagship_hits(spark, base_dir)
-    return search.search_kpis(hits)
-
-
-def _flagship_hits(spark, base_dir):
-    dim, fct = marts_once(spark, base_dir)
-    hits = search.filter_transactions(
-        search.filter_categories(search.filter_cities(dim, FLAGSHIP["cities"]), FLAGSHIP["categories"]),
-        FLAGSHIP["transactions"],
-    )
-    return search.listings_open_at(hits, fct, FLAGSHIP["open_day"], FLAGSHIP["open_time"]), dim
+    columns = ["id", "city", "rating", "popularity_score", "business_hours"]
+    hits = sinks.cut_lineage(search.filter_facets(dimension(spark, base_dir), **FLAGSHIP_FACETS).select(*columns))
+    return search.search_kpis(search.listings_open_at(hits, marts.fct_hours(hits), FLAGSHIP["open_day"], FLAGSHIP["open_time"]))
 
 
 def match_vs_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship matches beside the size of the unfiltered dimension."""
-    hits, dim = _flagship_hits(spark, base_dir)
-    return search.match_vs_total(hits, dim)
+    dim, _ = marts_once(spark, base_dir, ["id", "city", "category_titles", "transactions", "business_hours"])
+    hits = search.filter_facets(dim, **FLAGSHIP_FACETS)
+    return search.match_vs_total(search.listings_open_at(hits, marts.fct_hours(hits), FLAGSHIP["open_day"], FLAGSHIP["open_time"]), dim)
 
 
 def facet_cities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,13 +164,13 @@ def periods_open_at(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listings_open_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings open Saturday 23:30 under the same-day overnight rule."""
-    dim, fct = marts_once(spark, base_dir)
+    dim, fct = marts_once(spark, base_dir, ["id", "city", "business_hours"])
     return search.listings_open_at(search.distinct_listings(dim), fct, 5, "23:30:00").select("id")
 
 
 def listings_open_at_spillover(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings open Monday 01:00 when after-midnight hours belong to the next day."""
-    dim, fct = marts_once(spark, base_dir)
+    dim, fct = marts_once(spark, base_dir, ["id", "city", "business_hours"])
     return search.listings_open_at(search.distinct_listings(dim), fct, 0, "01:00:00", spillover=True).select("id")
 
 
@@ -478,7 +475,7 @@ def weekly_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def open_listings_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings open at the top of every hour of the week."""
-    dim, fct = marts_once(spark, base_dir)
+    dim, fct = marts_once(spark, base_dir, ["id", "city", "business_hours"])
     return profiles.open_listings_by_hour(dim, fct)
 
 
@@ -522,7 +519,7 @@ def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours rows whose listing is absent from the dimension."""
-    dim, fct = marts_once(spark, base_dir)
+    dim, fct = marts_once(spark, base_dir, ["id", "business_hours"])
     return quality.orphans(fct, "restaurant_id", dim, "id")
 
 

@@ -22,17 +22,36 @@ def _is_object(body):
     return F.json_object_keys(body).isNotNull()
 
 
+def log_once(pages: DataFrame) -> DataFrame:
+    """The request log without repeated rows and reply bodies.  Rows of the same
+    page and time are copies, so no body is compared or moved."""
+    return pages.drop("body").dropDuplicates([*PAGE, "fetched_at"])
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    ok = pages.where((F.col("status") == 200) & _is_object(F.col("body")))
+    return ok.withColumn("parsed", F.from_json("body", RESPONSE_BODY))
+
+
+def _latest(ok: DataFrame) -> DataFrame:
+    w = Window.partitionBy(*PAGE).orderBy(F.col("fetched_at").desc())
+    return ok.withColumn("__latest", F.row_number().over(w)).where(F.col("__latest") == 1).drop("__latest")
+
+
+def page_sizes(pages: DataFrame) -> DataFrame:
+    """The number of listings ``n`` of every page that :func:`usable_pages` gives (0
+    without a ``businesses`` array), counted before any row is moved."""
+    size = F.coalesce(F.size("parsed.businesses"), F.lit(0))
+    return _latest(_parsed(pages).select(*PAGE, "fetched_at", F.greatest(size, F.lit(0)).alias("n"))).drop("fetched_at")
+
+
 def usable_pages(pages: DataFrame, require_listings: bool = False) -> DataFrame:
     """Status-200 pages whose body is a JSON object (with a ``businesses``
     array when ``require_listings``), one per (run, cell, offset): the latest
     ``fetched_at`` wins and exact repeats count once.  Adds the parsed
     ``parsed`` struct (businesses as JSON text per element, total)."""
-    ok = pages.where((F.col("status") == 200) & _is_object(F.col("body")))
-    ok = ok.withColumn("parsed", F.from_json("body", RESPONSE_BODY))
-    if require_listings:
-        ok = ok.where(F.col("parsed.businesses").isNotNull())
-    w = Window.partitionBy(*PAGE).orderBy(F.col("fetched_at").desc())
-    return ok.withColumn("__latest", F.row_number().over(w)).where(F.col("__latest") == 1).drop("__latest")
+    ok = _parsed(pages)
+    return _latest(ok.where(F.col("parsed.businesses").isNotNull()) if require_listings else ok)
 
 
 def unnest_pages(usable: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from venuelens.operators import ingest, staging
 from venuelens.plans import loading, refresh
 from venuelens.schemas import FLAT_COLUMNS, PAGE_KEY, RAW, RAW_COLUMNS, RESPONSE_PAGES
 from venuelens.sources import rawstore, sinks
+from venuelens.sources.responses import log_once
 from venuelens.session import prepare
 
 # Current listings are stored in this many hash buckets of id, so a batch
@@ -99,9 +100,9 @@ def stream_latest_listings(
 
 def fetch_status_stream(pages: DataFrame) -> DataFrame:
     """Requests and retried requests per run, UTC hour and status, exact
-    repeats once; no row is dropped for lateness."""
-    unique = pages.dropDuplicates(RESPONSE_PAGES.fieldNames())
-    return unique.groupBy("run_id", F.window("fetched_at", "1 hour").alias("w"), "status").agg(
+    repeats once; no row is dropped for lateness.  The stream remembers the page
+    and time of each request, never its reply."""
+    return log_once(pages).groupBy("run_id", F.window("fetched_at", "1 hour").alias("w"), "status").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("attempts") > 1).alias("retried")
     ).select("run_id", F.col("w.start").alias("window_start"), "status", "requests", "retried")
 
