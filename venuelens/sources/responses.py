@@ -8,9 +8,12 @@ which shuffles on the page key only.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from venuelens.functions.joins import broadcast_if_small
 from venuelens.schemas import FLAT_COLUMNS, PAGE_KEY, PAYLOAD, RESPONSE_BODY
 
 PAGE = ["run_id", "cell_seq", "page_offset"]
@@ -49,9 +52,20 @@ def usable_pages(pages: DataFrame, require_listings: bool = False) -> DataFrame:
     """Status-200 pages whose body is a JSON object (with a ``businesses``
     array when ``require_listings``), one per (run, cell, offset): the latest
     ``fetched_at`` wins and exact repeats count once.  Adds the parsed
-    ``parsed`` struct (businesses as JSON text per element, total)."""
-    ok = _parsed(pages)
-    return _latest(ok.where(F.col("parsed.businesses").isNotNull()) if require_listings else ok)
+    ``parsed`` struct (businesses as JSON text per element, total).
+
+    Only pages that were answered more than once are compared; the others stay
+    where they are, so that no task has to sort all their bodies."""
+    answered = pages.where(F.col("status") == 200)
+    repeated = answered.groupBy(*[F.col(c).alias(f"__{c}") for c in PAGE]).count().where("count > 1").drop("count")
+    repeated = broadcast_if_small(repeated.hint("shuffle_hash"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in PAGE])
+
+    def parsed(rows):
+        ok = _parsed(rows)
+        return ok.where(F.col("parsed.businesses").isNotNull()) if require_listings else ok
+
+    return parsed(answered.join(repeated, same, "left_anti")).unionByName(_latest(parsed(answered.join(repeated, same, "left_semi"))))
 
 
 def unnest_pages(usable: DataFrame) -> DataFrame:
