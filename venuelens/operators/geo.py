@@ -2,9 +2,10 @@
 
 Spatial matching never compares every listing with every cell.  Points are
 put on a latitude/longitude tile grid; a disc is matched only against the
-tiles its bounding box touches (an equi-join on the tile key), then filtered
-by exact haversine distance.  Nearest-neighbour search meets only the tiles
-that can hold one of the k nearest points, so results are exact.
+tiles its bounding box touches, and exact haversine distance decides.  Counts
+and searches are answered inside the tile's task, so that no list of all pairs
+is stored or moved.  Nearest-neighbour search meets only the tiles that can hold
+one of the k nearest points, so results are exact.
 """
 
 from __future__ import annotations
@@ -13,13 +14,20 @@ import json
 import math
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelens.functions.components import connected_components
 from venuelens.functions.geo import EARTH_RADIUS_M, QUADRANT_SIGNS, degrees_lat, degrees_lng, haversine_m
+from venuelens.functions.strips import Strips, distance_m, ranges
+from venuelens.session import prepare_workers
 from venuelens.sources.runtables import RunTables
 
+# Places of one listing that lie within so many metres count as one spot with some slack.
+SPOT_M = 50.0
+
 # Metres per degree of latitude on the haversine sphere.
 M_PER_DEG = EARTH_RADIUS_M * math.pi / 180.0
 
@@ -90,12 +98,9 @@ def grid_size(points: DataFrame, discs: DataFrame, radius_col: str = "radius_m")
     return max(2.0 * max_r / M_PER_DEG, 1e-4), cos_min
 
 
-def discs_covering(points: DataFrame, discs: DataFrame, disc_key: str, radius_col: str = "radius_m") -> DataFrame:
-    """(point, disc) pairs with the point inside the disc (distance <= radius).
-
-    Each disc is expanded to the tiles of its bounding box; points meet discs
-    by an equi-join on the tile, then exact distance decides.  Tiles close up
-    at the 180 degree line."""
+def _tiled(points: DataFrame, discs: DataFrame, disc_key: str, radius_col: str) -> tuple[DataFrame, DataFrame]:
+    """``points`` with their tile ``ty``, ``tx``, and ``discs`` once for every tile that
+    their bounding box touches.  Tiles close up at the 180 degree line."""
     tile_deg, cos_min = grid_size(points, discs, radius_col)
     around = max(1, int(360 / tile_deg))
     column = lambda lng: F.floor((lng + 180) * F.lit(around / 360.0)).cast("long")
@@ -106,21 +111,88 @@ def discs_covering(points: DataFrame, discs: DataFrame, disc_key: str, radius_co
         F.explode(F.sequence(_tile(F.col("latitude") - lat_span, tile_deg), _tile(F.col("latitude") + lat_span, tile_deg))).alias("ty"),
         F.sequence(column(F.col("longitude") - lng_span), column(F.col("longitude") + lng_span)).alias("txs"),
     ).select("*", F.explode(F.array_distinct(F.transform("txs", lambda x: F.pmod(x, F.lit(around))))).alias("tx")).drop("txs")
-    p = points.withColumn("ty", _tile(F.col("latitude"), tile_deg)).withColumn("tx", F.pmod(column(F.col("longitude")), F.lit(around)))
-    joined = p.join(d, ["ty", "tx"])
+    return points.withColumn("ty", _tile(F.col("latitude"), tile_deg)).withColumn("tx", F.pmod(column(F.col("longitude")), F.lit(around))), d
+
+
+def discs_covering(points: DataFrame, discs: DataFrame, disc_key: str, radius_col: str = "radius_m") -> DataFrame:
+    """(point, disc) pairs with the point inside the disc (distance <= radius).
+
+    Points meet discs by an equi-join on the tile, then exact distance decides.
+    The pairs grow with points times discs in a crowded area: to count or choose
+    among them, use :func:`meet_in_tiles`."""
+    p, d = _tiled(points, discs, disc_key, radius_col)
     dist = haversine_m(F.col("latitude"), F.col("longitude"), F.col("d_lat"), F.col("d_lng"))
-    return joined.withColumn("distance_m", dist).where(F.col("distance_m") <= F.col("d_r")).drop("ty", "tx")
+    return p.join(d, ["ty", "tx"]).withColumn("distance_m", dist).where(F.col("distance_m") <= F.col("d_r")).drop("ty", "tx")
+
+
+def _cogrouped(left: DataFrame, right: DataFrame, keys: list[str], answer: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """``answer`` of the rows of both sides for every value of ``keys``."""
+    spark = prepare_workers(left.sparkSession)
+    # A fixed number, as few bytes here can mean much work.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = [df.repartition(n, *keys).groupBy(*keys) for df in (left, right)]
+    return dealt[0].cogroup(dealt[1]).applyInPandas(answer, schema)
+
+
+def meet_in_tiles(points: DataFrame, discs: DataFrame, disc_key: str, answer: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: str, radius_col: str = "radius_m") -> DataFrame:
+    """What ``answer`` gives for the points of each tile and the discs (``disc_key``,
+    ``d_lat``, ``d_lng``, ``d_r``) that may reach into it.  Every point is in one tile."""
+    return _cogrouped(*_tiled(points, discs, disc_key, radius_col), ["ty", "tx"], answer, schema)
+
+
+def ids_inside(places: DataFrame, discs: DataFrame, disc_key: str, *marks: str) -> DataFrame:
+    """Distinct ids with a place inside each disc: ``(disc_key, n, *marks)``, the sums
+    of the whole-number columns ``marks``, which are the same in all rows of an id.
+    Discs without any give no row.
+
+    An id whose places lie close together is met as one spot; only ids with places
+    far apart are listed disc by disc."""
+    valid = places.where("not isnan(latitude) and not isnan(longitude)").select("id", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lng"), *marks)
+    lows, highs = [F.min("p_lat"), F.min("p_lng")], [F.max("p_lat"), F.max("p_lng")]
+    spots = valid.groupBy("id").agg(
+        ((lows[0] + highs[0]) / 2).alias("latitude"), ((lows[1] + highs[1]) / 2).alias("longitude"), haversine_m(*lows, *highs).alias("spread")
+    )
+    met = RunTables(places.sparkSession, "spots").store(valid.join(spots, "id"))
+    sums = ["n", *marks]
+
+    def count(rows: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or around.empty:
+            return pd.DataFrame(columns=[disc_key, *sums])
+        strips = Strips(rows["latitude"].to_numpy(), rows["longitude"].to_numpy())
+        code, first = pd.factorize(rows["id"])[0], ~rows["id"].duplicated().to_numpy()
+        worth = np.column_stack([np.ones(len(rows)), *(rows[m].to_numpy(float) for m in marks)])
+        before = np.vstack([np.zeros(len(sums)), np.cumsum((worth * first[:, None])[strips.order], axis=0)])
+        p_lat, p_lng = rows["p_lat"].to_numpy(), rows["p_lng"].to_numpy()
+        lat, lng, radius = (around[c].to_numpy(float) for c in ("d_lat", "d_lng", "d_r"))
+        radius, total = radius - SPOT_M, np.zeros((len(around), len(sums)))
+        for disc, a, b, c, d in strips.crossings(lat, lng, radius, 0.0 if first.all() else SPOT_M):
+            owner, at = ranges(np.concatenate([a, c]), np.concatenate([b, d]))
+            which, point = np.concatenate([disc, disc])[owner], strips.order[at]
+            hit = distance_m(p_lat[point], p_lng[point], lat[which], lng[which]) <= radius[which]
+            which, point = which[hit], point[hit]
+            if not first.all():
+                once = np.unique(which * len(rows) + code[point], return_index=True)[1]
+                which, point = which[once], point[once]
+            for i in range(len(sums)):
+                total[:, i] += np.bincount(disc, before[c, i] - before[b, i], len(total)) + np.bincount(which, worth[point, i], len(total))
+        found = total[:, 0] > 0
+        return pd.DataFrame({disc_key: around[disc_key].to_numpy()[found], **{s: total[found, i].astype(np.int64) for i, s in enumerate(sums)}})
+
+    kind = discs.schema[disc_key].dataType.simpleString()
+    wide = discs.withColumn("reach", F.col("radius_m") + F.lit(SPOT_M))
+    near = meet_in_tiles(met.where(F.col("spread") <= SPOT_M), wide, disc_key, count, ", ".join([f"{disc_key} {kind}", *(f"{s} long" for s in sums)]), "reach")
+    apart = met.where(F.col("spread") > SPOT_M).select("id", F.col("p_lat").alias("latitude"), F.col("p_lng").alias("longitude"), *marks)
+    pairs = discs_covering(apart, discs, disc_key).select(disc_key, "id", *marks).distinct()
+    far = pairs.groupBy(disc_key).agg(F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(m) for m in marks])
+    return near.unionByName(far).groupBy(disc_key).agg(*[F.sum(s).cast("long").alias(s) for s in sums])
 
 
 def listings_per_cell(cells: DataFrame, listings: DataFrame, depth_limit: int = 1000) -> DataFrame:
     """Listings within each cell's radius (a listing may count in several
     cells); ``over_limit`` when a cell holds more than one walk can reach."""
     pts = listings.select("id", "latitude", "longitude")
-    inside = discs_covering(pts, cells.select("cell_seq", "latitude", "longitude", "radius_m"), "cell_seq")
-    counts = inside.groupBy("cell_seq").agg(F.count_distinct("id").alias("listings"))
-    out = cells.select("cell_seq").join(counts, "cell_seq", "left").select(
-        "cell_seq", F.coalesce("listings", F.lit(0)).cast("long").alias("listings")
-    )
+    counts = ids_inside(pts, cells.select("cell_seq", "latitude", "longitude", "radius_m"), "cell_seq")
+    out = cells.select("cell_seq").join(counts, "cell_seq", "left").select("cell_seq", F.coalesce("n", F.lit(0)).cast("long").alias("listings"))
     return out.withColumn("over_limit", F.col("listings") > depth_limit)
 
 
