@@ -38,6 +38,13 @@ def handed(monkeypatch):
     return rows
 
 
+def test_listings_per_cell(crowd, handed):
+    _, anchors, apart, listings, cells = crowd
+    got = {r.cell_seq: r.listings for r in geo.listings_per_cell(cells.withColumnRenamed("anchor_id", "cell_seq"), listings).collect()}
+    assert got == dict(enumerate((apart <= anchors["radius_m"].to_numpy()[:, None]).sum(axis=1)))
+    assert max(handed) <= 4 * ANCHORS
+
+
 def test_best_choices_nearby(crowd, handed):
     listings, anchors, apart, points, places = crowd
     got = {(r.anchor_id, r.id) for r in choices.best_choices_nearby(places, points).collect()}
