@@ -45,6 +45,15 @@ def test_listings_per_cell(crowd, handed):
     assert max(handed) <= 4 * ANCHORS
 
 
+def test_nearest_listings(crowd, handed):
+    _, _, apart, points, anchors = crowd
+    rows = geo.nearest_listings(anchors, points, 3).collect()
+    assert len({(r.anchor_id, r.id) for r in rows}) == 3 * ANCHORS
+    got = {(r.anchor_id, r["rank"]): (round(r.distance_m, 5), round(apart[r.anchor_id, int(r.id[1:])], 5)) for r in rows}
+    assert got == {(a, n + 1): (round(d, 5),) * 2 for a in range(ANCHORS) for n, d in enumerate(np.sort(apart[a])[:3])}
+    assert max(handed) < 200 * ANCHORS
+
+
 def test_best_choices_nearby(crowd, handed):
     listings, anchors, apart, points, places = crowd
     got = {(r.anchor_id, r.id) for r in choices.best_choices_nearby(places, points).collect()}

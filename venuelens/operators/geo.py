@@ -245,12 +245,36 @@ def nearest(queries: DataFrame, q_key: str, points: DataFrame, p_key: str, k: in
     within = lambda b: F.array_min(b)["most"] if k == 1 else F.aggregate(F.array_sort(b), start, reached)["within"]  # every tile holds a point
     near = _once(bounds, lambda b: _once(within(b), lambda w: F.filter(b, lambda t: t["least"] <= w + 2)))
     todo = todo.select("__q", "q_lat", "q_lng", F.explode(near["tile"]).alias("tile"))
-    pairs = todo.join(tiled, "tile").withColumn("distance_m", haversine_m(F.col("q_lat"), F.col("q_lng"), F.col("p_lat"), F.col("p_lng")))
+    q_type, p_type = (df.schema[c].dataType.simpleString() for df, c in ((todo, "__q"), (pts, "__p")))
+    found = _cogrouped(todo, tiled, ["tile"], lambda asked, held: _closest(asked, held, k), f"__q {q_type}, __p {p_type}, distance_m double")
     w = Window.partitionBy("__q").orderBy(F.col("distance_m").asc(), F.col("__p").asc())
-    top = pairs.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    top = found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return top.select(F.col("__q").alias(q_key), F.col("rank").cast("long"), F.col("__p").alias(p_key), "distance_m")
 
 
+def _in_space(lat: pd.Series, lng: pd.Series) -> list[np.ndarray]:
+    """Positions on the unit sphere."""
+    y, x = np.radians(lat.to_numpy()), np.radians(lng.to_numpy())
+    return [np.cos(y) * np.cos(x), np.cos(y) * np.sin(x), np.sin(y)]
+
+
+def _closest(asked: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest of the points ``held`` by one tile, for every query."""
+    out, width = [pd.DataFrame(columns=["__q", "__p", "distance_m"])], max(1, 1_000_000 // max(len(held), 1))
+    points, queries = _in_space(held["p_lat"], held["p_lng"]), _in_space(asked["q_lat"], asked["q_lng"])
+    for at in range(0, len(asked) if len(held) else 0, width):
+        some = slice(at, at + width)
+        apart = sum((q[some, None] - p) ** 2 for q, p in zip(queries, points))
+        last = np.partition(apart, min(k, len(held)) - 1, axis=1)[:, min(k, len(held)) - 1]
+        # Rounding may not part equally near points; those without a position count as farthest.
+        row, point = np.nonzero(~(apart > np.square(np.sqrt(last) + 1e-13)[:, None]))
+        near, by = asked.iloc[some].iloc[row], held.iloc[point]
+        far = distance_m(*(near[c].to_numpy() for c in ("q_lat", "q_lng")), *(by[c].to_numpy() for c in ("p_lat", "p_lng")))
+        rows = pd.DataFrame({"row": row, "__q": near["__q"].to_numpy(), "__p": by["__p"].to_numpy(), "distance_m": far})
+        out.append(rows.sort_values(["row", "distance_m", "__p"]).groupby("row").head(k).drop(columns="row"))
+    return pd.concat(out[1:] or out)
+
+
 def nearest_listings(anchors: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` nearest listings to every search anchor."""
     return nearest(anchors, "anchor_id", listings.select("id", "latitude", "longitude"), "id", k)
