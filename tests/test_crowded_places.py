@@ -54,6 +54,17 @@ def test_nearest_listings(crowd, handed):
     assert max(handed) < 200 * ANCHORS
 
 
+def test_overlapping_cell_groups(crowd, handed):
+    _, anchors, _, _, cells = crowd
+    got = {r.cell_seq: r.group_id for r in geo.overlapping_cell_groups(cells.withColumnRenamed("anchor_id", "cell_seq")).collect()}
+    lat, lng, r = (anchors[c].to_numpy(float) for c in ("latitude", "longitude", "radius_m"))
+    linked = (distance_m(lat[:, None], lng[:, None], lat, lng) < r[:, None] + r) | np.eye(ANCHORS, dtype=bool)
+    group = np.arange(ANCHORS)
+    for _ in range(ANCHORS):
+        group = np.where(linked, group, ANCHORS).min(axis=1)
+    assert got == dict(enumerate(group)) and max(handed) <= 4 * ANCHORS
+
+
 def test_best_choices_nearby(crowd, handed):
     listings, anchors, apart, points, places = crowd
     got = {(r.anchor_id, r.id) for r in choices.best_choices_nearby(places, points).collect()}

@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -300,18 +301,60 @@ def geo_grid_density(listings: DataFrame, step_deg: float = 0.01) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("listings"), F.avg("popularity_score").alias("avg_popularity"))
 
 
+def _joined(rows: pd.DataFrame, around: pd.DataFrame, widest: float) -> pd.DataFrame:
+    """Links that join overlapping discs among those that may reach into a tile: each
+    disc and the first of its group.
+
+    Discs of like size whose centres share a small square overlap for certain, and
+    two squares are compared only while they are not yet in one group."""
+    if rows.empty or around.empty:
+        return pd.DataFrame(columns=["a", "b"])
+    lat, lng, radius = around["d_lat"].to_numpy(), around["d_lng"].to_numpy(), around["d_r"].to_numpy(float) - widest
+    size = np.exp2(np.floor(np.log2(np.maximum(radius, 1))))
+    across = (lng - lng[0] + 180) % 360 * np.cos(np.radians(np.abs(lat).min()))
+    square = pd.DataFrame({"size": size, "y": lat * M_PER_DEG // size, "x": across * M_PER_DEG // size, "alone": np.where(radius > 0, -1, np.arange(len(lat)))})
+    group = square.groupby(list(square.columns)).ngroup().to_numpy()
+    order = np.argsort(group, kind="stable")
+    members = np.split(order, np.flatnonzero(np.diff(group[order])) + 1)
+    head = np.array([m[np.argmax(radius[m])] for m in members])
+    least = list(range(len(members)))
+
+    def root(i):
+        while least[i] != i:
+            least[i] = i = least[least[i]]
+        return i
+
+    # A disc lies at most 1.5 sizes from the head of its square.
+    strips, far = Strips(lat[head], lng[head]), 1.5 * size[head]
+    for disc, a, _, _, d in strips.crossings(lat[head], lng[head], radius[head] + far + (radius[head] + far).max()):
+        owner, at = ranges(a, d)
+        one, two = disc[owner], strips.order[at]
+        one, two = one[one < two], two[one < two]
+        gap = distance_m(lat[head[one]], lng[head[one]], lat[head[two]], lng[head[two]]) - radius[head[one]] - radius[head[two]]
+        open_ = gap < far[one] + far[two]
+        for i in np.flatnonzero(open_)[np.argsort(gap[open_])]:
+            p, q = root(one[i]), root(two[i])
+            if p != q:
+                m, n = members[one[i]], members[two[i]][:, None]
+                if gap[i] < 0 or (distance_m(lat[m], lng[m], lat[n], lng[n]) < radius[m] + radius[n]).any():
+                    least[max(p, q)] = min(p, q)
+    first = np.array([members[root(i)][0] for i in range(len(members))])[group]
+    keys = around["b"].to_numpy()
+    return pd.DataFrame({"a": keys[first], "b": keys})
+
+
 def overlapping_cell_groups(cells: DataFrame) -> DataFrame:
     """Connected components of overlapping cell discs (centre distance below
     the sum of radii).
 
     group_id is the least cell_seq of the component, however long the chain of
-    overlaps.
+    overlaps.  Each tile first joins its own cells, so that a crowded one hands on
+    one link for each cell and not all overlaps.
     """
     c = cells.select("cell_seq", "latitude", "longitude", "radius_m")
     widest = c.agg(F.max("radius_m")).first()[0] or 0
-    reach = c.select(F.col("cell_seq").alias("b"), "latitude", "longitude", F.col("radius_m").alias("b_r"), (F.col("radius_m") + widest).alias("reach"))
-    near = discs_covering(c, reach.drop("b_r"), "b", "reach").join(reach.select("b", "b_r"), "b").where(F.col("cell_seq") < F.col("b"))
-    links = near.where(F.col("distance_m") < F.col("radius_m") + F.col("b_r")).select(F.col("cell_seq").alias("a"), "b")
+    reach = c.select(F.col("cell_seq").alias("b"), "latitude", "longitude", (F.col("radius_m") + widest).alias("reach"))
+    links = meet_in_tiles(c.select("latitude", "longitude"), reach, "b", partial(_joined, widest=widest), "a long, b long", "reach")
     found = connected_components(links, "a", "b")
     labels = c.join(found, F.col("cell_seq") == F.col("node"), "left").select(F.col("cell_seq").alias("a"), F.coalesce("component", "cell_seq").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
