@@ -54,6 +54,13 @@ def test_nearest_listings(crowd, handed):
     assert max(handed) < 200 * ANCHORS
 
 
+def test_uncovered_listings(crowd, handed):
+    listings, anchors, apart, points, cells = crowd
+    got = {r.id for r in geo.uncovered_listings(cells.withColumnRenamed("anchor_id", "cell_seq"), points).collect()}
+    outside = (apart > anchors["radius_m"].to_numpy()[:, None]).all(axis=0)
+    assert got == set(listings["id"][outside]) and got and handed[0] == len(got)
+
+
 def test_overlapping_cell_groups(crowd, handed):
     _, anchors, _, _, cells = crowd
     got = {r.cell_seq: r.group_id for r in geo.overlapping_cell_groups(cells.withColumnRenamed("anchor_id", "cell_seq")).collect()}

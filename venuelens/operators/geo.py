@@ -281,12 +281,31 @@ def nearest_listings(anchors: DataFrame, listings: DataFrame, k: int = 10) -> Da
     return nearest(anchors, "anchor_id", listings.select("id", "latitude", "longitude"), "id", k)
 
 
+def _outside(rows: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
+    """The points of a tile that lie in none of the discs."""
+    placed = np.flatnonzero(rows["latitude"].notna() & rows["longitude"].notna())
+    covered = np.zeros(len(rows), bool)
+    if len(placed) and len(around):
+        p_lat, p_lng = (rows[c].to_numpy()[placed] for c in ("latitude", "longitude"))
+        lat, lng, radius = (around[c].to_numpy(float) for c in ("d_lat", "d_lng", "d_r"))
+        strips, inside = Strips(p_lat, p_lng), np.zeros(len(placed), bool)
+        for disc, a, b, c, d in strips.crossings(lat, lng, radius):
+            begun = np.bincount(b, minlength=len(placed) + 1) - np.bincount(c, minlength=len(placed) + 1)
+            inside |= np.cumsum(begun)[:-1] > 0
+            owner, at = ranges(np.concatenate([a, c]), np.concatenate([b, d]))
+            owner, at = owner[~inside[at]], at[~inside[at]]
+            which, point = np.concatenate([disc, disc])[owner], strips.order[at]
+            inside[at[distance_m(p_lat[point], p_lng[point], lat[which], lng[which]) <= radius[which]]] = True
+        covered[placed[strips.order[inside]]] = True
+    return rows.loc[~covered, ["id", "latitude", "longitude"]]
+
+
 def uncovered_listings(cells: DataFrame, listings: DataFrame) -> DataFrame:
     """Listings outside every fetch cell, with the nearest cell centre and the
     gap from its edge."""
     pts = listings.select("id", "latitude", "longitude")
-    covered = discs_covering(pts, cells.select("cell_seq", "latitude", "longitude", "radius_m"), "cell_seq").select("id").distinct()
-    outside = pts.join(covered, "id", "left_anti")
+    outside = meet_in_tiles(pts, cells.select("cell_seq", "latitude", "longitude", "radius_m"), "cell_seq", _outside, "id string, latitude double, longitude double")
+    outside = RunTables(cells.sparkSession, "uncovered").store(outside)
     near = nearest(outside, "id", cells.select("cell_seq", "latitude", "longitude"), "cell_seq", 1)
     radius = cells.select("cell_seq", "radius_m")
     return near.join(radius, "cell_seq").select(
