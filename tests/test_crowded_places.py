@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from venuelens.functions.strips import distance_m
-from venuelens.operators import choices, geo
+from venuelens.operators import choices, coverage, geo
 
 LISTINGS, ANCHORS = 1500, 200
 
@@ -83,3 +83,12 @@ def test_best_choices_nearby(crowd, handed):
         better = (s[:, None] > s) | (n[:, None] > n) | (d[:, None] < d)
         expected |= {(a, listings["id"][i]) for i in near[~(as_good & better).any(axis=0)]}
     assert got == expected and max(handed) < 100 * ANCHORS
+
+
+def test_seen_listings_count_once_whatever_their_places(spark, handed):
+    """Payloads place one listing a little or far apart; it counts once in a cell."""
+    cells = spark.createDataFrame([(1, 35.5, -119.5, 1000), (2, 35.6, -119.5, 1000)], "cell_seq long, latitude double, longitude double, radius_m int")
+    edge = 35.5 + 1000 / geo.M_PER_DEG
+    rows = [(1, 1, "near", edge - 1e-5, -119.5), (1, 2, "near", edge + 1e-5, -119.5), (1, 1, "moved", 35.5, -119.5), (1, 1, "moved", 35.6, -119.5), (1, 1, "moved", 35.5, -119.501), (1, 1, "out", edge + 1e-5, -119.5)]
+    got = coverage.unseen_listings_per_cell(cells, spark.createDataFrame(rows, "run_id long, cell_seq long, id string, latitude double, longitude double"))
+    assert {tuple(r)[:4] for r in got.collect()} == {(1, 2, 1, 1), (2, 1, 1, 0)} and handed
