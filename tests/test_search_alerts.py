@@ -1,5 +1,6 @@
 from venuelens.operators import matching, saved
 from venuelens.plans import jobs
+from venuelens.sources.runtables import RunTables
 
 
 def test_no_match_leaves_its_block_before_it_is_answered(spark, sf_small, monkeypatch):
@@ -15,3 +16,17 @@ def test_no_match_leaves_its_block_before_it_is_answered(spark, sf_small, monkey
     monkeypatch.setattr(saved, "match_in_blocks", counted)
     jobs.saved_search_alerts(spark, sf_small).collect()
     assert handed and all(rows <= most for rows, most in handed)
+
+
+def test_neither_replies_nor_older_sightings_are_stored(spark, sf_small, monkeypatch):
+    stored, store = [], RunTables.store
+
+    def noted(self, df):
+        stored.append(store(self, df))
+        return stored[-1]
+
+    monkeypatch.setattr(RunTables, "store", noted)
+    jobs.saved_search_alerts(spark, sf_small)
+    assert not any({"body", "parsed", "payload"} & set(df.columns) for df in stored)
+    newest = [df for df in stored if df.columns == jobs.RAW_COLUMNS]
+    assert len(newest) == 2 and all(df.count() == df.select("id").distinct().count() > 0 for df in newest)
