@@ -92,3 +92,17 @@ def test_seen_listings_count_once_whatever_their_places(spark, handed):
     rows = [(1, 1, "near", edge - 1e-5, -119.5), (1, 2, "near", edge + 1e-5, -119.5), (1, 1, "moved", 35.5, -119.5), (1, 1, "moved", 35.6, -119.5), (1, 1, "moved", 35.5, -119.501), (1, 1, "out", edge + 1e-5, -119.5)]
     got = coverage.unseen_listings_per_cell(cells, spark.createDataFrame(rows, "run_id long, cell_seq long, id string, latitude double, longitude double"))
     assert {tuple(r)[:4] for r in got.collect()} == {(1, 2, 1, 1), (2, 1, 1, 0)} and handed
+
+
+def test_a_disc_touches_few_tiles_at_any_latitude(spark):
+    """Made-up places from the equator to the pole, on both sides of the 180 degree line."""
+    rng = np.random.default_rng(5)
+    lat, lng = np.concatenate([np.linspace(-89.99, 89.99, 400), rng.uniform(89.8, 90, 200)]), np.concatenate([np.tile([-179.999, 179.999, 10, 10.01], 100), rng.uniform(-180, 180, 200)])
+    points = pd.DataFrame({"id": np.arange(600), "latitude": lat, "longitude": lng})
+    discs = pd.DataFrame({"cell_seq": np.arange(600), "latitude": lat[::-1] + 0.001 * (lat[::-1] < 0), "longitude": lng[::-1], "radius_m": np.tile([500, 3000], 300)})
+    given = spark.createDataFrame(points), spark.createDataFrame(discs)
+    reached = geo._tiled(*given, "cell_seq", "radius_m")[1]
+    assert reached.where("abs(d_lat) < 89").groupBy("cell_seq").count().where("count > 6").isEmpty()
+    apart = distance_m(*(discs[c].to_numpy()[:, None] for c in ("latitude", "longitude")), lat, lng)
+    inside = zip(*np.nonzero(apart <= discs["radius_m"].to_numpy()[:, None]))
+    assert sorted((r.cell_seq, r.id) for r in geo.discs_covering(*given, "cell_seq").collect()) == sorted(inside)

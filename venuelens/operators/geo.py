@@ -87,32 +87,34 @@ def _tile(value: Column, tile_deg: float) -> Column:
     return F.floor(value / F.lit(tile_deg)).cast("long")
 
 
-def grid_size(points: DataFrame, discs: DataFrame, radius_col: str = "radius_m") -> tuple[float, float]:
-    """Tile edge in degrees of latitude, and the smallest cosine of latitude
-    over the data (for longitude spans): tiles are about as wide as the
-    largest disc."""
-    stats = discs.agg(F.max(radius_col).alias("r"), F.max(F.abs("latitude")).alias("lat")).first()
-    pstats = points.agg(F.max(F.abs("latitude")).alias("lat")).first()
-    max_r = float(stats["r"] or 1000.0)
-    max_lat = max(float(stats["lat"] or 0.0), float(pstats["lat"] or 0.0))
-    cos_min = max(math.cos(math.radians(min(max_lat + 1.0, 89.0))), 0.01)
-    return max(2.0 * max_r / M_PER_DEG, 1e-4), cos_min
+def tile_size(discs: DataFrame, radius_col: str = "radius_m") -> float:
+    """Tile edge in degrees of latitude: tiles are as high as the largest disc."""
+    return max(2.0 * float(discs.agg(F.max(radius_col)).first()[0] or 1000.0) / M_PER_DEG, 1e-4)
 
 
 def _tiled(points: DataFrame, discs: DataFrame, disc_key: str, radius_col: str) -> tuple[DataFrame, DataFrame]:
     """``points`` with their tile ``ty``, ``tx``, and ``discs`` once for every tile that
-    their bounding box touches.  Tiles close up at the 180 degree line."""
-    tile_deg, cos_min = grid_size(points, discs, radius_col)
-    around = max(1, int(360 / tile_deg))
-    column = lambda lng: F.floor((lng + 180) * F.lit(around / 360.0)).cast("long")
-    lat_span = F.col(radius_col) / F.lit(M_PER_DEG)
-    lng_span = F.col(radius_col) / F.lit(M_PER_DEG * cos_min)
+    their bounding box touches.  Tiles close up at the 180 degree line.
+
+    Each row of tiles has as many as fit around the globe at its latitude, so a disc
+    touches few of them, wherever it and all others lie."""
+    tile_deg = tile_size(discs, radius_col)
+    # The edge nearer to the pole is the shorter one.
+    edge = F.least(F.greatest(F.abs(F.col("ty")), F.abs(F.col("ty") + 1)) * F.lit(tile_deg), F.lit(90.0))
+    around = F.greatest(F.floor(F.cos(F.radians(edge)) * F.lit(360 / tile_deg)), F.lit(1)).cast("long")
+    column = lambda lng: F.floor((lng + 180) * F.col("around") / F.lit(360.0)).cast("long")
+    lat_span = F.col(radius_col) / F.lit(M_PER_DEG) + F.lit(1e-9)
+    # Farthest east and west that a disc reaches; all around if it holds a pole.
+    share = F.sin(F.radians(lat_span)) / F.cos(F.radians("latitude"))
+    lng_span = F.when((F.abs("latitude") + lat_span < 90) & (share < 1), F.degrees(F.asin(share)) + F.lit(1e-9)).otherwise(F.lit(180.0))
     d = discs.select(
-        disc_key, F.col("latitude").alias("d_lat"), F.col("longitude").alias("d_lng"), F.col(radius_col).alias("d_r"),
+        disc_key, F.col("latitude").alias("d_lat"), F.col("longitude").alias("d_lng"), F.col(radius_col).alias("d_r"), lng_span.alias("span"),
         F.explode(F.sequence(_tile(F.col("latitude") - lat_span, tile_deg), _tile(F.col("latitude") + lat_span, tile_deg))).alias("ty"),
-        F.sequence(column(F.col("longitude") - lng_span), column(F.col("longitude") + lng_span)).alias("txs"),
-    ).select("*", F.explode(F.array_distinct(F.transform("txs", lambda x: F.pmod(x, F.lit(around))))).alias("tx")).drop("txs")
-    return points.withColumn("ty", _tile(F.col("latitude"), tile_deg)).withColumn("tx", F.pmod(column(F.col("longitude")), F.lit(around))), d
+    ).withColumn("around", around)
+    touched = F.sequence(column(F.col("d_lng") - F.col("span")), column(F.col("d_lng") + F.col("span")))
+    d = d.withColumn("tx", F.explode(F.array_distinct(F.transform(touched, lambda x: F.pmod(x, F.col("around")))))).drop("span", "around")
+    p = points.withColumn("ty", _tile(F.col("latitude"), tile_deg)).withColumn("around", around)
+    return p.withColumn("tx", F.pmod(column(F.col("longitude")), F.col("around"))).drop("around"), d
 
 
 def discs_covering(points: DataFrame, discs: DataFrame, disc_key: str, radius_col: str = "radius_m") -> DataFrame:
