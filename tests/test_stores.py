@@ -53,3 +53,16 @@ def test_last_listing_of_a_bucket_can_close(spark):
     assert refresh.read_store(spark, store, "fct_hours").count() == 0
     again = refresh.upsert(spark, store, _listing(spark, "a", False, 3), aliases, buckets=4).collect()
     assert [(r.id, r.changed) for r in again] == [("a", True)]
+
+
+def test_a_merge_is_worked_out_once_when_stored(spark):
+    worked = spark.sparkContext.accumulator(0)
+
+    def passed(row):
+        worked.add(1)
+        return row
+
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(f"v{i}",) for i in range(100)], 4).map(passed), "id string")
+    store = sinks.new_run_dir(spark, "test-once")
+    refresh.write_version(spark, store, {"current": rows}, [0, 1, 2, 3], 4)
+    assert worked.value == 100 and refresh.read_store(spark, store, "current").count() == 100

@@ -227,7 +227,8 @@ def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame],
     folder = f"version-{uuid.uuid4().hex}"
     for name, df in tables.items():
         key = "restaurant_id" if name == "fct_hours" else "id"
-        dealt = df.withColumn("bucket", _bucket(key, buckets)).repartitionByRange("bucket", key)
+        # Dealt by hash: ranges would first be sampled, which merges everything twice.
+        dealt = df.withColumn("bucket", _bucket(key, buckets)).repartition("bucket")
         dealt.write.parquet(os.path.join(store, folder, name))
     version = 1
     if has_store(spark, store):
