@@ -4,6 +4,10 @@ import datetime as dt
 import json
 import math
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
+
 from venuelens.functions.geo import EARTH_RADIUS_M
 from venuelens.operators import saved, venues
 from venuelens.plans import jobs, quarantine, refresh
@@ -49,6 +53,18 @@ def test_venues_match_a_comparison_of_all_pairs(spark):
     assert want["c11"] == ("c00", 12)
 
 
+def test_neighbouring_cubes_meet_inside_tiles(spark):
+    """All neighbours are found, and no cube is sent on for each place around it."""
+    rng = np.random.default_rng(5)
+    spots = spark.createDataFrame(pd.DataFrame({"latitude": 35.5 + rng.random(3000) / 20, "longitude": -119.5 + rng.random(3000) / 20}))
+    cubes = spots.select(F.lit("same").alias("name"), *venues._cube(200.0)).distinct().withColumn("least", F.concat_ws(" ", "x", "y", "z")).localCheckpoint()
+    at = np.array([(r.x, r.y, r.z) for r in cubes.collect()])
+    a, b = np.nonzero((np.abs(at[:, None] - at).max(axis=2) <= 2) & np.triu(np.ones((len(at), len(at)), bool), 1))
+    got = [frozenset([r.least, r.least2]) for r in venues._neighbours(cubes).collect()]
+    assert len(got) == len(a) and set(got) == {frozenset(" ".join(map(str, at[i])) for i in pair) for pair in zip(a, b)}
+    assert venues._in_tiles(cubes).count() < 3 * len(at)
+
+
 def test_sound_listings_are_published_and_others_held_back(spark, tmp_path):
     raw = _raw(
         spark,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,10 @@ from venuelens.functions.geo import EARTH_RADIUS_M, haversine_m
 from venuelens.sources.runtables import RunTables
 
 
+#: Cubes along each edge of a tile.
+TILE = 16
+
+
 def venue_name(name: Column) -> Column:
     """A name as venues are compared: lower case, each run of white space one
     space, none at the ends."""
@@ -27,6 +29,25 @@ def _cube(within_m: float) -> list[Column]:
     return [F.floor(value * edge).cast("long").alias(axis) for axis, value in axes.items()]
 
 
+def _in_tiles(cubes: DataFrame) -> DataFrame:
+    """``cubes`` as neighbours see them (``x2``, ``y2``, ``z2``, ``least2``), in
+    every tile ``tx``, ``ty``, ``tz`` that a neighbour may lie in: mostly one."""
+    out = cubes.select("name", *(F.col(a).alias(f"{a}2") for a in "xyz"), F.col("least").alias("least2"))
+    for a in "xyz":
+        out = out.withColumn(f"t{a}", F.explode(F.sequence(F.floor((F.col(f"{a}2") - 2) / TILE), F.floor((F.col(f"{a}2") + 2) / TILE))))
+    return out
+
+
+def _neighbours(cubes: DataFrame) -> DataFrame:
+    """Each two of ``cubes`` with the same name that are at most two apart, once.
+
+    They meet inside tiles.  Positions lie on the globe's surface, so a tile has
+    a few hundred cubes of one name at most, however many listings share it."""
+    own = cubes.select("*", *(F.floor(F.col(a) / TILE).alias(f"t{a}") for a in "xyz"))
+    met = own.join(_in_tiles(cubes), ["name", "tx", "ty", "tz"]).where(F.array("x2", "y2", "z2") > F.array("x", "y", "z"))
+    return met.where(" and ".join(f"abs({a}2 - {a}) <= 2" for a in "xyz")).drop("tx", "ty", "tz")
+
+
 def duplicate_venues(dim: DataFrame, within_m: float = 200.0) -> DataFrame:
     """Listings of the same name within ``within_m`` metres of each other,
     directly or through others, as one venue: ``(id, venue_id, listings)`` with
@@ -46,12 +67,7 @@ def duplicate_venues(dim: DataFrame, within_m: float = 200.0) -> DataFrame:
     cube = ["name", "x", "y", "z"]
     cubes = tables.store(points.groupBy(cube).agg(F.min("id").alias("least")))
 
-    # Half of the neighbours, so that two cubes meet once.
-    steps = [F.struct(*(F.lit(s).alias(a) for a, s in zip("xyz", step))) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
-    around = cubes.select("*", F.explode(F.array(*steps)).alias("step"))
-    around = around.select(*cube, "least", *((F.col(a) + F.col(f"step.{a}")).alias(f"{a}2") for a in "xyz"))
-    other = cubes.select("name", *(F.col(a).alias(f"{a}2") for a in "xyz"), F.col("least").alias("least2"))
-    beside = around.join(other, ["name", "x2", "y2", "z2"])
+    beside = _neighbours(cubes)
     near = points.select(*cube, "latitude", "longitude").distinct()
     far = near.select(*(F.col(c).alias(f"o_{c}") for c in near.columns))
     reach = haversine_m(F.col("latitude"), F.col("longitude"), F.col("o_latitude"), F.col("o_longitude")) <= within_m
